@@ -147,3 +147,74 @@ def materialized_daily_summary(spark: SparkSession, data_dir: str, refreshes: in
 def current_daily_totals(current: DataFrame) -> DataFrame:
     """Per ``yyyy-MM-dd`` day of order_time: order count and exact total."""
     return order_totals(current.withColumn("ds", day_string("order_time")), ["ds"])
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Each statement restates a job's result over the raw ``order_writes`` table,
+# for tests that compare the Spark job with an independent engine.
+
+_CURRENT_ORDERS = """
+WITH cur AS (
+  SELECT * FROM order_writes
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_id DESC, write_id DESC) = 1
+)"""
+
+# Mean of a DECIMAL(10,2) column rounded half-up to 6 places, in exact integer arithmetic.
+_MEAN_6 = """CAST(CAST(sign(sum(amount)) * ((2 * abs(CAST(sum(amount) * 100 AS HUGEINT)) * 10000 + count(amount))
+      // (2 * count(amount))) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(14,6))"""
+
+CURRENT_ORDERS_SQL = _CURRENT_ORDERS + """
+SELECT order_id, user_id, product_id, order_time, amount FROM cur"""
+
+ORDERS_AS_OF_BATCH_731_SQL = """
+SELECT order_id, user_id, product_id, order_time, amount FROM order_writes
+WHERE batch_id <= 731
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_id DESC, write_id DESC) = 1"""
+
+USER_ORDER_TOTALS_SQL = _CURRENT_ORDERS + f"""
+SELECT user_id, count(*) AS order_count, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount,
+       {_MEAN_6} AS avg_amount
+FROM cur GROUP BY user_id ORDER BY total_amount DESC NULLS LAST"""
+
+ORDER_AMOUNT_STATS_SQL = _CURRENT_ORDERS + f"""
+SELECT count(*) AS total_orders, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount,
+       {_MEAN_6} AS avg_amount, max(amount) AS max_amount
+FROM cur"""
+
+CURRENT_ORDERS_BY_ID_SQL = CURRENT_ORDERS_SQL + " ORDER BY order_id"
+
+CURRENT_ORDERS_WITH_WRITE_BATCH_SQL = _CURRENT_ORDERS + """
+SELECT order_id, user_id, product_id, order_time, amount,
+       CAST(CASE WHEN batch_id > 731 THEN batch_id END AS INTEGER) AS write_batch
+FROM cur"""
+
+WRITTEN_ROWS_SQL = """
+SELECT '+I' AS row_kind, batch_id, write_id, order_id, user_id, product_id, order_time, amount
+FROM order_writes"""
+
+ORDER_CHANGELOG_FROM_BATCH_731_SQL = """
+WITH w AS (
+  SELECT *, row_number() OVER o AS rn, lead(batch_id) OVER o AS next_batch,
+         lag(user_id) OVER o AS p_user, lag(product_id) OVER o AS p_product,
+         lag(order_time) OVER o AS p_time, lag(amount) OVER o AS p_amount
+  FROM order_writes WINDOW o AS (PARTITION BY order_id ORDER BY batch_id, write_id)
+)
+SELECT * FROM (
+  SELECT '+I' AS row_kind, CAST(NULL AS BIGINT) AS seq, order_id, user_id, product_id, order_time, amount
+  FROM w WHERE batch_id <= 731 AND (next_batch IS NULL OR next_batch > 731)
+  UNION ALL
+  SELECT '-U', write_id, order_id, p_user, p_product, p_time, p_amount FROM w WHERE batch_id > 731 AND rn > 1
+  UNION ALL
+  SELECT '+U', write_id, order_id, user_id, product_id, order_time, amount FROM w WHERE batch_id > 731 AND rn > 1
+  UNION ALL
+  SELECT '+I', write_id, order_id, user_id, product_id, order_time, amount FROM w WHERE batch_id > 731 AND rn = 1
+)"""
+
+DAILY_ORDER_TOTALS_SQL = _CURRENT_ORDERS + """
+SELECT strftime(order_time, '%Y-%m-%d') AS ds, count(*) AS order_count,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+FROM cur GROUP BY ds"""
+
+USER_LIVE_ORDER_TOTALS_SQL = _CURRENT_ORDERS + """
+SELECT user_id, count(*) AS order_count, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+FROM cur GROUP BY user_id"""

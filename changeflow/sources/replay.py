@@ -31,12 +31,12 @@ def write_arrivals(
     first: int,
     last: int,
     files_per_group: int = 1,
-    name: str = "part",
 ) -> int:
-    """Write groups ``first..last`` of ``df`` into ``folder``, one job per group, in order.
+    """Append groups ``first..last`` of ``df`` to ``folder``, one write job per group, in order.
 
-    Each group lands as ``files_per_group`` Parquet files under a subfolder
-    named ``<name>-<group>``.  Returns the number of groups written.
+    Each group lands as ``files_per_group`` Parquet files, so a stream reading
+    ``folder`` with ``maxFilesPerTrigger = files_per_group`` takes one group
+    per micro-batch.  Returns the number of groups written.
     """
     tagged = df.withColumn("_arrival", group)
     written = 0
@@ -45,8 +45,8 @@ def write_arrivals(
             tagged.where(F.col("_arrival") == F.lit(g))
             .drop("_arrival")
             .repartition(files_per_group)
-            .write.mode("overwrite")
-            .parquet(f"{folder}/{name}-{g:06d}")
+            .write.mode("append")
+            .parquet(folder)
         )
         written += 1
     return written

@@ -1,0 +1,65 @@
+"""Mirror many source tables from one mixed change stream.
+
+Each micro-batch is split by the (db, table) pairs it contains; every pair
+has its own keyed table under ``<root>/<db>.<table>``, written as one
+committed batch per micro-batch, so keys of different tables never affect
+each other and a replayed micro-batch is skipped table by table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from changeflow.sources import fs
+from changeflow.streaming.mirror import MirrorSink, mirror_table
+
+
+class MultiTableMirror:
+    """``foreachBatch`` function keeping one mirror per source table."""
+
+    def __init__(self, spark: SparkSession, root: str, image: T.StructType, key: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.image = image
+        self.key = list(key)
+
+    def _table(self, name: str):
+        return mirror_table(self.spark, f"{self.root}/{name}", self.image, self.key)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        src = F.col("source")
+        # One row per source table present: bounded by the number of tables, not rows.
+        names = [
+            f"{r[0]}.{r[1]}"
+            for r in batch.select(src["db"], src["table"]).distinct().collect()
+            if r[0] is not None and r[1] is not None
+        ]
+        for name in sorted(names):
+            sink = MirrorSink(self._table(name), [name], self.image.fieldNames())
+            sink(batch, batch_id)
+        batch.unpersist()
+
+    def table_names(self) -> list[str]:
+        metas = fs.glob_names(self.spark, f"{self.root}/*/_table.json")
+        return sorted(m.rsplit("/", 2)[-2] for m in metas)
+
+    def snapshot(self) -> DataFrame:
+        """Live rows of every mirrored table, tagged with their ``db`` and ``table``."""
+        out = None
+        for name in self.table_names():
+            db, _, table = name.partition(".")
+            rows = self._table(name).snapshot().select(
+                F.lit(db).alias("db"), F.lit(table).alias("table"), *self.image.fieldNames()
+            )
+            out = rows if out is None else out.unionByName(rows)
+        if out is None:
+            schema = T.StructType(
+                [T.StructField("db", T.StringType()), T.StructField("table", T.StringType())] + self.image.fields
+            )
+            return self.spark.createDataFrame([], schema)
+        return out
