@@ -10,6 +10,7 @@ unchanged; only their grouping into files is chosen here.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 
@@ -50,3 +51,35 @@ def write_arrivals(
         )
         written += 1
     return written
+
+
+class LogReplay:
+    """Replays a recorded table as arriving files in two runs, stopping in between.
+
+    The first run of a job takes the first half of the arrival groups, the
+    second run the rest and resumes from the same checkpoint, so a job fed
+    by it works across a stop and restart.  Groups are drawn by a hash of
+    the whole row, so arrival order carries no meaning, as in the source.
+    """
+
+    def __init__(self, spark, table: DataFrame, schema: T.StructType, run_dir: str, groups: int = 6):
+        self.spark = spark
+        self.run = run_dir
+        self.table = table
+        self.schema = schema
+        self.groups = groups
+        self.incoming = f"{run_dir}/incoming"
+        self.checkpoint = f"{run_dir}/checkpoint"
+
+    def stream(self) -> DataFrame:
+        """The arrival folder as a file stream, one arrival group per micro-batch."""
+        return self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1).parquet(self.incoming)
+
+    def run_with_restart(self, start_run) -> None:
+        """Call ``start_run(stream, checkpoint)`` twice: after the first and after the second half arrives."""
+        group = arrival_groups_by_hash(self.table, self.groups)
+        half = self.groups // 2
+        write_arrivals(self.table, self.incoming, group, 0, half - 1)
+        start_run(self.stream(), self.checkpoint)
+        write_arrivals(self.table, self.incoming, group, half, self.groups - 1)
+        start_run(self.stream(), self.checkpoint)

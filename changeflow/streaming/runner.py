@@ -54,3 +54,12 @@ def start_continuous(
 ) -> StreamingQuery:
     """Start a long-running query that triggers every ``interval``."""
     return _writer(stream, checkpoint, foreach_batch, output_mode, name).trigger(processingTime=interval).start()
+
+
+def batches_into(sink: Callable) -> Callable[[DataFrame, str], None]:
+    """A run function ``(stream, checkpoint)`` applying each micro-batch with ``sink``."""
+
+    def run(stream: DataFrame, checkpoint: str) -> None:
+        run_available(stream, checkpoint, foreach_batch=sink)
+
+    return run
