@@ -115,8 +115,8 @@ class KeyedTable:
         return sorted(int(m.rsplit("/", 2)[-2].split("=", 1)[1]) for m in markers)
 
     # ----------------------------------------------------------------- writes
-    def _stored_rows(self, df: DataFrame, deleted: Column | None) -> DataFrame:
-        cols = []
+    def _stored_rows(self, df: DataFrame, deleted: Column | None, batch: Column | None = None) -> DataFrame:
+        cols = [] if batch is None else [batch.cast("long").alias(BATCH)]
         for field in self.schema.fields:
             if field.name in df.columns:
                 cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
@@ -154,7 +154,7 @@ class KeyedTable:
         over several tasks, small batches share one, and files come out sorted
         by batch for pushed-down batch filters.  Returns the committed range.
         """
-        rows = self._stored_rows(df, deleted).withColumn(BATCH, F.col(batch_col).cast("long"))
+        rows = self._stored_rows(df, deleted, F.col(batch_col))
         done = None
         for lo, hi in self.commits():
             inside = F.col(BATCH).between(lo, hi)
@@ -257,3 +257,27 @@ class KeyedTable:
         base = self._compacted()
         upto = base[-1] if base else None
         return len([c for c in self.commits() if upto is None or c[0] > upto])
+
+
+class SumTable(KeyedTable):
+    """A sum-on-key table: rows with equal keys fold by adding their measures.
+
+    Loads are committed like keyed-table batches; reads and compaction add
+    the measure columns per key instead of keeping the latest row, so folding
+    per-load sums and folding all rows at once give the same table.
+    """
+
+    @classmethod
+    def create(cls, spark, path, schema, key, sequence=(BATCH,)):
+        return super().create(spark, path, schema, key, sequence)
+
+    @property
+    def measures(self) -> list[str]:
+        return [f.name for f in self.schema.fields if f.name not in self.key and f.name != BATCH]
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(
+            *[F.sum(m).cast(self.schema[m].dataType).alias(m) for m in self.measures],
+            F.max(BATCH).alias(BATCH),
+            F.lit(False).alias(DELETED),
+        )
