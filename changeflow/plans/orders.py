@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from changeflow.operators.keyed_table import KeyedTable
 from changeflow.operators.latest import latest_per_key
+from changeflow.operators.layout import count_above, stored_bucket, write_bucketed
 from changeflow.operators.summaries import amount_stats, day_string, order_totals
+from changeflow.sources.literal import coerce_rows
 from changeflow.sources.tables import ORDER_WRITES, read_table
 from changeflow.workspace import new_run_dir
 
@@ -144,6 +146,76 @@ def materialized_daily_summary(spark: SparkSession, data_dir: str, refreshes: in
     return summary.read()
 
 
+def bucketed_write(spark: SparkSession, data_dir: str, buckets: int = 4) -> DataFrame:
+    """Write the order rows into hash buckets on order_id and read back each row's bucket."""
+    writes = read_table(spark, data_dir, "order_writes")
+    path = f"{new_run_dir(spark, 'bucketed_write')}/orders"
+    name = write_bucketed(writes, path, "order_id", buckets)
+    return spark.table(name).select("write_id", "order_id", stored_bucket().alias("bucket"))
+
+
+def filtered_count_on_buckets(rows: DataFrame, key: str, bound: int, buckets: int = 4) -> DataFrame:
+    """Write ``rows`` as one committed batch in ``buckets`` buckets on ``key``; count keys above ``bound``."""
+    spark = rows.sparkSession
+    name = write_bucketed(rows, f"{new_run_dir(spark, 'range_filter_count')}/perf_table", key, buckets)
+    return count_above(spark.table(name), key, bound)
+
+
+def load_literal_orders(literals: DataFrame, values: str = "values") -> DataFrame:
+    """Apply literal order rows as inserts into a keyed orders table and read it back.
+
+    ``literals`` holds ``batch_id``, ``write_id`` and ``values``, an array of
+    the five order columns' literal texts.  Each batch_id is one committed
+    insert, applied in order; within an insert the higher write_id wins.
+    """
+    spark = literals.sparkSession
+    schema = T.StructType([ORDER_WRITES[c] for c in ORDER_COLUMNS])
+    rows = coerce_rows(literals, values, schema, keep=("batch_id", "write_id"))
+    table = orders_table(spark, f"{new_run_dir(spark, 'insert_values')}/orders")
+    table.write_batches(rows, "batch_id")
+    return table.snapshot().select(*ORDER_COLUMNS)
+
+
+def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 6) -> DataFrame:
+    """Per-user count and total of current orders, kept by a stream of order batches.
+
+    order_writes arrives as files in batch_id order; each micro-batch is
+    written to the keyed orders table and the summary applies the replaced
+    versions as retractions and the new ones as additions.  The stream stops
+    halfway and resumes from its checkpoint.
+    """
+    from changeflow.operators.incremental import IncrementalSummary, versions_for_keys
+    from changeflow.sources.replay import arrival_groups_by_range, write_arrivals
+    from changeflow.streaming.runner import run_available
+
+    writes = read_table(spark, data_dir, "order_writes")
+    run = new_run_dir(spark, "stream_order_summary")
+    table = orders_table(spark, f"{run}/orders")
+    summary = IncrementalSummary(spark, f"{run}/user_summary", "user_id", T.LongType())
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        earlier = [hi for _, hi in table.commits() if hi < batch_id]
+        prev = max(earlier) if earlier else None
+        table.write_batch(batch, batch_id)
+        keys = table.changes(after=batch_id - 1, upto=batch_id).select("order_id").distinct()
+        old = versions_for_keys(table, keys, prev)
+        new = versions_for_keys(table, keys, batch_id)
+        summary.apply(old, new, F.col("user_id"), "amount", batch_id)
+
+    lo, hi = (int(x) for x in writes.agg(F.min("batch_id"), F.max("batch_id")).first())
+    group = arrival_groups_by_range("batch_id", lo, hi, groups)
+    incoming, checkpoint = f"{run}/incoming", f"{run}/checkpoint"
+
+    def stream() -> DataFrame:
+        return spark.readStream.schema(ORDER_WRITES).option("maxFilesPerTrigger", 1).parquet(incoming)
+
+    write_arrivals(writes, incoming, group, 0, groups // 2 - 1)
+    run_available(stream(), checkpoint, foreach_batch=apply)
+    write_arrivals(writes, incoming, group, groups // 2, groups - 1)
+    run_available(stream(), checkpoint, foreach_batch=apply)
+    return summary.read()
+
+
 def current_daily_totals(current: DataFrame) -> DataFrame:
     """Per ``yyyy-MM-dd`` day of order_time: order count and exact total."""
     return order_totals(current.withColumn("ds", day_string("order_time")), ["ds"])
