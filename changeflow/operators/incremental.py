@@ -25,12 +25,8 @@ def versions_for_keys(table: KeyedTable, keys: DataFrame, as_of: int | None) ->
     """Live rows of ``table`` after batch ``as_of`` for the given keys (none when ``as_of`` is None)."""
     if as_of is None:
         return table.spark.createDataFrame([], table.schema)
-    merged = table.merged(as_of)
-    cond = None
-    for k in table.key:
-        c = merged[k].eqNullSafe(keys[k])
-        cond = c if cond is None else cond & c
-    return merged.join(keys, cond, "left_semi").where(~F.col("_deleted")).select(*table.schema.fieldNames())
+    merged = table.merged(as_of, keys=keys)
+    return merged.where(~F.col("_deleted")).select(*table.schema.fieldNames())
 
 
 class IncrementalSummary:
@@ -75,7 +71,9 @@ class IncrementalSummary:
         )
         last = self.table.last_batch()
         current = (
-            self.table.merged(last).where(~F.col("_deleted")).select(g, "order_count", "amount_count", "total_amount")
+            self.table.merged(last, keys=delta.select(g))
+            .where(~F.col("_deleted"))
+            .select(g, "order_count", "amount_count", "total_amount")
             if last is not None
             else self.table.spark.createDataFrame([], self.table.schema)
         )

@@ -204,14 +204,25 @@ class KeyedTable:
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, [F.col(c) for c in self.sequence])
 
-    def merged(self, as_of: int | None = None) -> DataFrame:
-        """Latest row per key, tombstones still in, over committed batches up to ``as_of``."""
+    def merged(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Latest row per key, tombstones still in, over committed batches up to ``as_of``.
+
+        With ``keys`` only those keys are merged: their rows are picked out
+        by a semi-join before the aggregation, so the work follows the
+        number of keys asked for, not the table size.
+        """
         base_ids = [u for u in self._compacted() if as_of is None or u <= as_of]
         if base_ids:
             base = self._read_compacted(base_ids[-1])
             rows = base.unionByName(self.changes(after=base_ids[-1], upto=as_of))
         else:
             rows = self.changes(upto=as_of)
+        if keys is not None:
+            cond = None
+            for k in self.key:
+                c = rows[k].eqNullSafe(keys[k])
+                cond = c if cond is None else cond & c
+            rows = rows.join(keys, cond, "left_semi")
         return self._merge(rows)
 
     def snapshot(self, as_of: int | None = None, internal: bool = False) -> DataFrame:
