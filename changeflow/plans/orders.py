@@ -176,7 +176,7 @@ def load_literal_orders(literals: DataFrame, values: str = "values") -> DataFram
     return table.snapshot().select(*ORDER_COLUMNS)
 
 
-def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 6) -> DataFrame:
+def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
     """Per-user count and total of current orders, kept by a stream of order batches.
 
     order_writes arrives as files in batch_id order; each micro-batch is
@@ -185,8 +185,8 @@ def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 6) ->
     halfway and resumes from its checkpoint.
     """
     from changeflow.operators.incremental import IncrementalSummary, versions_for_keys
-    from changeflow.sources.replay import arrival_groups_by_range, write_arrivals
-    from changeflow.streaming.runner import run_available
+    from changeflow.sources.replay import LogReplay, arrival_groups_by_range
+    from changeflow.streaming.runner import batches_into
 
     writes = read_table(spark, data_dir, "order_writes")
     run = new_run_dir(spark, "stream_order_summary")
@@ -204,15 +204,8 @@ def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 6) ->
 
     lo, hi = (int(x) for x in writes.agg(F.min("batch_id"), F.max("batch_id")).first())
     group = arrival_groups_by_range("batch_id", lo, hi, groups)
-    incoming, checkpoint = f"{run}/incoming", f"{run}/checkpoint"
-
-    def stream() -> DataFrame:
-        return spark.readStream.schema(ORDER_WRITES).option("maxFilesPerTrigger", 1).parquet(incoming)
-
-    write_arrivals(writes, incoming, group, 0, groups // 2 - 1)
-    run_available(stream(), checkpoint, foreach_batch=apply)
-    write_arrivals(writes, incoming, group, groups // 2, groups - 1)
-    run_available(stream(), checkpoint, foreach_batch=apply)
+    replay = LogReplay(spark, writes, ORDER_WRITES, run, groups, group=group)
+    replay.run_with_restart(batches_into(apply))
     return summary.read()
 
 

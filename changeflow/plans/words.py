@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changeflow.sources import fs
 from changeflow.sources.datagen import words_for
-from changeflow.sources.replay import arrival_groups_by_range, write_arrivals
+from changeflow.sources.replay import LogReplay, arrival_groups_by_range
 from changeflow.sources.tables import WORD_FEED, read_table
 from changeflow.streaming.runner import run_available
 from changeflow.streaming.word_count import run_word_count
@@ -23,23 +24,12 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "word_feed")
 
 
-class FeedReplay:
-    """Replays word_feed as files in file_no order, in ``groups`` arrivals and two runs."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, job: str, groups: int = 6):
-        self.spark = spark
-        self.feed = _feed(spark, data_dir)
-        self.run = new_run_dir(spark, job)
-        self.groups = groups
-        self.incoming = f"{self.run}/incoming"
-
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(WORD_FEED).option("maxFilesPerTrigger", 1).parquet(self.incoming)
-
-    def arrive(self, first: int, last: int) -> None:
-        lo, hi = self.feed.agg(F.min("file_no"), F.max("file_no")).first()
-        group = arrival_groups_by_range("file_no", int(lo), int(hi), self.groups)
-        write_arrivals(self.feed, self.incoming, group, first, last)
+def feed_replay(spark: SparkSession, data_dir: str, job: str, groups: int = 4) -> LogReplay:
+    """word_feed replayed as files in file_no order, in ``groups`` consecutive arrivals."""
+    feed = _feed(spark, data_dir)
+    lo, hi = (int(x) for x in feed.agg(F.min("file_no"), F.max("file_no")).first())
+    group = arrival_groups_by_range("file_no", lo, hi, groups)
+    return LogReplay(spark, feed, WORD_FEED, new_run_dir(spark, job), groups, group=group)
 
 
 def word_counts(feed: DataFrame) -> DataFrame:
@@ -74,7 +64,7 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stream stops after half of the files and restarts from its checkpoint.
     """
-    replay = FeedReplay(spark, data_dir, "stream_word_count")
+    replay = feed_replay(spark, data_dir, "stream_word_count")
     half = replay.groups // 2
     table_dir, checkpoint = f"{replay.run}/word_count", f"{replay.run}/checkpoint"
     replay.arrive(0, half - 1)
@@ -131,8 +121,6 @@ class ResumableLoad:
         self.failed = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from changeflow.sources import fs
-
         folder = f"{self.target}/batch={batch_id}"
         if not fs.exists(batch.sparkSession, f"{folder}/_SUCCESS"):
             batch.write.mode("overwrite").parquet(folder)
@@ -143,16 +131,15 @@ class ResumableLoad:
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load word files incrementally; the job dies after writing a batch and restarts."""
-    replay = FeedReplay(spark, data_dir, "checkpoint_resume")
+    replay = feed_replay(spark, data_dir, "checkpoint_resume")
     target, checkpoint = f"{replay.run}/words", f"{replay.run}/checkpoint"
     sink = ResumableLoad(target, fail_after_batch=1)
     replay.arrive(0, replay.groups - 1)
     try:
         run_available(replay.stream(), checkpoint, foreach_batch=sink)
-    except Exception as err:
+    except Exception:
         if not sink.failed:
             raise
-        del err
     run_available(replay.stream(), checkpoint, foreach_batch=sink)
     return spark.read.schema(WORD_FEED).parquet(target).select("word_id", "word", "gen_time", "file_no")
 

@@ -61,3 +61,10 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     write_text(spark, path, "")
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder; raises when the file system refuses."""
+    jvm, fsys, jsrc = _jvm_fs(spark, src)
+    if not fsys.rename(jsrc, jvm.org.apache.hadoop.fs.Path(dst)):
+        raise OSError(f"could not move {src} to {dst}")

@@ -10,8 +10,10 @@ unchanged; only their grouping into files is chosen here.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import types as T
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from changeflow.sources import fs
 
 
 def arrival_groups_by_hash(df: DataFrame, groups: int) -> Column:
@@ -31,55 +33,77 @@ def write_arrivals(
     group: Column,
     first: int,
     last: int,
-    files_per_group: int = 1,
 ) -> int:
-    """Append groups ``first..last`` of ``df`` to ``folder``, one write job per group, in order.
+    """Append arrival groups ``first..last`` of ``df`` to ``folder`` in one write job.
 
-    Each group lands as ``files_per_group`` Parquet files, so a stream reading
-    ``folder`` with ``maxFilesPerTrigger = files_per_group`` takes one group
-    per micro-batch.  Returns the number of groups written.
+    Rows are hash-partitioned by group, so each group lands in its own file
+    (two groups may share one); a stream reading ``folder`` with
+    ``maxFilesPerTrigger = 1`` then takes about one group per micro-batch.
+    Returns the number of groups written.
     """
-    tagged = df.withColumn("_arrival", group)
-    written = 0
-    for g in range(first, last + 1):
-        (
-            tagged.where(F.col("_arrival") == F.lit(g))
-            .drop("_arrival")
-            .repartition(files_per_group)
-            .write.mode("append")
-            .parquet(folder)
-        )
-        written += 1
-    return written
+    count = last - first + 1
+    (
+        df.withColumn("_arrival", group)
+        .where(F.col("_arrival").between(first, last))
+        .repartition(count, F.col("_arrival"))
+        .drop("_arrival")
+        .write.mode("append")
+        .parquet(folder)
+    )
+    return count
 
 
 class LogReplay:
     """Replays a recorded table as arriving files in two runs, stopping in between.
 
-    The first run of a job takes the first half of the arrival groups, the
-    second run the rest and resumes from the same checkpoint, so a job fed
-    by it works across a stop and restart.  Groups are drawn by a hash of
-    the whole row, so arrival order carries no meaning, as in the source.
+    All arrival groups are staged in one write job (``staged/_arrival=<g>``);
+    a group *arrives* when its files are renamed into the folder the stream
+    reads, which costs no data movement.  The first run of a job sees the
+    first half of the groups, the second run the rest and resumes from the
+    same checkpoint, so a job fed by it works across a stop and restart.
+    Groups default to a hash of the whole row, so arrival order carries no
+    meaning, as in the source.
     """
 
-    def __init__(self, spark, table: DataFrame, schema: T.StructType, run_dir: str, groups: int = 6):
+    def __init__(self, spark, table: DataFrame, schema: T.StructType, run_dir: str, groups: int = 6,
+                 group: Column | None = None):
         self.spark = spark
         self.run = run_dir
         self.table = table
         self.schema = schema
         self.groups = groups
+        self.group = group if group is not None else arrival_groups_by_hash(table, groups)
         self.incoming = f"{run_dir}/incoming"
+        self.staged = f"{run_dir}/staged"
         self.checkpoint = f"{run_dir}/checkpoint"
+        self._is_staged = False
+
+    def _stage(self) -> None:
+        (
+            self.table.withColumn("_arrival", self.group)
+            .repartition(self.groups, F.col("_arrival"))
+            .write.partitionBy("_arrival")
+            .parquet(self.staged)
+        )
+        fs.mkdirs(self.spark, self.incoming)
+        self._is_staged = True
+
+    def arrive(self, first: int, last: int) -> None:
+        """Move the staged files of groups ``first..last`` into the stream's folder, in group order."""
+        if not self._is_staged:
+            self._stage()
+        for g in range(first, last + 1):
+            for path in fs.glob_names(self.spark, f"{self.staged}/_arrival={g}/*.parquet"):
+                fs.rename(self.spark, path, f"{self.incoming}/g{g:05d}-{path.rsplit('/', 1)[-1]}")
 
     def stream(self) -> DataFrame:
-        """The arrival folder as a file stream, one arrival group per micro-batch."""
+        """The arrival folder as a file stream, one file per micro-batch."""
         return self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1).parquet(self.incoming)
 
     def run_with_restart(self, start_run) -> None:
         """Call ``start_run(stream, checkpoint)`` twice: after the first and after the second half arrives."""
-        group = arrival_groups_by_hash(self.table, self.groups)
         half = self.groups // 2
-        write_arrivals(self.table, self.incoming, group, 0, half - 1)
+        self.arrive(0, half - 1)
         start_run(self.stream(), self.checkpoint)
-        write_arrivals(self.table, self.incoming, group, half, self.groups - 1)
+        self.arrive(half, self.groups - 1)
         start_run(self.stream(), self.checkpoint)
