@@ -29,6 +29,32 @@ def versions_for_keys(table: KeyedTable, keys: DataFrame, as_of: int | None) ->
     return merged.where(~F.col("_deleted")).select(*table.schema.fieldNames())
 
 
+def old_and_new_versions(table: KeyedTable, keys: DataFrame, before: int | None, upto: int) -> tuple[DataFrame, DataFrame]:
+    """Live rows of the given keys after batch ``before`` (old) and after ``upto`` (new).
+
+    Both come from one scan and one aggregation: per key, the latest row
+    overall and the latest row among batches up to ``before``.
+    """
+    rows = table.rows_for_keys(keys, before, upto)
+    fields = table.schema.fieldNames()
+    order = F.struct(*[F.col(c) for c in table.sequence])
+    payload = F.struct(*[F.col(c) for c in fields], F.col("_deleted"))
+    versioned = F.struct(order.alias("o"), payload.alias("v"))
+    old_version = F.when(F.col("_batch") <= F.lit(before) if before is not None else F.lit(False), versioned)
+    # Both sides read this one aggregate; Spark reuses its shuffle for the second.
+    both = rows.groupBy(*table.key).agg(
+        F.max(old_version).alias("_old"),
+        F.max(versioned).alias("_new"),
+    )
+
+    def live(col: str) -> DataFrame:
+        return both.where(F.col(col).isNotNull() & ~F.col(f"{col}.v._deleted")).select(
+            *[F.col(f"{col}.v")[c].alias(c) for c in fields]
+        )
+
+    return live("_old"), live("_new")
+
+
 class IncrementalSummary:
     """Per-group row count and exact amount total, updated from old and new versions."""
 
@@ -68,7 +94,7 @@ class IncrementalSummary:
                 F.sum("d_amounts").alias("d_amounts"),
                 F.sum("d_total").alias("d_total"),
             )
-        )
+        ).persist()
         last = self.table.last_batch()
         current = (
             self.table.merged(last, keys=delta.select(g))
@@ -91,7 +117,9 @@ class IncrementalSummary:
             amounts.alias("amount_count"),
             total.cast(TOTAL).alias("total_amount"),
         )
-        return self.table.write_batch(updated, batch_id, deleted=F.col("order_count") <= 0)
+        written = self.table.write_batch(updated, batch_id, deleted=F.col("order_count") <= 0)
+        delta.unpersist()
+        return written
 
     def read(self) -> DataFrame:
         """The summary: ``order_count`` and ``total_amount`` (null when no amount is known)."""

@@ -71,7 +71,7 @@ class KeyedTable:
         path = path.rstrip("/")
         if not fs.exists(spark, f"{path}/_table.json"):
             meta = {"key": list(key), "sequence": list(sequence), "schema": json.loads(schema.json())}
-            fs.mkdirs(spark, f"{path}/batches")
+            fs.mkdirs(spark, f"{path}/commits")
             fs.write_text(spark, f"{path}/_table.json", json.dumps(meta))
         return cls(spark, path)
 
@@ -225,6 +225,19 @@ class KeyedTable:
             rows = rows.join(keys, cond, "left_semi")
         return self._merge(rows)
 
+    def rows_for_keys(self, keys: DataFrame, before: int | None, upto: int) -> DataFrame:
+        """Stored rows of the given keys up to batch ``upto``, from a compacted state no newer than ``before``."""
+        base_ids = [u for u in self._compacted() if before is not None and u <= before]
+        if base_ids:
+            rows = self._read_compacted(base_ids[-1]).unionByName(self.changes(after=base_ids[-1], upto=upto))
+        else:
+            rows = self.changes(upto=upto)
+        cond = None
+        for k in self.key:
+            c = rows[k].eqNullSafe(keys[k])
+            cond = c if cond is None else cond & c
+        return rows.join(keys, cond, "left_semi")
+
     def snapshot(self, as_of: int | None = None, internal: bool = False) -> DataFrame:
         """The live rows after batch ``as_of`` (default: all committed batches)."""
         live = self.merged(as_of).where(~F.col(DELETED))
@@ -250,9 +263,8 @@ class KeyedTable:
             if upto is not None:
                 rows = self._read_compacted(upto).unionByName(rows)
             merged = self._merge(rows)
-            n = self.spark.sparkContext.defaultParallelism
             (
-                merged.repartition(n, *[F.col(k) for k in self.key])
+                merged.repartition(*[F.col(k) for k in self.key])
                 .sortWithinPartitions(*self.key)
                 .select(*self.stored_schema.fieldNames())
                 .write.mode("overwrite")
@@ -292,3 +304,16 @@ class SumTable(KeyedTable):
             F.max(BATCH).alias(BATCH),
             F.lit(False).alias(DELETED),
         )
+
+
+def stream_changes(table: KeyedTable, files_per_trigger: int | None = None) -> DataFrame:
+    """The table's written rows as a stream: each new commit's files become micro-batches.
+
+    Rows keep their ``_batch`` and ``_deleted`` columns, so a consumer can
+    replay the changelog in batch order.
+    """
+    schema = T.StructType(table.stored_schema.fields + [T.StructField("commit", T.StringType())])
+    reader = table.spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{table.path}/commits").drop("commit")

@@ -99,11 +99,36 @@ def add_column(spark: SparkSession, data_dir: str, change_after_batch: int = 731
 
 
 def changelog_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every written row as a ``+I`` change, uncollapsed, from the table's batches."""
-    table = load_orders(spark, data_dir, "changelog_passthrough")
-    return table.changes().select(
-        F.lit("+I").alias("row_kind"), "batch_id", "write_id", *ORDER_COLUMNS
-    )
+    """Every written row as a ``+I`` change, uncollapsed, read back as a stream of new commits.
+
+    The batches are written in two commits; a streaming reader of the
+    table's commits delivers each written row once, in batch order.
+    """
+    from changeflow.operators.keyed_table import stream_changes
+    from changeflow.streaming.runner import run_available
+
+    writes = read_table(spark, data_dir, "order_writes")
+    run = new_run_dir(spark, "changelog_passthrough")
+    table = orders_table(spark, f"{run}/orders")
+    lo, hi = (int(x) for x in writes.agg(F.min("batch_id"), F.max("batch_id")).first())
+    middle = (lo + hi) // 2
+    out = f"{run}/changelog"
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.select(F.lit("+I").alias("row_kind"), "batch_id", "write_id", *ORDER_COLUMNS).write.mode(
+            "overwrite"
+        ).parquet(f"{out}/part={batch_id}")
+
+    table.write_batches(writes.where(F.col("batch_id") <= middle), "batch_id")
+    run_available(stream_changes(table), f"{run}/checkpoint", foreach_batch=keep)
+    table.write_batches(writes.where(F.col("batch_id") > middle), "batch_id")
+    run_available(stream_changes(table), f"{run}/checkpoint", foreach_batch=keep)
+    return spark.read.parquet(out).select("row_kind", "batch_id", "write_id", *ORDER_COLUMNS)
+
+
+def changelog_range(table: KeyedTable, after: int | None, upto: int | None) -> DataFrame:
+    """Rows written in batches ``after < batch <= upto``, as ``+I`` changes."""
+    return table.changes(after=after, upto=upto).select(F.lit("+I").alias("row_kind"), "batch_id", "write_id", *ORDER_COLUMNS)
 
 
 def changelog_scan(spark: SparkSession, data_dir: str, start_batch: int = 731) -> DataFrame:
@@ -122,27 +147,25 @@ def changelog_scan(spark: SparkSession, data_dir: str, start_batch: int = 731) -
     )
 
 
-def materialized_daily_summary(spark: SparkSession, data_dir: str, refreshes: int = 4) -> DataFrame:
+def materialized_daily_summary(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
     """Order count and total per day, kept in a day-partitioned table by incremental refresh.
 
-    The batches arrive in ``refreshes`` consecutive ranges; after each range
-    only the days it touched are recomputed.  The stored table is then read.
+    Order batches stream in (in batch_id order, two runs with a restart);
+    every trigger writes its batch to the keyed orders table and refreshes
+    only the days it touched.  The stored table is then read.
     """
     from changeflow.operators.materialized import DailySummary
+    from changeflow.sources.replay import LogReplay, arrival_groups_by_range
+    from changeflow.streaming.refresh import RefreshSink
+    from changeflow.streaming.runner import batches_into
 
     writes = read_table(spark, data_dir, "order_writes")
     run = new_run_dir(spark, "materialized_daily_summary")
     table = orders_table(spark, f"{run}/orders")
     summary = DailySummary(spark, f"{run}/orders_summary", table)
-    bounds = writes.agg(F.min("batch_id"), F.max("batch_id")).first()
-    lo, hi = int(bounds[0]), int(bounds[1])
-    step = max(1, (hi - lo + refreshes) // refreshes)
-    start = lo - 1
-    while start < hi:
-        end = min(hi, start + step)
-        table.write_batches(writes.where((F.col("batch_id") > start) & (F.col("batch_id") <= end)), "batch_id")
-        summary.refresh()
-        start = end
+    lo, hi = (int(x) for x in writes.agg(F.min("batch_id"), F.max("batch_id")).first())
+    replay = LogReplay(spark, writes, ORDER_WRITES, run, groups, group=arrival_groups_by_range("batch_id", lo, hi, groups))
+    replay.run_with_restart(batches_into(RefreshSink(table, summary)))
     return summary.read()
 
 
@@ -184,7 +207,7 @@ def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 4) ->
     versions as retractions and the new ones as additions.  The stream stops
     halfway and resumes from its checkpoint.
     """
-    from changeflow.operators.incremental import IncrementalSummary, versions_for_keys
+    from changeflow.operators.incremental import IncrementalSummary, old_and_new_versions
     from changeflow.sources.replay import LogReplay, arrival_groups_by_range
     from changeflow.streaming.runner import batches_into
 
@@ -197,10 +220,10 @@ def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 4) ->
         earlier = [hi for _, hi in table.commits() if hi < batch_id]
         prev = max(earlier) if earlier else None
         table.write_batch(batch, batch_id)
-        keys = table.changes(after=batch_id - 1, upto=batch_id).select("order_id").distinct()
-        old = versions_for_keys(table, keys, prev)
-        new = versions_for_keys(table, keys, batch_id)
+        keys = table.changes(after=batch_id - 1, upto=batch_id).select("order_id").distinct().persist()
+        old, new = old_and_new_versions(table, keys, prev, batch_id)
         summary.apply(old, new, F.col("user_id"), "amount", batch_id)
+        keys.unpersist()
 
     lo, hi = (int(x) for x in writes.agg(F.min("batch_id"), F.max("batch_id")).first())
     group = arrival_groups_by_range("batch_id", lo, hi, groups)

@@ -64,9 +64,16 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Valid and rejected rows are written to separate folders and read back.
     """
     stmts = _stmts(spark, data_dir)
-    dup = F.count(F.lit(1)).over(Window.partitionBy("batch_id", "id"))
-    checks = field_checks() + [("duplicate_id", F.col("id").isNotNull() & (dup > 1))]
-    judged = stmts.select("stmt_id", rules.first_failure(checks).alias("reason"))
+    repeated = (
+        stmts.where(F.col("id").isNotNull())
+        .groupBy("batch_id", "id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("batch_id", "id", F.lit(True).alias("_repeated"))
+    )
+    flagged = stmts.join(repeated, ["batch_id", "id"], "left")
+    checks = field_checks() + [("duplicate_id", F.coalesce(F.col("_repeated"), F.lit(False)))]
+    judged = flagged.select("stmt_id", rules.first_failure(checks).alias("reason"))
     run = new_run_dir(spark, "constraint_check")
     judged = judged.select("stmt_id", F.col("reason").isNull().alias("valid"), "reason")
     judged.where("valid").write.parquet(f"{run}/valid")
@@ -84,9 +91,14 @@ def user_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stmts = rules.with_defaults(_stmts(spark, data_dir), table_defaults())
     checked = stmts.withColumn("reason", rules.first_failure(field_checks()))
-    first_holder = F.min(F.when(F.col("reason").isNull(), F.col("stmt_id"))).over(Window.partitionBy("id"))
-    taken = F.col("id").isNotNull() & F.col("reason").isNull() & (F.col("stmt_id") != first_holder)
-    judged = checked.withColumn("reason", F.when(taken, F.lit("duplicate_id")).otherwise(F.col("reason")))
+    holders = (
+        checked.where(F.col("id").isNotNull() & F.col("reason").isNull())
+        .groupBy("id")
+        .agg(F.min("stmt_id").alias("_holder"))
+    )
+    with_holder = checked.join(holders, "id", "left")
+    taken = F.col("_holder").isNotNull() & F.col("reason").isNull() & (F.col("stmt_id") != F.col("_holder"))
+    judged = with_holder.withColumn("reason", F.when(taken, F.lit("duplicate_id")).otherwise(F.col("reason")))
     run = new_run_dir(spark, "user_table_load")
     judged.where(F.col("reason").isNotNull()).select("stmt_id", "batch_id", "reason", *USER_COLUMNS).write.parquet(
         f"{run}/rejected"
