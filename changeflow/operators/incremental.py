@@ -55,6 +55,45 @@ def old_and_new_versions(table: KeyedTable, keys: DataFrame, before: int | None,
     return live("_old"), live("_new")
 
 
+def signed_delta(old: DataFrame, new: DataFrame, group: Column, name: str, amount: str) -> DataFrame:
+    """Per group: change in row count, in non-null amount count and in amount total."""
+
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        amt = F.col(amount)
+        return df.select(
+            group.alias(name),
+            F.lit(sign).cast("long").alias("d_count"),
+            F.when(amt.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("d_amounts"),
+            (amt.cast(TOTAL) * F.lit(sign)).alias("d_total"),
+        )
+
+    return (
+        signed(old, -1)
+        .unionByName(signed(new, 1))
+        .groupBy(name)
+        .agg(
+            F.sum("d_count").alias("d_count"),
+            F.sum("d_amounts").alias("d_amounts"),
+            F.sum("d_total").alias("d_total"),
+        )
+    )
+
+
+def apply_delta(current: DataFrame, delta: DataFrame, name: str) -> DataFrame:
+    """Stored (count, amount count, total) per group plus the delta, for the delta's groups."""
+    cur = current.alias("cur")
+    d = delta.alias("d")
+    joined = d.join(cur, F.col(f"d.{name}").eqNullSafe(F.col(f"cur.{name}")), "left")
+    return joined.select(
+        F.col(f"d.{name}").alias(name),
+        (F.coalesce(F.col("cur.order_count"), F.lit(0)) + F.col("d.d_count")).alias("order_count"),
+        (F.coalesce(F.col("cur.amount_count"), F.lit(0)) + F.col("d.d_amounts")).alias("amount_count"),
+        (F.coalesce(F.col("cur.total_amount"), F.lit(0).cast(TOTAL)) + F.coalesce(F.col("d.d_total"), F.lit(0).cast(TOTAL)))
+        .cast(TOTAL)
+        .alias("total_amount"),
+    )
+
+
 class IncrementalSummary:
     """Per-group row count and exact amount total, updated from old and new versions."""
 
@@ -75,26 +114,7 @@ class IncrementalSummary:
         if self.table.is_committed(batch_id):
             return False
         g = self.group
-
-        def signed(df: DataFrame, sign: int) -> DataFrame:
-            amt = F.col(amount)
-            return df.select(
-                group.alias(g),
-                F.lit(sign).cast("long").alias("d_count"),
-                F.when(amt.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("d_amounts"),
-                (amt.cast(TOTAL) * F.lit(sign)).alias("d_total"),
-            )
-
-        delta = (
-            signed(old, -1)
-            .unionByName(signed(new, 1))
-            .groupBy(g)
-            .agg(
-                F.sum("d_count").alias("d_count"),
-                F.sum("d_amounts").alias("d_amounts"),
-                F.sum("d_total").alias("d_total"),
-            )
-        ).persist()
+        delta = signed_delta(old, new, group, g, amount).persist()
         last = self.table.last_batch()
         current = (
             self.table.merged(last, keys=delta.select(g))
@@ -103,20 +123,7 @@ class IncrementalSummary:
             if last is not None
             else self.table.spark.createDataFrame([], self.table.schema)
         )
-        cur = current.alias("cur")
-        d = delta.alias("d")
-        joined = d.join(cur, F.col(f"d.{g}").eqNullSafe(F.col(f"cur.{g}")), "left")
-        count = F.coalesce(F.col("cur.order_count"), F.lit(0)) + F.col("d.d_count")
-        amounts = F.coalesce(F.col("cur.amount_count"), F.lit(0)) + F.col("d.d_amounts")
-        total = F.coalesce(F.col("cur.total_amount"), F.lit(0).cast(TOTAL)) + F.coalesce(
-            F.col("d.d_total"), F.lit(0).cast(TOTAL)
-        )
-        updated = joined.select(
-            F.col(f"d.{g}").alias(g),
-            count.alias("order_count"),
-            amounts.alias("amount_count"),
-            total.cast(TOTAL).alias("total_amount"),
-        )
+        updated = apply_delta(current, delta, g)
         written = self.table.write_batch(updated, batch_id, deleted=F.col("order_count") <= 0)
         delta.unpersist()
         return written

@@ -3,12 +3,14 @@
 The summary holds, per ``ds`` (``yyyy-MM-dd`` of order_time), the number of
 current orders and their exact total, as Parquet partitioned by ``ds``.  A
 refresh looks only at the batches committed since the previous refresh:
-the days of their new versions and of the versions they replaced are
-recomputed from the table's snapshot and written with dynamic partition
-overwrite, so untouched days are never rewritten.  A touched day left with
-no orders is overwritten by a zero row, which readers skip; no folder is
-ever deleted by hand.  Run :meth:`DailySummary.refresh` at least hourly, for
-example from :func:`changeflow.streaming.refresh.refresh_every`.
+the versions those batches replaced are retracted from their days and the
+new versions added to theirs, and only the touched day partitions are
+rewritten (dynamic partition overwrite).  A touched day left with no orders
+is overwritten by a zero row, which readers skip; no folder is ever deleted
+by hand.  Each day also stores how many of its amounts are known, so a day
+whose amounts are all null reads a null total.  Run
+:meth:`DailySummary.refresh` at least hourly, for example from
+:func:`changeflow.streaming.refresh.refresh_every`.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.operators.incremental import versions_for_keys
+from changeflow.operators.incremental import apply_delta, old_and_new_versions, signed_delta
 from changeflow.operators.keyed_table import KeyedTable
 from changeflow.operators.summaries import day_string
 from changeflow.sources import fs
@@ -25,6 +27,7 @@ from changeflow.sources import fs
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("order_count", T.LongType()),
+        T.StructField("amount_count", T.LongType()),
         T.StructField("total_amount", T.DecimalType(20, 2)),
         T.StructField("ds", T.StringType()),
     ]
@@ -47,51 +50,66 @@ class DailySummary:
         text = fs.read_text(self.spark, marker).strip()
         return int(text) if text else None
 
-    def _days(self, rows: DataFrame) -> DataFrame:
-        return rows.select(day_string(self.time_col).alias("ds"))
-
     def refresh(self) -> int:
-        """Recompute the days touched since the last refresh; returns the number of days written."""
+        """Bring the days touched since the last refresh up to date; returns the number of days written.
+
+        The first refresh computes every day from the table's snapshot.  Later
+        ones take the keys written since, read their previous and current
+        versions in one pass, turn them into per-day changes (retractions and
+        additions), add those to the stored rows of the touched days (read by
+        partition pruning) and overwrite just those day partitions.
+        """
         upto = self.table.last_batch()
         after = self._refreshed_upto()
         if upto is None or (after is not None and upto <= after):
             return 0
-        current = self.table.snapshot(as_of=upto)
-        keyed = current.withColumn("ds", day_string(self.time_col))
         if after is None:
-            touched = keyed.select("ds").distinct()
+            current = self.table.snapshot(as_of=upto).withColumn("ds", day_string(self.time_col))
+            result = current.groupBy("ds").agg(
+                F.count(F.lit(1)).alias("order_count"),
+                F.count("amount").alias("amount_count"),
+                F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
+            )
+            days = self._write(result)
         else:
-            new_rows = self.table.changes(after=after, upto=upto)
-            keys = new_rows.select(*self.table.key).distinct()
-            old = versions_for_keys(self.table, keys, after)
-            touched = self._days(new_rows).unionByName(self._days(old)).distinct()
-        touched = touched.persist()
-        totals = (
-            keyed.join(touched, keyed["ds"].eqNullSafe(touched["ds"]), "left_semi")
-            .groupBy("ds")
-            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
-        )
-        emptied = touched.join(totals, touched["ds"].eqNullSafe(totals["ds"]), "left_anti").select(
-            F.lit(0).cast("long").alias("order_count"),
-            F.lit(None).cast("decimal(20,2)").alias("total_amount"),
-            "ds",
-        )
-        result = totals.select("order_count", "total_amount", "ds").unionByName(emptied)
+            keys = self.table.changes(after=after, upto=upto).select(*self.table.key).distinct().persist()
+            old, new = old_and_new_versions(self.table, keys, after, upto)
+            delta = signed_delta(old, new, day_string(self.time_col), "ds", "amount").persist()
+            # One entry per touched day: bounded by the calendar, not by the data.
+            touched = [r[0] for r in delta.select("ds").collect()]
+            stored = self._stored().where(
+                F.col("ds").isin([d for d in touched if d is not None])
+                | (F.col("ds").isNull() if None in touched else F.lit(False))
+            )
+            days = self._write(apply_delta(stored, delta, "ds"))
+            delta.unpersist()
+            keys.unpersist()
+        fs.write_text(self.spark, f"{self.path}/_refreshed", str(upto))
+        return days
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.path}/data")
+
+    def _write(self, rows: DataFrame) -> int:
+        # The new day rows are computed from the stored ones; a reliable
+        # checkpoint cuts that lineage before the same folder is overwritten.
+        rows = rows.select("order_count", "amount_count", "total_amount", "ds").checkpoint(eager=True)
         (
-            result.repartition("ds")
+            rows.repartition("ds")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ds")
             .parquet(f"{self.path}/data")
         )
-        days = touched.count()
-        touched.unpersist()
-        fs.write_text(self.spark, f"{self.path}/_refreshed", str(upto))
-        return days
+        return rows.count()
 
     def read(self) -> DataFrame:
         """The stored summary: one row per day with at least one current order."""
         if not fs.exists(self.spark, f"{self.path}/data"):
             return self.spark.createDataFrame([], SUMMARY_SCHEMA).select("ds", "order_count", "total_amount")
-        rows = self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.path}/data")
-        return rows.where(F.col("order_count") > 0).select("ds", "order_count", "total_amount")
+        rows = self._stored()
+        return rows.where(F.col("order_count") > 0).select(
+            "ds",
+            "order_count",
+            F.when(F.col("amount_count") > 0, F.col("total_amount")).alias("total_amount"),
+        )
