@@ -52,13 +52,16 @@ def _is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
 
 
-def problem(value: Column) -> Column:
+# The functions below take the message already parsed (``parsed(value)``), so
+# a job parses each message once and derives every field from the variant.
+
+
+def problem_of(value: Column, v: Column) -> Column:
     """Why a message cannot become a cache entry, or null when it can.
 
     Reasons, first match wins: ``null_value``, ``malformed_json`` (not a JSON
     object), ``missing_id`` (no top-level id key), ``null_id`` (id is JSON null).
     """
-    v = parsed(value)
     id_v = F.variant_get(v, "$.id", "variant")
     return (
         F.when(value.isNull(), F.lit("null_value"))
@@ -68,11 +71,33 @@ def problem(value: Column) -> Column:
     )
 
 
-def message_id(value: Column) -> Column:
+def id_of(v: Column) -> Column:
     """The top-level ``id`` as written (string ids unescaped), null for a bad message."""
-    v = parsed(value)
-    text = F.try_variant_get(v, "$.id", "string")
-    return F.when(_is_object(v), text)
+    return F.when(_is_object(v), F.try_variant_get(v, "$.id", "string"))
+
+
+def text_of(v: Column, key: str) -> Column:
+    """A key's value as text; JSON null and a missing key give null."""
+    return F.try_variant_get(v, f"$.{key}", "string")
+
+
+def log_position_of(v: Column) -> Column:
+    """Log order of a message: file number, then pos and row, all as numbers."""
+    return F.struct(
+        F.substring_index(text_of(v, "file"), ".", -1).try_cast("long").alias("file_no"),
+        text_of(v, "pos").try_cast("long").alias("pos"),
+        text_of(v, "row").try_cast("long").alias("row"),
+    )
+
+
+def problem(value: Column) -> Column:
+    """:func:`problem_of` for a message given as text."""
+    return problem_of(value, parsed(value))
+
+
+def message_id(value: Column) -> Column:
+    """:func:`id_of` for a message given as text."""
+    return id_of(parsed(value))
 
 
 def cache_field(value: Column, prefix: str = "user_") -> Column:
@@ -81,20 +106,13 @@ def cache_field(value: Column, prefix: str = "user_") -> Column:
 
 
 def message_text(value: Column, key: str) -> Column:
-    """A key's value as text; JSON null and a missing key give null."""
-    return F.try_variant_get(parsed(value), f"$.{key}", "string")
+    """:func:`text_of` for a message given as text."""
+    return text_of(parsed(value), key)
 
 
 def message_log_position(value: Column) -> Column:
-    """Log order of a message: file number, then pos and row, all as numbers."""
-    v = parsed(value)
-    return F.struct(
-        F.substring_index(F.try_variant_get(v, "$.file", "string"), ".", -1)
-        .try_cast("long")
-        .alias("file_no"),
-        F.try_variant_get(v, "$.pos", "string").try_cast("long").alias("pos"),
-        F.try_variant_get(v, "$.row", "string").try_cast("long").alias("row"),
-    )
+    """:func:`log_position_of` for a message given as text."""
+    return log_position_of(parsed(value))
 
 
 # Typed columns of a decoded message: key -> SQL type (text keys stay strings).

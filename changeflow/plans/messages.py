@@ -16,7 +16,7 @@ from changeflow.functions import wire
 from changeflow.operators.ordering import inversions_per_group
 from changeflow.sources.replay import LogReplay
 from changeflow.sources.tables import USER_MESSAGES, read_table
-from changeflow.streaming.cache import CacheSink, hash_store, quarantined
+from changeflow.streaming.cache import CacheSink, hash_store, quarantined, with_parsed
 from changeflow.streaming.runner import batches_into
 from changeflow.workspace import new_run_dir
 
@@ -79,12 +79,13 @@ def topic_reorder_check(spark: SparkSession, data_dir: str) -> DataFrame:
     partition, offset) and its log position (file number, pos, row); the
     inverted pairs are counted without enumerating pairs.
     """
-    value = F.col("value")
-    good = _messages(spark, data_dir).where(wire.problem(value).isNull())
-    per_value = good.groupBy(wire.message_id(value).alias("id"), "value").agg(
-        F.min(F.struct("timestamp", "partition", "offset")).alias("arrival")
+    v = F.col("_v")
+    good = with_parsed(_messages(spark, data_dir)).where(F.col("reason").isNull())
+    per_value = good.groupBy(wire.id_of(v).alias("id"), "value").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("arrival"),
+        F.first(wire.log_position_of(v)).alias("pos"),
     )
-    pos = wire.message_log_position(F.col("value"))
+    pos = F.col("pos")
     counted = inversions_per_group(
         per_value,
         ["id"],

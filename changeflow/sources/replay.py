@@ -66,7 +66,7 @@ class LogReplay:
     """
 
     def __init__(self, spark, table: DataFrame, schema: T.StructType, run_dir: str, groups: int = 6,
-                 group: Column | None = None):
+                 group: Column | None = None, files_per_group: int = 1):
         self.spark = spark
         self.run = run_dir
         self.table = table
@@ -76,12 +76,16 @@ class LogReplay:
         self.incoming = f"{run_dir}/incoming"
         self.staged = f"{run_dir}/staged"
         self.checkpoint = f"{run_dir}/checkpoint"
+        self.files_per_group = files_per_group
         self._is_staged = False
 
     def _stage(self) -> None:
+        # Each group is spread over ``files_per_group`` files (and tasks), so a
+        # large table is staged in parallel and a group never lands in one task.
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in self.table.columns]), F.lit(self.files_per_group))
         (
             self.table.withColumn("_arrival", self.group)
-            .repartition(self.groups, F.col("_arrival"))
+            .repartition(self.groups * self.files_per_group, F.col("_arrival"), spread)
             .write.partitionBy("_arrival")
             .parquet(self.staged)
         )
@@ -97,8 +101,12 @@ class LogReplay:
                 fs.rename(self.spark, path, f"{self.incoming}/g{g:05d}-{path.rsplit('/', 1)[-1]}")
 
     def stream(self) -> DataFrame:
-        """The arrival folder as a file stream, one file per micro-batch."""
-        return self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1).parquet(self.incoming)
+        """The arrival folder as a file stream, about one group per micro-batch."""
+        return (
+            self.spark.readStream.schema(self.schema)
+            .option("maxFilesPerTrigger", self.files_per_group)
+            .parquet(self.incoming)
+        )
 
     def run_with_restart(self, start_run) -> None:
         """Call ``start_run(stream, checkpoint)`` twice: after the first and after the second half arrives."""

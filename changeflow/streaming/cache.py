@@ -32,11 +32,11 @@ POSITION = T.StructType(
 )
 
 
-def message_position(value: Column, reads_first: bool) -> Column:
-    """Log order of a message; with ``reads_first`` snapshot reads (op 'r') sort before changes."""
-    pos = wire.message_log_position(value)
+def position_of(v: Column, reads_first: bool) -> Column:
+    """Log order of a parsed message; with ``reads_first`` snapshot reads (op 'r') sort before changes."""
+    pos = wire.log_position_of(v)
     phase = (
-        F.when(wire.message_text(value, "op") == F.lit("r"), F.lit(0)).otherwise(F.lit(1))
+        F.when(wire.text_of(v, "op") == F.lit("r"), F.lit(0)).otherwise(F.lit(1))
         if reads_first
         else F.lit(1)
     )
@@ -48,23 +48,30 @@ def message_position(value: Column, reads_first: bool) -> Column:
     )
 
 
+def with_parsed(records: DataFrame) -> DataFrame:
+    """Records with the message parsed once (``_v``) and its problem, if any (``reason``)."""
+    if "_v" in records.columns and "reason" in records.columns:
+        return records
+    parsed = records.withColumn("_v", wire.parsed(F.col("value")))
+    return parsed.withColumn("reason", wire.problem_of(F.col("value"), F.col("_v")))
+
+
 def cache_entries(records: DataFrame, hash_name: str = HASH_NAME, reads_first: bool = False) -> DataFrame:
     """(hash_name, field, value, position, op) for the good records."""
-    value = F.col("value")
-    return records.where(wire.problem(value).isNull()).select(
+    v = F.col("_v")
+    return with_parsed(records).where(F.col("reason").isNull()).select(
         F.lit(hash_name).alias("hash_name"),
-        wire.cache_field(value).alias("field"),
-        value.alias("value"),
-        message_position(value, reads_first).alias("position"),
-        wire.message_text(value, "op").alias("op"),
+        F.concat(F.lit("user_"), wire.id_of(v)).alias("field"),
+        F.col("value"),
+        position_of(v, reads_first).alias("position"),
+        wire.text_of(v, "op").alias("op"),
     )
 
 
 def quarantined(records: DataFrame) -> DataFrame:
     """Bad records with the first matching reason."""
-    reason = wire.problem(F.col("value"))
-    return records.select("topic", "partition", "offset", reason.alias("reason"), "value").where(
-        F.col("reason").isNotNull()
+    return with_parsed(records).where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "reason", "value"
     )
 
 
@@ -88,7 +95,8 @@ class CacheSink:
         self.reads_first = reads_first
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Parse every message once; both outputs read the cached, parsed batch.
+        batch = with_parsed(batch).persist()
         if self.quarantine_dir is not None:
             quarantined(batch).write.mode("overwrite").parquet(f"{self.quarantine_dir.rstrip('/')}/batch={batch_id}")
         entries = cache_entries(batch, self.hash_name, self.reads_first)
