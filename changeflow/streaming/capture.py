@@ -58,6 +58,7 @@ class CaptureSink:
         drop_missing_image: bool = False,
         partitions: int = 2,
         topic_name: str = TOPIC,
+        echo: int = 0,
     ):
         self.topic_dir = topic_dir.rstrip("/")
         self.tables = tables
@@ -66,6 +67,7 @@ class CaptureSink:
         self.drop_missing_image = drop_missing_image
         self.partitions = partitions
         self.topic_name = topic_name
+        self.echo = echo
 
     def messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
         envelopes = from_tables(batch, self.tables) if self.tables is not None else batch
@@ -99,6 +101,9 @@ class CaptureSink:
                 .write.mode("overwrite")
                 .text(f"{self.console_dir.rstrip('/')}/batch={batch_id}")
             )
+        if self.echo:
+            # A bounded preview on the driver's console; the full copy is the console folder.
+            encoded.select(F.concat(F.lit(wire.CONSOLE_LABEL), F.col("value")).alias("line")).show(self.echo, truncate=False)
         encoded.unpersist()
 
 
