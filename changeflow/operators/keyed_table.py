@@ -20,15 +20,18 @@ add only the commits after it.
 
 Layout::
 
-    <path>/_table.json                       key, sequence and schema
-    <path>/commits/commit=<lo>-<hi>/...      one committed write job each
-    <path>/compacted/upto=<id>/...           merged state of batches <= id
+    <path>/_meta/v<n>.json                              key, sequence and schema versions
+    <path>/commits/commit=<lo>-<hi>/attempt=<a>/...     one committed write job each
+    <path>/compacted/upto=<id>/attempt=<a>/...          merged state of batches <= id
+
+Each write goes to a fresh ``attempt`` folder and counts once its
+``_SUCCESS`` marker exists; nothing is overwritten or deleted, and a failed
+attempt is simply ignored.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +51,10 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        meta = json.loads(fs.read_text(spark, f"{self.path}/_table.json"))
+        versions = fs.glob_names(spark, f"{self.path}/_meta/v*.json")
+        if not versions:
+            raise FileNotFoundError(f"no keyed table at {self.path}")
+        meta = json.loads(fs.read_text(spark, versions[-1]))
         self.key: list[str] = meta["key"]
         self.sequence: list[str] = meta["sequence"]
         self.schema: T.StructType = T.StructType.fromJson(meta["schema"])
@@ -69,15 +75,17 @@ class KeyedTable:
         row was written in) may be part of it.
         """
         path = path.rstrip("/")
-        if not fs.exists(spark, f"{path}/_table.json"):
+        if not fs.glob_names(spark, f"{path}/_meta/v*.json"):
             meta = {"key": list(key), "sequence": list(sequence), "schema": json.loads(schema.json())}
             fs.mkdirs(spark, f"{path}/commits")
-            fs.write_text(spark, f"{path}/_table.json", json.dumps(meta))
+            fs.write_text(spark, f"{path}/_meta/v{1:06d}.json", json.dumps(meta))
         return cls(spark, path)
 
     def _save_meta(self) -> None:
+        """Record a new schema version; earlier versions stay as they were."""
         meta = {"key": self.key, "sequence": self.sequence, "schema": json.loads(self.schema.json())}
-        fs.write_text(self.spark, f"{self.path}/_table.json", json.dumps(meta))
+        version = len(fs.glob_names(self.spark, f"{self.path}/_meta/v*.json")) + 1
+        fs.write_text(self.spark, f"{self.path}/_meta/v{version:06d}.json", json.dumps(meta))
 
     def add_column(self, name: str, data_type: T.DataType) -> None:
         """Add a nullable column.  Rows written earlier read it as null."""
@@ -96,11 +104,11 @@ class KeyedTable:
     # ---------------------------------------------------------------- commits
     def commits(self) -> list[tuple[int, int]]:
         """Committed batch-id ranges ``(lo, hi)``, ascending."""
-        markers = fs.glob_names(self.spark, f"{self.path}/commits/commit=*/_SUCCESS")
-        out = []
+        markers = fs.glob_names(self.spark, f"{self.path}/commits/commit=*/attempt=*/_SUCCESS")
+        out = set()
         for m in markers:
-            lo, hi = m.rsplit("/", 2)[-2].split("=", 1)[1].split("-")
-            out.append((int(lo), int(hi)))
+            lo, hi = m.rsplit("/", 3)[-3].split("=", 1)[1].split("-")
+            out.add((int(lo), int(hi)))
         return sorted(out)
 
     def is_committed(self, batch_id: int) -> bool:
@@ -111,8 +119,8 @@ class KeyedTable:
         return max(hi for _, hi in c) if c else None
 
     def _compacted(self) -> list[int]:
-        markers = fs.glob_names(self.spark, f"{self.path}/compacted/upto=*/_SUCCESS")
-        return sorted(int(m.rsplit("/", 2)[-2].split("=", 1)[1]) for m in markers)
+        markers = fs.glob_names(self.spark, f"{self.path}/compacted/upto=*/attempt=*/_SUCCESS")
+        return sorted({int(m.rsplit("/", 3)[-3].split("=", 1)[1]) for m in markers})
 
     # ----------------------------------------------------------------- writes
     def _stored_rows(self, df: DataFrame, deleted: Column | None, batch: Column | None = None) -> DataFrame:
@@ -128,11 +136,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, lo: int, hi: int, parts: int | None) -> None:
         if parts:
             rows = rows.repartitionByRange(parts, F.col(BATCH), *[F.col(k) for k in self.key])
-        (
-            rows.select(*self.stored_schema.fieldNames())
-            .write.mode("overwrite")
-            .parquet(f"{self.path}/commits/commit={lo}-{hi}")
-        )
+        fs.write_once(rows.select(*self.stored_schema.fieldNames()), f"{self.path}/commits/commit={lo}-{hi}")
 
     def write_batch(self, df: DataFrame, batch_id: int, deleted: Column | None = None) -> bool:
         """Write ``df`` as batch ``batch_id``; returns False when it was already committed.
@@ -179,13 +183,13 @@ class KeyedTable:
         """
         if not ranges:
             return self.spark.createDataFrame([], self.stored_schema)
-        schema = T.StructType(self.stored_schema.fields + [T.StructField("commit", T.StringType())])
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/commits")
+        rows = fs.read_committed(self.spark, f"{self.path}/commits", self.stored_schema, "commit")
         names = [f"{lo}-{hi}" for lo, hi in ranges]
         return rows.where(F.col("commit").isin(names)).drop("commit")
 
     def _read_compacted(self, upto: int) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema).parquet(f"{self.path}/compacted/upto={upto}")
+        attempt = fs.committed_attempts(self.spark, f"{self.path}/compacted/upto={upto}")[0]
+        return self.spark.read.schema(self.stored_schema).parquet(attempt)
 
     def changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
         """Rows as written in batches ``after < id <= upto``, tombstones included."""
@@ -263,12 +267,11 @@ class KeyedTable:
             if upto is not None:
                 rows = self._read_compacted(upto).unionByName(rows)
             merged = self._merge(rows)
-            (
+            fs.write_once(
                 merged.repartition(*[F.col(k) for k in self.key])
                 .sortWithinPartitions(*self.key)
-                .select(*self.stored_schema.fieldNames())
-                .write.mode("overwrite")
-                .parquet(f"{self.path}/compacted/upto={take[-1][1]}")
+                .select(*self.stored_schema.fieldNames()),
+                f"{self.path}/compacted/upto={take[-1][1]}",
             )
             upto = take[-1][1]
             pending = pending[len(take):]
@@ -312,8 +315,11 @@ def stream_changes(table: KeyedTable, files_per_trigger: int | None = None) -> D
     Rows keep their ``_batch`` and ``_deleted`` columns, so a consumer can
     replay the changelog in batch order.
     """
-    schema = T.StructType(table.stored_schema.fields + [T.StructField("commit", T.StringType())])
+    schema = T.StructType(
+        table.stored_schema.fields
+        + [T.StructField("commit", T.StringType()), T.StructField("attempt", T.StringType())]
+    )
     reader = table.spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(f"{table.path}/commits").drop("commit")
+    return reader.parquet(f"{table.path}/commits").drop("commit", "attempt")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, table: str | None = None) -> str:
-    """Write ``df`` to ``path`` in ``buckets`` hash buckets on ``key``, sorted by it.
+    """Write ``df`` to the new folder ``path`` in ``buckets`` hash buckets on ``key``, sorted by it.
 
     Rows are first hash-partitioned the same way, so each task writes one
     file per bucket.  Returns the catalog table name.
@@ -24,8 +24,7 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, table: str
     name = table or f"bucketed_{uuid.uuid4().hex[:12]}"
     (
         df.repartition(buckets, F.col(key))
-        .write.mode("overwrite")
-        .bucketBy(buckets, key)
+        .write.bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)
         .saveAsTable(name)

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.functions import wire
 from changeflow.operators.ordering import inversions_per_group
 from changeflow.sources.replay import LogReplay
 from changeflow.sources.tables import USER_MESSAGES, read_table
-from changeflow.streaming.cache import CacheSink, hash_store, quarantined, with_parsed
+from changeflow.sources import fs
+from changeflow.streaming.cache import CacheSink, hash_store, quarantined, read_quarantine, with_parsed
 from changeflow.streaming.runner import batches_into
 from changeflow.workspace import new_run_dir
 
@@ -51,7 +53,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay(spark, data_dir, "message_quarantine")
     sink = CacheSink(hash_store(spark, f"{replay.run}/hash"), quarantine_dir=f"{replay.run}/quarantine")
     replay.run_with_restart(batches_into(sink))
-    return spark.read.parquet(f"{replay.run}/quarantine").select(*RECORD_ID, "reason", "value")
+    return read_quarantine(spark, f"{replay.run}/quarantine").select(*RECORD_ID, "reason", "value")
 
 
 def message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +106,14 @@ def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{replay.run}/consumed"
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select(*RECORD_ID, "timestamp", F.col("value").cast("string").alias("value"))
-            .write.mode("overwrite")
-            .parquet(f"{out}/batch={batch_id}")
+        fs.write_once(
+            batch.select(*RECORD_ID, "timestamp", F.col("value").cast("string").alias("value")),
+            f"{out}/batch={batch_id}",
         )
 
     replay.run_with_restart(batches_into(keep))
-    return spark.read.parquet(out).select(*RECORD_ID, "timestamp", "value")
+    schema = T.StructType([USER_MESSAGES[c] for c in (*RECORD_ID, "timestamp", "value")])
+    return fs.read_committed(spark, out, schema, "batch").select(*RECORD_ID, "timestamp", "value")
 
 
 def _cache_run(spark: SparkSession, data_dir: str, job: str, **options) -> DataFrame:

@@ -18,6 +18,7 @@ from changeflow.operators.keyed_table import KeyedTable
 from changeflow.operators.latest import latest_per_key
 from changeflow.operators.layout import count_above, stored_bucket, write_bucketed
 from changeflow.operators.summaries import amount_stats, day_string, order_totals
+from changeflow.sources import fs
 from changeflow.sources.literal import coerce_rows
 from changeflow.sources.tables import ORDER_WRITES, read_table
 from changeflow.workspace import new_run_dir
@@ -115,15 +116,14 @@ def changelog_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{run}/changelog"
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.lit("+I").alias("row_kind"), "batch_id", "write_id", *ORDER_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/part={batch_id}")
+        fs.write_once(batch.select(F.lit("+I").alias("row_kind"), "batch_id", "write_id", *ORDER_COLUMNS), f"{out}/part={batch_id}")
 
     table.write_batches(writes.where(F.col("batch_id") <= middle), "batch_id")
     run_available(stream_changes(table), f"{run}/checkpoint", foreach_batch=keep)
     table.write_batches(writes.where(F.col("batch_id") > middle), "batch_id")
     run_available(stream_changes(table), f"{run}/checkpoint", foreach_batch=keep)
-    return spark.read.parquet(out).select("row_kind", "batch_id", "write_id", *ORDER_COLUMNS)
+    schema = T.StructType([T.StructField("row_kind", T.StringType())] + [ORDER_WRITES[c] for c in ("batch_id", "write_id", *ORDER_COLUMNS)])
+    return fs.read_committed(spark, out, schema, "part").select("row_kind", "batch_id", "write_id", *ORDER_COLUMNS)
 
 
 def changelog_range(table: KeyedTable, after: int | None, upto: int | None) -> DataFrame:

@@ -109,9 +109,9 @@ def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 class ResumableLoad:
     """``foreachBatch`` sink appending each micro-batch once to a table folder.
 
-    Each micro-batch lands in ``batch=<id>``; a batch whose folder is
-    complete is skipped, so a replay after a crash between writing and
-    recording the batch adds nothing.  ``fail_after_batch`` makes the sink
+    Each micro-batch lands in ``batch=<id>``, written once; a batch that has
+    already committed is skipped, so a replay after a crash between writing
+    and recording the batch adds nothing.  ``fail_after_batch`` makes the sink
     fail right after writing that batch, to exercise the restart path.
     """
 
@@ -121,9 +121,7 @@ class ResumableLoad:
         self.failed = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self.target}/batch={batch_id}"
-        if not fs.exists(batch.sparkSession, f"{folder}/_SUCCESS"):
-            batch.write.mode("overwrite").parquet(folder)
+        fs.write_once(batch, f"{self.target}/batch={batch_id}")
         if self.fail_after_batch == batch_id and not self.failed:
             self.failed = True
             raise RuntimeError(f"stopped after writing micro-batch {batch_id}")
@@ -141,7 +139,7 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         if not sink.failed:
             raise
     run_available(replay.stream(), checkpoint, foreach_batch=sink)
-    return spark.read.schema(WORD_FEED).parquet(target).select("word_id", "word", "gen_time", "file_no")
+    return fs.read_committed(spark, target, WORD_FEED, "batch").select("word_id", "word", "gen_time", "file_no")
 
 
 def datagen_words(spark: SparkSession, data_dir: str, seed: int = 42, length: int = 1) -> DataFrame:

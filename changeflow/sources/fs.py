@@ -30,9 +30,9 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing an earlier one."""
+    """Write a small new text file; an existing file is never replaced."""
     _, fs, jpath = _jvm_fs(spark, path)
-    out = fs.create(jpath, True)
+    out = fs.create(jpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -58,13 +58,58 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    write_text(spark, path, "")
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a file or folder; raises when the file system refuses."""
     jvm, fsys, jsrc = _jvm_fs(spark, src)
     if not fsys.rename(jsrc, jvm.org.apache.hadoop.fs.Path(dst)):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Attempt folders under ``folder`` whose write committed (has ``_SUCCESS``), sorted."""
+    markers = glob_names(spark, f"{folder.rstrip('/')}/attempt=*/_SUCCESS")
+    return [m.rsplit("/", 1)[0] for m in markers]
+
+
+def write_once(df, folder: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` into a fresh ``folder/attempt=<id>`` unless a committed attempt exists.
+
+    Nothing is ever overwritten or deleted: a failed attempt stays behind
+    without its ``_SUCCESS`` marker and readers ignore it.  Returns False
+    when an earlier attempt had already committed.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    if committed_attempts(spark, folder):
+        return False
+    writer = df.write.format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}")
+    return True
+
+
+def read_committed(spark: SparkSession, root: str, schema, level: str, fmt: str = "parquet"):
+    """Rows of every committed attempt under ``root/<level>=*/attempt=*``.
+
+    The folder is read as one partitioned dataset and pruned to the
+    committed (``level``, attempt) folders by a partition filter.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    markers = glob_names(spark, f"{root.rstrip('/')}/{level}=*/attempt=*/_SUCCESS")
+    pairs = {}
+    for m in markers:
+        parts = m.rsplit("/", 3)
+        pairs.setdefault(parts[-3].split("=", 1)[1], parts[-2].split("=", 1)[1])
+    full = T.StructType(
+        list(schema.fields)
+        + [T.StructField(level, T.StringType()), T.StructField("attempt", T.StringType())]
+    )
+    if not pairs:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.format(fmt).schema(full).load(root)
+    wanted = F.concat_ws("/", F.col(level), F.col("attempt")).isin([f"{k}/{v}" for k, v in sorted(pairs.items())])
+    return rows.where(wanted).drop("attempt")

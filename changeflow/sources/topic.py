@@ -2,9 +2,9 @@
 
 A topic folder holds records with Kafka's consumer columns (``topic``,
 ``partition``, ``offset``, ``key``, ``value``, ``timestamp``), one
-``batch=<id>`` sub-folder per published micro-batch.  Publishing a batch id
-again overwrites that sub-folder, so a replayed micro-batch never repeats
-records.  Records with the same key always land in the same partition, so a
+``batch=<id>`` sub-folder per published micro-batch.  A batch id that has
+already been published is skipped, so a replayed micro-batch never repeats
+records, and nothing is overwritten.  Records with the same key always land in the same partition, so a
 consumer sees one key's messages in publish order per partition.
 
 On a cluster with the Kafka connector, :func:`kafka_stream` reads a real
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.sources import fs
+
 TOPIC_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -48,14 +50,14 @@ def publish(
     value: str = "value",
     headers: list[str] | None = None,
 ) -> None:
-    """Append ``records`` (``key``, ``value``) to the topic folder as batch ``batch_id``.
+    """Append ``records`` (``key``, ``value``) to the topic folder as batch ``batch_id``, once.
 
     Offsets rise with the batch id and, within a batch, with the record's
     position; they are unique per partition but may have gaps.  ``headers``
     names extra columns stored with each record (such as a message id).
     """
     k, v = F.col(key).cast("string"), F.col(value).cast("string")
-    (
+    fs.write_once(
         records.select(
             F.lit(topic).alias("topic"),
             partition_of(k, v, partitions).alias("partition"),
@@ -64,15 +66,14 @@ def publish(
             v.alias("value"),
             F.current_timestamp().alias("timestamp"),
             *[F.col(h) for h in headers or []],
-        )
-        .write.mode("overwrite")
-        .parquet(f"{folder.rstrip('/')}/batch={batch_id}")
+        ),
+        f"{folder.rstrip('/')}/batch={batch_id}",
     )
 
 
-def read_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of a topic folder, from the earliest offset."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(folder)
+def read_topic(spark: SparkSession, folder: str, schema: T.StructType = TOPIC_SCHEMA) -> DataFrame:
+    """All committed records of a topic folder, from the earliest offset, with their ``batch``."""
+    return fs.read_committed(spark, folder, schema, "batch")
 
 
 def stream_topic(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:

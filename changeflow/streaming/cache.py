@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions import wire
+from changeflow.sources import fs
 from changeflow.sources.kv_hash import HashStore
 from changeflow.streaming.runner import run_available, start_continuous
 
@@ -98,7 +99,7 @@ class CacheSink:
         # Parse every message once; both outputs read the cached, parsed batch.
         batch = with_parsed(batch).persist()
         if self.quarantine_dir is not None:
-            quarantined(batch).write.mode("overwrite").parquet(f"{self.quarantine_dir.rstrip('/')}/batch={batch_id}")
+            fs.write_once(quarantined(batch), f"{self.quarantine_dir.rstrip('/')}/batch={batch_id}")
         entries = cache_entries(batch, self.hash_name, self.reads_first)
         remove = F.col("op") == F.lit("d") if self.on_delete == "remove" else None
         self.store.write(entries.drop("op") if remove is None else entries, batch_id, remove)
@@ -129,3 +130,19 @@ def run_cache_load(
         return start_continuous(source, checkpoint, foreach_batch=sink, interval=interval)
     run_available(source, checkpoint, foreach_batch=sink)
     return sink.store
+
+
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Every quarantined record, with its reason."""
+    return fs.read_committed(spark, quarantine_dir, QUARANTINE_SCHEMA, "batch").drop("batch")

@@ -4,8 +4,8 @@ Each micro-batch is filtered to the captured tables, flattened (image
 ``before`` for deletes, ``after`` otherwise), rendered in wire form and
 encoded as one compact JSON message per change, keyed by the user id.  The
 encoded batch is computed once and sent to every sink: the topic folder
-and, optionally, a labelled console log.  Sinks write per batch id, so a
-replayed micro-batch rewrites the same records instead of adding copies.
+and, optionally, a labelled console log.  Sinks write once per batch id, so
+a replayed micro-batch adds no copies.
 
 With ``dedup`` on, exact redeliveries of an envelope publish once: each
 message carries the SHA-256 of its envelope, and a batch drops envelopes
@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.functions import wire
 from changeflow.functions.envelope import USER_IMAGE, flatten, from_tables, row_image
@@ -78,15 +79,11 @@ class CaptureSink:
         encoded = encode_changes(envelopes)
         if self.dedup:
             spark = batch.sparkSession
-            earlier = [
-                p for p in fs.glob_names(spark, f"{self.topic_dir}/batch=*/_SUCCESS")
-                if int(p.rsplit("/", 2)[-2].split("=", 1)[1]) != batch_id
-            ]
-            if earlier:
+            if fs.glob_names(spark, f"{self.topic_dir}/batch=*/attempt=*/_SUCCESS"):
+                ids = T.StructType([T.StructField("msg_id", T.StringType())])
                 seen = (
-                    spark.read.schema("msg_id string, batch int")
-                    .parquet(self.topic_dir)
-                    .where(F.col("batch") != F.lit(batch_id))
+                    topic.read_topic(spark, self.topic_dir, ids)
+                    .where(F.col("batch") != F.lit(str(batch_id)))
                     .select("msg_id")
                 )
                 encoded = encoded.join(seen, "msg_id", "left_anti")
@@ -96,10 +93,10 @@ class CaptureSink:
         encoded = self.messages(batch, batch_id).persist()
         topic.publish(encoded, self.topic_dir, self.topic_name, batch_id, self.partitions, headers=["msg_id"])
         if self.console_dir is not None:
-            (
-                encoded.select(F.concat(F.lit(wire.CONSOLE_LABEL), F.col("value")).alias("value"))
-                .write.mode("overwrite")
-                .text(f"{self.console_dir.rstrip('/')}/batch={batch_id}")
+            fs.write_once(
+                encoded.select(F.concat(F.lit(wire.CONSOLE_LABEL), F.col("value")).alias("value")),
+                f"{self.console_dir.rstrip('/')}/batch={batch_id}",
+                fmt="text",
             )
         if self.echo:
             # A bounded preview on the driver's console; the full copy is the console folder.
@@ -109,7 +106,8 @@ class CaptureSink:
 
 def read_console(spark: SparkSession, console_dir: str) -> DataFrame:
     """Lines the console sink received."""
-    return spark.read.text(console_dir).select("value")
+    lines = T.StructType([T.StructField("value", T.StringType())])
+    return fs.read_committed(spark, console_dir, lines, "batch", fmt="text").select("value")
 
 
 def run_capture(

@@ -45,8 +45,8 @@ class MultiTableMirror:
         batch.unpersist()
 
     def table_names(self) -> list[str]:
-        metas = fs.glob_names(self.spark, f"{self.root}/*/_table.json")
-        return sorted(m.rsplit("/", 2)[-2] for m in metas)
+        metas = fs.glob_names(self.spark, f"{self.root}/*/_meta/v000001.json")
+        return sorted(m.rsplit("/", 3)[-3] for m in metas)
 
     def snapshot(self) -> DataFrame:
         """Live rows of every mirrored table, tagged with their ``db`` and ``table``."""
