@@ -101,11 +101,6 @@ def log_position(op: str = "op", source: str = "source") -> Column:
     )
 
 
-def table_name(source: str = "source") -> Column:
-    """``db.table`` of the change's origin."""
-    return F.concat_ws(".", F.col(source)["db"], F.col(source)["table"])
-
-
 def from_tables(df: DataFrame, tables: Sequence[str], source: str = "source") -> DataFrame:
     """Keep changes whose ``db.table`` is one of ``tables``, compared exactly."""
     src = F.col(source)

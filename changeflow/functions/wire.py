@@ -105,17 +105,6 @@ def cache_field(value: Column, prefix: str = "user_") -> Column:
     return F.concat(F.lit(prefix), message_id(value))
 
 
-def message_text(value: Column, key: str) -> Column:
-    """:func:`text_of` for a message given as text."""
-    return text_of(parsed(value), key)
-
-
-def message_log_position(value: Column) -> Column:
-    """:func:`log_position_of` for a message given as text."""
-    return log_position_of(parsed(value))
-
-
-# Typed columns of a decoded message: key -> SQL type (text keys stay strings).
 DECODED_TYPES = {
     "ts_ms": "bigint",
     "id": "bigint",

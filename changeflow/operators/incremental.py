@@ -21,14 +21,6 @@ from changeflow.operators.keyed_table import BATCH, KeyedTable
 TOTAL = T.DecimalType(20, 2)
 
 
-def versions_for_keys(table: KeyedTable, keys: DataFrame, as_of: int | None) -> DataFrame:
-    """Live rows of ``table`` after batch ``as_of`` for the given keys (none when ``as_of`` is None)."""
-    if as_of is None:
-        return table.spark.createDataFrame([], table.schema)
-    merged = table.merged(as_of, keys=keys)
-    return merged.where(~F.col("_deleted")).select(*table.schema.fieldNames())
-
-
 def old_and_new_versions(table: KeyedTable, keys: DataFrame, before: int | None, upto: int) -> tuple[DataFrame, DataFrame]:
     """Live rows of the given keys after batch ``before`` (old) and after ``upto`` (new).
 

@@ -18,7 +18,7 @@ from changeflow.operators.ordering import inversions_per_group
 from changeflow.sources.replay import LogReplay
 from changeflow.sources.tables import USER_MESSAGES, read_table
 from changeflow.sources import fs
-from changeflow.streaming.cache import CacheSink, hash_store, quarantined, read_quarantine, with_parsed
+from changeflow.streaming.cache import CacheSink, hash_store, read_quarantine, run_cache_load, with_parsed
 from changeflow.streaming.runner import batches_into
 from changeflow.workspace import new_run_dir
 
@@ -124,9 +124,19 @@ def _cache_run(spark: SparkSession, data_dir: str, job: str, **options) -> DataF
 
 
 def topic_cache_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cache job: latest message per user in ``ods_users``, bad records quarantined."""
-    run = new_run_dir(spark, "topic_cache_load")
-    return _cache_run(spark, data_dir, "topic_cache_load", quarantine_dir=f"{run}/quarantine")
+    """Cache job: latest message per user in ``ods_users``, bad records quarantined.
+
+    Runs the job's entry point (topic stream, hash, quarantine and
+    checkpoint locations) twice over the topic, stopping in between.
+    """
+    replay = _replay(spark, data_dir, "topic_cache_load")
+    hash_dir, quarantine_dir = f"{replay.run}/hash", f"{replay.run}/quarantine"
+
+    def load(stream: DataFrame, checkpoint: str) -> None:
+        run_cache_load(spark, stream, hash_dir, checkpoint, quarantine_dir=quarantine_dir)
+
+    replay.run_with_restart(load)
+    return hash_store(spark, hash_dir).read()
 
 
 def kv_hash_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,11 +149,6 @@ def kv_hash_remove_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cache_run(spark, data_dir, "kv_hash_remove_deletes", on_delete="remove")
 
 
-def bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch form of the quarantine."""
-    return quarantined(_messages(spark, data_dir))
-
-
 # ------------------------------------------------- reference SQL (DuckDB)
 # Each statement restates a job's result over the raw ``user_messages`` table.
 

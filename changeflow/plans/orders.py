@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from changeflow.operators.keyed_table import KeyedTable
 from changeflow.operators.latest import latest_per_key
 from changeflow.operators.layout import count_above, stored_bucket, write_bucketed
-from changeflow.operators.summaries import amount_stats, day_string, order_totals
+from changeflow.operators.summaries import amount_stats, order_totals
 from changeflow.sources import fs
 from changeflow.sources.literal import coerce_rows
 from changeflow.sources.tables import ORDER_WRITES, read_table
@@ -126,11 +126,6 @@ def changelog_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.read_committed(spark, out, schema, "part").select("row_kind", "batch_id", "write_id", *ORDER_COLUMNS)
 
 
-def changelog_range(table: KeyedTable, after: int | None, upto: int | None) -> DataFrame:
-    """Rows written in batches ``after < batch <= upto``, as ``+I`` changes."""
-    return table.changes(after=after, upto=upto).select(F.lit("+I").alias("row_kind"), "batch_id", "write_id", *ORDER_COLUMNS)
-
-
 def changelog_scan(spark: SparkSession, data_dir: str, start_batch: int = 731) -> DataFrame:
     """The table's rows at ``start_batch`` as ``+I``, then each later write with its old row.
 
@@ -232,11 +227,6 @@ def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 4) ->
     return summary.read()
 
 
-def current_daily_totals(current: DataFrame) -> DataFrame:
-    """Per ``yyyy-MM-dd`` day of order_time: order count and exact total."""
-    return order_totals(current.withColumn("ds", day_string("order_time")), ["ds"])
-
-
 # ------------------------------------------------- reference SQL (DuckDB)
 # Each statement restates a job's result over the raw ``order_writes`` table,
 # for tests that compare the Spark job with an independent engine.

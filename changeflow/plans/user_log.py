@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions import wire
-from changeflow.functions.envelope import ORIGIN_FIELDS, USER_ENVELOPE, USER_IMAGE, flatten, from_tables, row_image
-from changeflow.operators import cdc
+from changeflow.functions.envelope import ORIGIN_FIELDS, USER_ENVELOPE, USER_IMAGE, flatten, row_image
 from changeflow.sources import topic
 from changeflow.sources.replay import LogReplay
 from changeflow.sources.tables import read_table
 from changeflow.streaming.cache import CacheSink, hash_store
-from changeflow.streaming.capture import CaptureSink, encode_changes, read_console
+from changeflow.streaming.capture import CaptureSink, encode_changes, read_console, run_capture
 from changeflow.streaming.mirror import MirrorSink, mirror_table
 from changeflow.streaming.runner import batches_into, run_available
 from changeflow.workspace import new_run_dir
@@ -80,9 +79,13 @@ def user_cdc_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     The job stops halfway and resumes from its checkpoint; the topic is read back.
     """
     replay = _replay(spark, data_dir, "user_cdc_publish")
-    sink = CaptureSink(f"{replay.run}/topic", USERS_TABLE, console_dir=f"{replay.run}/console", dedup=True)
-    replay.run_with_restart(batches_into(sink))
-    return topic.read_topic(spark, f"{replay.run}/topic").select("key", "value")
+    topic_dir, console_dir = f"{replay.run}/topic", f"{replay.run}/console"
+
+    def capture(stream: DataFrame, checkpoint: str) -> None:
+        run_capture(spark, stream, topic_dir, checkpoint, console_dir=console_dir, tables=USERS_TABLE, dedup=True)
+
+    replay.run_with_restart(capture)
+    return topic.read_topic(spark, topic_dir).select("key", "value")
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,11 +128,6 @@ def cdc_to_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-def users_mirror_rows(log: DataFrame) -> DataFrame:
-    """Batch form of the users mirror."""
-    return cdc.mirror(from_tables(log, USERS_TABLE), ["id"], USER_FIELDS)
-
-
 # ------------------------------------------------- reference SQL (DuckDB)
 # Each statement restates a job's result over the raw ``user_log`` table.
 

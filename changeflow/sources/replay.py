@@ -27,32 +27,6 @@ def arrival_groups_by_range(col: str, lo: int, hi: int, groups: int) -> Column:
     return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("int")
 
 
-def write_arrivals(
-    df: DataFrame,
-    folder: str,
-    group: Column,
-    first: int,
-    last: int,
-) -> int:
-    """Append arrival groups ``first..last`` of ``df`` to ``folder`` in one write job.
-
-    Rows are hash-partitioned by group, so each group lands in its own file
-    (two groups may share one); a stream reading ``folder`` with
-    ``maxFilesPerTrigger = 1`` then takes about one group per micro-batch.
-    Returns the number of groups written.
-    """
-    count = last - first + 1
-    (
-        df.withColumn("_arrival", group)
-        .where(F.col("_arrival").between(first, last))
-        .repartition(count, F.col("_arrival"))
-        .drop("_arrival")
-        .write.mode("append")
-        .parquet(folder)
-    )
-    return count
-
-
 class LogReplay:
     """Replays a recorded table as arriving files in two runs, stopping in between.
 

@@ -41,11 +41,3 @@ def sf001() -> str:
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return f"{root.rstrip('/')}/sf0.01"
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    root = _data_root()
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return f"{root.rstrip('/')}/sf0.001"
