@@ -207,4 +207,5 @@ FROM m WHERE i IS NOT NULL
 QUALIFY row_number() OVER (
   PARTITION BY i.id
   ORDER BY CASE WHEN op = 'r' THEN 0 ELSE 1 END DESC,
-           TRY_CAST(string_split(source.file, '.')[-1] AS BIGINT) DESC, source.pos DESC, source."row" DESC) = 1"""
+           TRY_CAST(string_split(source.file, '.')[-1] AS BIGINT) DESC, source.pos DESC, source."row" DESC,
+           {_MESSAGE} DESC) = 1"""
