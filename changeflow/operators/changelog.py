@@ -4,15 +4,19 @@ A keyed table stores every written version of a key.  Read as a changelog
 from a start batch, it yields the rows standing at that batch as ``+I``
 and then, for each later write, ``-U`` (the version it replaced) followed by
 ``+U`` (the new version), or ``+I`` when the key had no earlier version.
+No step sends all versions of one key to one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.operators.latest import latest_per_key
+from changeflow.operators.ordering import previous_row
+
 
 def versions_as_changelog(
     rows: DataFrame,
@@ -22,35 +26,31 @@ def versions_as_changelog(
     batch_col: str,
     start_batch: int,
     seq_col: str,
+    bucket_rows: int = 1 << 16,
 ) -> DataFrame:
     """Changelog of the versions in ``rows`` from ``start_batch`` on.
 
-    One window pass per key (ordered by ``order``): ``lag`` gives each
-    write's previous version and ``lead`` tells whether a version was still
-    standing at the start batch.  Output columns: ``row_kind``, ``seq`` (the
-    causing write's ``seq_col``; null for rows standing at the start), the
-    key and ``fields``; rows come in write order, ``-U`` before ``+U``.
+    The versions standing at the start batch come from the latest row per
+    key among batches up to it (an aggregation with map-side combine).
+    Each later write finds the version it replaced with a bucketed lag:
+    rows are cut into buckets of at most ``bucket_rows`` consecutive
+    ``seq_col`` values per batch, so a key written very often is spread over
+    many tasks.  Output columns: ``row_kind``, ``seq`` (the causing write's
+    ``seq_col``; null for rows standing at the start), the key and
+    ``fields``; rows come in write order, ``-U`` before ``+U``.
     """
-    w = Window.partitionBy(*key).orderBy(*[F.col(c) for c in order])
+    key = list(key)
     batch = F.col(batch_col)
-    staged = rows.select(
-        *key,
-        *fields,
-        batch.alias("_b"),
-        F.col(seq_col).alias("_seq"),
-        F.lag(F.struct(*[F.col(f) for f in fields])).over(w).alias("_prev"),
-        F.lead(batch).over(w).alias("_next_b"),
-    )
-    standing = staged.where(
-        (F.col("_b") <= start_batch) & (F.col("_next_b").isNull() | (F.col("_next_b") > start_batch))
-    ).select(
+    standing = latest_per_key(rows.where(batch <= start_batch), key, order, payload=list(fields)).select(
         F.lit("+I").alias("row_kind"),
         F.lit(None).cast("long").alias("seq"),
         *key,
         *fields,
         F.lit(0).alias("_rank"),
     )
-    later = staged.where(F.col("_b") > start_batch)
+    bucket = F.struct(batch.alias("b"), F.floor(F.col(seq_col) / F.lit(bucket_rows)).alias("s"))
+    linked = previous_row(rows, key, order, fields, bucket)
+    later = linked.where(batch > start_batch)
     had_prev = F.col("_prev").isNotNull()
     old = F.struct(
         F.when(had_prev, F.lit("-U")).alias("row_kind"),
@@ -64,7 +64,7 @@ def versions_as_changelog(
     )
     changed = later.select(
         *key,
-        F.col("_seq").alias("seq"),
+        F.col(seq_col).alias("seq"),
         F.explode(F.filter(F.array(old, new), lambda s: s["row_kind"].isNotNull())).alias("_c"),
     ).select(
         F.col("_c.row_kind").alias("row_kind"),

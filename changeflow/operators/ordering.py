@@ -73,3 +73,44 @@ def inversions_per_group(
         F.max("_n").alias("items"),
         F.sum(crossing).cast("long").alias("inversions"),
     )
+
+
+def previous_row(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    payload: Sequence[str],
+    bucket: Column,
+) -> DataFrame:
+    """Each row with ``_prev``: the payload of the row before it in ``order`` within its key.
+
+    ``bucket`` cuts a key's rows into consecutive pieces of bounded size (it
+    must rise with ``order``), so no task holds a whole key: a window finds
+    the previous row inside each (key, bucket), a table of each bucket's
+    last row supplies it for the first row of the next non-empty bucket.
+    """
+    key = list(key)
+    staged = rows.withColumn("_bucket", bucket)
+    ordered = [F.col(c) for c in order]
+    value = F.struct(*[F.col(c) for c in payload])
+    local = Window.partitionBy(*key, "_bucket").orderBy(*ordered)
+    with_local = staged.select(
+        "*",
+        F.lag(value).over(local).alias("_prev_local"),
+        (F.row_number().over(local) == 1).alias("_first_in_bucket"),
+    )
+    tails = staged.groupBy(*key, "_bucket").agg(
+        F.max(F.struct(F.struct(*ordered).alias("o"), value.alias("v"))).alias("_tail")
+    )
+    across = Window.partitionBy(*key).orderBy("_bucket")
+    bridges = tails.select(*key, "_bucket", F.lag(F.col("_tail.v")).over(across).alias("_prev_tail"))
+    cond = None
+    for k in key:
+        c = with_local[k].eqNullSafe(bridges[k])
+        cond = c if cond is None else cond & c
+    cond = cond & (with_local["_bucket"] == bridges["_bucket"])
+    joined = with_local.join(bridges, cond, "left").select(
+        with_local["*"], bridges["_prev_tail"]
+    )
+    prev = F.when(F.col("_first_in_bucket"), F.col("_prev_tail")).otherwise(F.col("_prev_local"))
+    return joined.withColumn("_prev", prev).drop("_bucket", "_prev_local", "_first_in_bucket", "_prev_tail")

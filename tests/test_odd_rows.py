@@ -174,3 +174,23 @@ def test_word_count_changelog_example(spark, tmp_path):
     df.select("word_id", "word", "gen_time", "file_no").write.parquet(f"{path}/word_feed.parquet")
     got = sorted(tuple(r) for r in word_count_changelog(spark, path).collect())
     assert got == sorted([(0, "a", "+I", 2), (0, "b", "+I", 1), (1, "a", "-U", 2), (1, "a", "+U", 3), (1, "c", "+I", 1)])
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3)), min_size=1, max_size=40), st.integers(1, 4))
+def test_previous_row_matches_a_sorted_scan(spark, rows, width):
+    from changeflow.operators.ordering import previous_row
+
+    # Made-up writes for the test: (key, batch); the list position is the unique sequence.
+    data = [(k, b, i, f"v{i}") for i, (k, b) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k int, b int, seq long, v string")
+    bucket = F.struct(F.col("b"), F.floor(F.col("seq") / F.lit(width)))
+    got = {r["seq"]: (r["_prev"]["v"] if r["_prev"] else None) for r in previous_row(df, ["k"], ["b", "seq"], ["v"], bucket).collect()}
+    want = {}
+    for k in {d[0] for d in data}:
+        ordered = sorted((d for d in data if d[0] == k), key=lambda d: (d[1], d[2]))
+        prev = None
+        for d in ordered:
+            want[d[2]] = prev
+            prev = d[3]
+    assert got == want
