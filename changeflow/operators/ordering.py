@@ -114,3 +114,48 @@ def previous_row(
     )
     prev = F.when(F.col("_first_in_bucket"), F.col("_prev_tail")).otherwise(F.col("_prev_local"))
     return joined.withColumn("_prev", prev).drop("_bucket", "_prev_local", "_first_in_bucket", "_prev_tail")
+
+
+def last_set_before(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: str,
+    values: dict[str, Column],
+    bucket: Column,
+) -> DataFrame:
+    """Add ``_before_<name>``: per key, the last non-null ``values[name]`` among earlier rows.
+
+    Rows are ordered by the unique ``order`` column.  As in
+    :func:`previous_row`, a window runs inside bounded buckets of a key's
+    rows and each bucket's last non-null values, carried across buckets,
+    cover the rows whose bucket has no earlier value.
+    """
+    key = list(key)
+    staged = rows.select("*", *[v.alias(f"_set_{n}") for n, v in values.items()]).withColumn("_bucket", bucket)
+    local = Window.partitionBy(*key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = staged.select(
+        "*", *[F.last(F.col(f"_set_{n}"), ignorenulls=True).over(local).alias(f"_local_{n}") for n in values]
+    )
+    tails = staged.groupBy(*key, "_bucket").agg(
+        *[
+            F.max_by(F.col(f"_set_{n}"), F.when(F.col(f"_set_{n}").isNotNull(), F.col(order))).alias(f"_tail_{n}")
+            for n in values
+        ]
+    )
+    across = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bridges = tails.select(
+        *key, "_bucket", *[F.last(F.col(f"_tail_{n}"), ignorenulls=True).over(across).alias(f"_bridge_{n}") for n in values]
+    )
+    cond = None
+    for k in key:
+        c = with_local[k].eqNullSafe(bridges[k])
+        cond = c if cond is None else cond & c
+    cond = cond & (with_local["_bucket"] == bridges["_bucket"])
+    joined = with_local.join(bridges, cond, "left").select(
+        with_local["*"], *[bridges[f"_bridge_{n}"] for n in values]
+    )
+    out = joined
+    for n in values:
+        out = out.withColumn(f"_before_{n}", F.coalesce(F.col(f"_local_{n}"), F.col(f"_bridge_{n}")))
+    drop = ["_bucket"] + [f"_{p}_{n}" for n in values for p in ("set", "local", "bridge")]
+    return out.drop(*drop)

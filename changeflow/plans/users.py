@@ -9,10 +9,11 @@ table's rules: ``id`` auto-increments when absent; ``username`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators import load_rules as rules
+from changeflow.operators.ordering import last_set_before
 from changeflow.sources.datagen import users_for
 from changeflow.sources.tables import read_table
 from changeflow.workspace import new_run_dir
@@ -120,36 +121,36 @@ def user_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/users").select(*USER_COLUMNS)
 
 
-def touch_on_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def touch_on_update(spark: SparkSession, data_dir: str, bucket_rows: int = 1 << 16) -> DataFrame:
     """Apply upserts by id: created_at stays, updated_at moves only on a real change.
 
     Per id, in statement order, each of username, email, birthdate and
     is_active keeps its last given value (is_active 1 if the creating
     statement left it out).  A later statement changes the row when any
     value it gives differs from the stored one (null against a value
-    differs); updated_at is then its statement time.
+    differs); updated_at is then its statement time.  The stored value
+    before each statement comes from a bucketed scan, so an id with very
+    many statements is spread over many tasks; the final row per id is an
+    aggregation.
     """
     stmts = _stmts(spark, data_dir).where(F.col("id").isNotNull())
-    w = Window.partitionBy("id").orderBy("stmt_id")
-    first = F.row_number().over(w) == 1
-    staged = stmts.withColumn("_first", first)
+    firsts = stmts.groupBy("id").agg(F.min("stmt_id").alias("_first_stmt"))
+    staged = stmts.join(firsts, "id").withColumn("_first", F.col("stmt_id") == F.col("_first_stmt"))
     # A given value as a struct, so an explicit null differs from "not given".
     gave = {c: F.when(rules.given(c), F.struct(F.col(c).alias("v"))) for c in VALUE_COLUMNS}
     gave["is_active"] = gave["is_active"].when(
         F.col("_first"), F.struct(F.lit(1).cast("tinyint").alias("v"))
     )
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    cols = [F.col("*")]
-    for c, g in gave.items():
-        cols.append(g.alias(f"_g_{c}"))
-    staged = staged.select(*cols)
-    prev = {c: F.last(F.col(f"_g_{c}"), ignorenulls=True).over(earlier) for c in VALUE_COLUMNS}
+    bucket = F.floor(F.col("stmt_id") / F.lit(bucket_rows))
+    scanned = last_set_before(staged, ["id"], "stmt_id", gave, bucket).select(
+        "*", *[g.alias(f"_g_{c}") for c, g in gave.items()]
+    )
     changed = None
     for c in VALUE_COLUMNS:
         g = F.col(f"_g_{c}")
-        diff = g.isNotNull() & ~g["v"].eqNullSafe(prev[c]["v"])
+        diff = g.isNotNull() & ~g["v"].eqNullSafe(F.col(f"_before_{c}")["v"])
         changed = diff if changed is None else changed | diff
-    stamped = staged.withColumn("_changed", ~F.col("_first") & changed)
+    stamped = scanned.withColumn("_changed", ~F.col("_first") & changed)
     created = F.when(rules.given("created_at"), F.col("created_at")).otherwise(F.col("stmt_time"))
     first_updated = F.when(rules.given("updated_at"), F.col("updated_at")).otherwise(F.col("stmt_time"))
     last_value = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from changeflow.functions import wire
@@ -48,11 +49,12 @@ def _fold_statements(rows, cols):
     return store
 
 
-def test_touch_on_update_matches_a_sequential_fold(spark, sf001):
+@pytest.mark.parametrize("bucket_rows", [7, 1 << 16])
+def test_touch_on_update_matches_a_sequential_fold(spark, sf001, bucket_rows):
     rel = duckdb.sql(f"SELECT * FROM '{sf001}/user_rows.parquet' WHERE id IS NOT NULL ORDER BY stmt_id")
     cols = rel.columns
     want = _fold_statements(rel.fetchall(), cols)
-    got = {r["id"]: r for r in users.touch_on_update(spark, sf001).collect()}
+    got = {r["id"]: r for r in users.touch_on_update(spark, sf001, bucket_rows=bucket_rows).collect()}
     assert set(got) == set(want)
     for key, row in want.items():
         out = tuple(_utc(got[key][c]) for c in users.USER_COLUMNS)
