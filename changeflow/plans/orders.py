@@ -14,13 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.operators.keyed_table import KeyedTable
+from changeflow.operators.changelog import versions_as_changelog
+from changeflow.operators.incremental import IncrementalSummary, old_and_new_versions
+from changeflow.operators.keyed_table import KeyedTable, stream_changes
 from changeflow.operators.latest import latest_per_key
 from changeflow.operators.layout import count_above, stored_bucket, write_bucketed
+from changeflow.operators.materialized import DailySummary
 from changeflow.operators.summaries import amount_stats, order_totals
 from changeflow.sources import fs
 from changeflow.sources.literal import coerce_rows
+from changeflow.sources.replay import LogReplay, arrival_groups_by_range
 from changeflow.sources.tables import ORDER_WRITES, read_table
+from changeflow.streaming.refresh import RefreshSink
+from changeflow.streaming.runner import batches_into, run_available
 from changeflow.workspace import new_run_dir
 
 ORDER_COLUMNS = ["order_id", "user_id", "product_id", "order_time", "amount"]
@@ -105,9 +111,6 @@ def changelog_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     The batches are written in two commits; a streaming reader of the
     table's commits delivers each written row once, in batch order.
     """
-    from changeflow.operators.keyed_table import stream_changes
-    from changeflow.streaming.runner import run_available
-
     writes = read_table(spark, data_dir, "order_writes")
     run = new_run_dir(spark, "changelog_passthrough")
     table = orders_table(spark, f"{run}/orders")
@@ -135,8 +138,6 @@ def changelog_scan(spark: SparkSession, data_dir: str, start_batch: int = 731) -
     and ``+U`` (new), or ``+I`` when the order had no version before it.
     """
     table = load_orders(spark, data_dir, "changelog_scan")
-    from changeflow.operators.changelog import versions_as_changelog
-
     return versions_as_changelog(
         table.changes(), ORDER_KEY, WRITE_ORDER, ORDER_COLUMNS[1:], "batch_id", start_batch, "write_id"
     )
@@ -149,11 +150,6 @@ def materialized_daily_summary(spark: SparkSession, data_dir: str, groups: int =
     every trigger writes its batch to the keyed orders table and refreshes
     only the days it touched.  The stored table is then read.
     """
-    from changeflow.operators.materialized import DailySummary
-    from changeflow.sources.replay import LogReplay, arrival_groups_by_range
-    from changeflow.streaming.refresh import RefreshSink
-    from changeflow.streaming.runner import batches_into
-
     writes = read_table(spark, data_dir, "order_writes")
     run = new_run_dir(spark, "materialized_daily_summary")
     table = orders_table(spark, f"{run}/orders")
@@ -202,10 +198,6 @@ def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 4) ->
     versions as retractions and the new ones as additions.  The stream stops
     halfway and resumes from its checkpoint.
     """
-    from changeflow.operators.incremental import IncrementalSummary, old_and_new_versions
-    from changeflow.sources.replay import LogReplay, arrival_groups_by_range
-    from changeflow.streaming.runner import batches_into
-
     writes = read_table(spark, data_dir, "order_writes")
     run = new_run_dir(spark, "stream_order_summary")
     table = orders_table(spark, f"{run}/orders")

@@ -9,7 +9,11 @@ data on any cluster.  They touch only metadata, never table rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -78,8 +82,6 @@ def write_once(df, folder: str, fmt: str = "parquet", partition_by: list[str] |
     without its ``_SUCCESS`` marker and readers ignore it.  Returns False
     when an earlier attempt had already committed.
     """
-    import uuid
-
     spark = df.sparkSession
     if committed_attempts(spark, folder):
         return False
@@ -96,9 +98,6 @@ def read_committed(spark: SparkSession, root: str, schema, level: str, fmt: str
     The folder is read as one partitioned dataset and pruned to the
     committed (``level``, attempt) folders by a partition filter.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
     markers = glob_names(spark, f"{root.rstrip('/')}/{level}=*/attempt=*/_SUCCESS")
     pairs = {}
     for m in markers:
