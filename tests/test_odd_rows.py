@@ -1,4 +1,4 @@
-"""Odd rows the demo never tested: repeats, reorders, lost images, bad messages, ties."""
+"""Odd rows: repeats, reorders, lost images, bad messages, ties."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""One test per known quirk of the original jobs, pinning what this library does instead."""
+"""Edge cases of captured changes and topics, one test each, pinning how the library handles them."""
 
 from __future__ import annotations
 

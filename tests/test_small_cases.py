@@ -1,4 +1,4 @@
-"""The literal cases of the original demo's tests and examples, on small tables built here."""
+"""Small literal cases: inserted rows, decimal aggregates, an added column, a filtered count, five orders, one message."""
 
 from __future__ import annotations
 
