@@ -21,14 +21,17 @@ from changeflow.operators.keyed_table import BATCH, KeyedTable
 TOTAL = T.DecimalType(20, 2)
 
 
-def old_and_new_versions(table: KeyedTable, keys: DataFrame, before: int | None, upto: int) -> tuple[DataFrame, DataFrame]:
+def old_and_new_versions(
+    table: KeyedTable, keys: DataFrame, before: int | None, upto: int, columns: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Live rows of the given keys after batch ``before`` (old) and after ``upto`` (new).
 
     Both come from one scan and one aggregation: per key, the latest row
-    overall and the latest row among batches up to ``before``.
+    overall and the latest row among batches up to ``before``.  ``columns``
+    limits the rows (and the scan) to the columns a caller needs.
     """
     rows = table.rows_for_keys(keys, before, upto)
-    fields = table.schema.fieldNames()
+    fields = table.schema.fieldNames() if columns is None else [*table.key, *[c for c in columns if c not in table.key]]
     order = F.struct(*[F.col(c) for c in table.sequence])
     payload = F.struct(*[F.col(c) for c in fields], F.col("_deleted"))
     versioned = F.struct(order.alias("o"), payload.alias("v"))

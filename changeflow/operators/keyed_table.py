@@ -205,15 +205,22 @@ class KeyedTable:
             rows = rows.where(F.col(BATCH) <= upto)
         return rows
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, [F.col(c) for c in self.sequence])
-
-    def merged(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def _merge(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        payload = None
+        if columns is not None:
+            payload = [c for c in columns if c not in self.key] + [DELETED]
+        return latest_per_key(rows, self.key, [F.col(c) for c in self.sequence], payload=payload)
+
+    def merged(
+        self, as_of: int | None = None, keys: DataFrame | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
         """Latest row per key, tombstones still in, over committed batches up to ``as_of``.
 
         With ``keys`` only those keys are merged: their rows are picked out
         by a semi-join before the aggregation, so the work follows the
-        number of keys asked for, not the table size.
+        number of keys asked for, not the table size.  With ``columns`` only
+        those columns (besides the key) are carried, so the scan reads no
+        others.
         """
         base_ids = [u for u in self._compacted() if as_of is None or u <= as_of]
         if base_ids:
@@ -227,7 +234,7 @@ class KeyedTable:
                 c = rows[k].eqNullSafe(keys[k])
                 cond = c if cond is None else cond & c
             rows = rows.join(keys, cond, "left_semi")
-        return self._merge(rows)
+        return self._merge(rows, columns)
 
     def rows_for_keys(self, keys: DataFrame, before: int | None, upto: int) -> DataFrame:
         """Stored rows of the given keys up to batch ``upto``, from a compacted state no newer than ``before``."""
@@ -242,12 +249,18 @@ class KeyedTable:
             cond = c if cond is None else cond & c
         return rows.join(keys, cond, "left_semi")
 
-    def snapshot(self, as_of: int | None = None, internal: bool = False) -> DataFrame:
-        """The live rows after batch ``as_of`` (default: all committed batches)."""
-        live = self.merged(as_of).where(~F.col(DELETED))
+    def snapshot(
+        self, as_of: int | None = None, internal: bool = False, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The live rows after batch ``as_of`` (default: all committed batches).
+
+        ``columns`` limits the result (and the scan) to the key and those columns.
+        """
+        live = self.merged(as_of, columns=columns).where(~F.col(DELETED))
         if internal:
             return live
-        return live.select(*self.schema.fieldNames())
+        wanted = self.schema.fieldNames() if columns is None else [*self.key, *[c for c in columns if c not in self.key]]
+        return live.select(*wanted)
 
     # ------------------------------------------------------------- compaction
     def compact(self, min_files: int = 5, max_files: int = 10) -> int:
@@ -301,7 +314,7 @@ class SumTable(KeyedTable):
     def measures(self) -> list[str]:
         return [f.name for f in self.schema.fields if f.name not in self.key and f.name != BATCH]
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
+    def _merge(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         return rows.groupBy(*self.key).agg(
             *[F.sum(m).cast(self.schema[m].dataType).alias(m) for m in self.measures],
             F.max(BATCH).alias(BATCH),

@@ -63,7 +63,9 @@ class DailySummary:
         if upto is None or (after is not None and upto <= after):
             return 0
         if after is None:
-            current = self.table.snapshot(as_of=upto).withColumn("ds", day_string(self.time_col))
+            current = self.table.snapshot(as_of=upto, columns=[self.time_col, "amount"]).withColumn(
+                "ds", day_string(self.time_col)
+            )
             result = current.groupBy("ds").agg(
                 F.count(F.lit(1)).alias("order_count"),
                 F.count("amount").alias("amount_count"),
@@ -71,7 +73,7 @@ class DailySummary:
             )
             return self._write(result, upto)
         keys = self.table.changes(after=after, upto=upto).select(*self.table.key).distinct().persist()
-        old, new = old_and_new_versions(self.table, keys, after, upto)
+        old, new = old_and_new_versions(self.table, keys, after, upto, [self.time_col, "amount"])
         delta = signed_delta(old, new, day_string(self.time_col), "ds", "amount").persist()
         # One entry per touched day: bounded by the calendar, not by the data.
         touched = [r[0] for r in delta.select("ds").collect()]

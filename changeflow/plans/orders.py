@@ -75,13 +75,14 @@ def user_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Loads the order batches into the keyed table, reads its snapshot and
     aggregates; a null user_id is its own group.
     """
-    current = load_orders(spark, data_dir, "user_order_summary").snapshot()
+    current = load_orders(spark, data_dir, "user_order_summary").snapshot(columns=["user_id", "amount"])
     return order_totals(current, ["user_id"], with_mean=True).orderBy(F.desc_nulls_last("total_amount"))
 
 
 def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, exact sum, mean and maximum of the amount over the current orders."""
-    return amount_stats(current_orders(read_table(spark, data_dir, "order_writes")))
+    writes = read_table(spark, data_dir, "order_writes")
+    return amount_stats(latest_per_key(writes, ORDER_KEY, WRITE_ORDER, payload=["amount"]))
 
 
 def order_by(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +209,7 @@ def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 4) ->
         prev = max(earlier) if earlier else None
         table.write_batch(batch, batch_id)
         keys = table.changes(after=batch_id - 1, upto=batch_id).select("order_id").distinct().persist()
-        old, new = old_and_new_versions(table, keys, prev, batch_id)
+        old, new = old_and_new_versions(table, keys, prev, batch_id, ["user_id", "amount"])
         summary.apply(old, new, F.col("user_id"), "amount", batch_id)
         keys.unpersist()
 
