@@ -38,12 +38,17 @@ def inversions_per_group(
     group = list(group)
     by_first = Window.partitionBy(*group).orderBy(*first, *second)
     by_second = Window.partitionBy(*group).orderBy(*second)
-    ranked = items.select(
+    sizes = items.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    positions = items.select(
         *group,
         (F.row_number().over(by_first) - 1).alias("_p"),
         (F.row_number().over(by_second) - 1).alias("_a"),
-        F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_n"),
     )
+    same = None
+    for g in group:
+        c = positions[g].eqNullSafe(sizes[g])
+        same = c if same is None else same & c
+    ranked = positions.join(sizes, same).select(*[positions[g] for g in group], "_p", "_a", "_n")
     levels = F.greatest(F.ceil(F.log2(F.col("_n").cast("double"))).cast("int"), F.lit(1))
     expanded = ranked.select(
         *group,
