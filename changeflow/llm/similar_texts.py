@@ -30,9 +30,18 @@ WORDS = 5
 SIMILARITY = (80, 100)
 #: Longs of the bit sketch.
 SKETCH = 16
+#: Orders in which the sets of a cell are read.
+ORDERS = 8
+#: Sets of one cell that a task compares with as many others.
+BLOCK = 4096
 #: Up to this many sets to compare are named to every task; beyond, they are found by a join.
 NAMED_SETS = 2_000_000
 
+#: Cells that more sets than this, and more than one set in so many, have are compared last.
+COMMON, COMMON_SHARE = 32, 10_000
+#: Cells a task counts before it reports.
+_COUNTED_AT_ONCE = 4_000_000
+
 #: Shingle hashes keep 52 bits, so that a text's number in its chunk fits above them.
 _HASH_BITS = 52
 #: Documents below this size get a cell for every shingle.
@@ -92,16 +101,28 @@ def _most_different(size: np.ndarray, similarity: tuple[int, int]) -> np.ndarray
     return size * (whole - part) // part
 
 
-def cell_keys(hashes: np.ndarray, bounds: np.ndarray, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """(set number, key of a cell): enough cells of each set that similar sets share at least one."""
+def all_cells(
+    hashes: np.ndarray, bounds: np.ndarray, similarity: tuple[int, int]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Sets laid out for each band they enter: (set number, band) of each layout, and (layout, (key, shingles)) of its filled cells."""
     size = np.diff(bounds)
     differ = _most_different(size, similarity)
     band = np.frexp(np.maximum(size, 1))[1] - 1
     lower = (size * similarity[0] < similarity[1] << band) & (size > 1)
     owner = np.concatenate([np.flatnonzero(differ > 0), np.flatnonzero(lower & (differ > 0))])
     band = np.concatenate([band[differ > 0], band[lower & (differ > 0)] - 1])
-    every, keys = _cells(hashes, bounds, owner, band, np.where(1 << band < _SMALL, 1 << 40, (_CELLS * (1 << band)).astype(np.int64)))
-    taken, keys, few = _most_filled(every, keys, differ[owner])
+    cells = np.where(1 << band < _SMALL, 1 << 40, (_CELLS * (1 << band)).astype(np.int64))
+    return owner, band, *_cells(hashes, bounds, owner, band, cells)
+
+
+def cell_keys(hashes: np.ndarray, bounds: np.ndarray, similarity: tuple[int, int], common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(set number, key of a cell): enough cells of each set that similar sets share at least one.
+
+    ``common`` holds, in order, keys that many sets have; they are taken last.
+    """
+    owner, band, every, keys = all_cells(hashes, bounds, similarity)
+    differ = _most_different(np.diff(bounds), similarity)
+    taken, keys, few = _least_shared(every, keys, differ[owner], common)
     # Where a set fills fewer cells than it may differ in, its shingles are keys as well.
     again, more = _cells(hashes, bounds, owner[few], band[few] + 64, np.full(len(few), 1 << 40))
     return np.concatenate([owner[taken], owner[few][again]]), np.concatenate([keys, more[0]])
@@ -126,19 +147,29 @@ def _cells(hashes: np.ndarray, bounds: np.ndarray, owner: np.ndarray, band: np.n
     return row, (spans.mix(xor + spans.mix(cell + (band[row].astype(np.uint64) << np.uint64(54)))), count)
 
 
-def _most_filled(row: np.ndarray, keys: tuple[np.ndarray, np.ndarray], differ: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row the one more cells than it may differ in, those of most shingles first; and the rows with too few cells.
+def _least_shared(
+    row: np.ndarray, keys: tuple[np.ndarray, np.ndarray], differ: np.ndarray, common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row one cell more than it may differ in, and the rows that have too few.
 
-    The order is the same for all sets: cells of many shingles agree by chance or by a shared passage least often.
+    All sets take their cells in the same order, or similar ones could miss each other: common cells
+    last, and before them those of most shingles first, which agree by chance or by a shared passage least often.
     """
     key, count = keys
-    order = np.lexsort((key, -count, row))
+    order = np.lexsort((key, np.where(_among(key, common), 1, -count), row))
     filled = np.bincount(row, minlength=len(differ))
     place = np.arange(len(row)) - np.repeat(np.cumsum(filled) - filled, filled)
     taken = order[place <= differ[row[order]]]
     return row[taken], key[taken], np.flatnonzero(filled <= differ)
 
 
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Whether each value is in an ascending array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def _source(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
@@ -160,30 +191,68 @@ def _described(source: DataFrame, n_words: int) -> DataFrame:
     return source.mapInArrow(describe, "id long, size long, key long, sketch array<long>")
 
 
-def _dealt(source: DataFrame, n_words: int, similarity: tuple[int, int]) -> DataFrame:
+def _common_cells(source: DataFrame, n_words: int, similarity: tuple[int, int], n_sets: int) -> np.ndarray:
+    """Keys of cells that more than ``COMMON`` sets and one set in ``COMMON_SHARE`` have, in order.
+
+    A passage or line that many documents share fills the same cells in all of them.  Every task counts
+    its own cells and reports those it meets again; a share of all sets bounds how many keys there can be.
+    They only change which cells are compared first, never which documents are found.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def repeated() -> pa.RecordBatch:
+            key, times = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(key[times > 1].view(np.int64)), pa.array(times[times > 1])], ["cell", "times"])
+
+        for batch in batches:
+            for chunk in _chunks(batch.column("text")):
+                hashes, bounds, _ = _distinct_sets(*shingle_sets(chunk, n_words))
+                held.append(all_cells(hashes, bounds, similarity)[3][0])
+                size += len(held[-1])
+                if size > _COUNTED_AT_ONCE:
+                    yield repeated()
+                    held, size = [], 0
+        if held:
+            yield repeated()
+
+    total = source.mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times"))
+    rows = total.where(F.col("times") > max(COMMON, n_sets // COMMON_SHARE)).select("cell").toPandas()
+    return np.sort(rows["cell"].to_numpy(np.int64).view(np.uint64))
+
+
+def _distinct_sets(hashes: np.ndarray, bounds: np.ndarray, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sets of a chunk without repeats and those ``seen`` before, and their keys."""
+    keys = _set_keys(hashes, bounds)
+    fresh = np.unique(keys, return_index=True)[1]
+    fresh = np.sort(fresh if seen is None else fresh[~_among(keys[fresh], seen)])
+    size = np.diff(bounds)[fresh]
+    take = np.arange(size.sum()) + np.repeat(bounds[:-1][fresh] - np.cumsum(size) + size, size)
+    return hashes[take], np.concatenate([[0], np.cumsum(size)]), keys[fresh]
+
+
+def _dealt(source: DataFrame, n_words: int, similarity: tuple[int, int], common: np.ndarray) -> DataFrame:
     """(cell, key): the cells by which a set can be found.  A task gives those of repeated texts once."""
+    last = source.sparkSession.sparkContext.broadcast(common)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for batch in batches:
             for chunk in _chunks(batch.column("text")):
-                hashes, bounds = shingle_sets(chunk, n_words)
-                keys = _set_keys(hashes, bounds)
-                fresh = np.unique(keys, return_index=True)[1]
-                fresh = np.sort(fresh[~np.isin(keys[fresh], seen)])
-                seen = np.union1d(seen, keys[fresh])
-                size = np.diff(bounds)[fresh]
-                take = np.arange(size.sum()) + np.repeat(bounds[:-1][fresh] - np.cumsum(size) + size, size)
-                owner, cell = cell_keys(hashes[take], np.concatenate([[0], np.cumsum(size)]), similarity)
-                yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), pa.array(keys[fresh][owner].view(np.int64))], ["cell", "key"])
+                hashes, bounds, keys = _distinct_sets(*shingle_sets(chunk, n_words), seen)
+                seen = np.union1d(seen, keys)
+                owner, cell = cell_keys(hashes, bounds, similarity, last.value)
+                yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), pa.array(keys[owner].view(np.int64))], ["cell", "key"])
 
     return source.mapInArrow(deal, "cell long, key long")
 
 
 def _shared(cells: DataFrame) -> DataFrame:
-    """(cell, key, first) of the cells that two or more sets have; ``first`` is the cell's smallest key.
+    """(cell, key, first) of the cells that two or more sets have; ``first`` is one of them, the same for all.
 
-    Each task reads its cells in order and remembers only the current one.
+    Each task reads its cells in order and remembers only the current one.  Sets come in one of ``ORDERS``
+    orders, so that a large group of similar sets is compared with several of its members.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +278,8 @@ def _shared(cells: DataFrame) -> DataFrame:
             told = bool(follows[-1])
             yield pa.RecordBatch.from_arrays([pa.array(r, pa.int64()) for r in rows], ["cell", "key", "first"])
 
-    return cells.repartition("cell").sortWithinPartitions("cell", "key").mapInArrow(runs, "cell long, key long, first long")
+    order = F.xxhash64("key", F.pmod("cell", F.lit(ORDERS)))
+    return cells.repartition("cell").sortWithinPartitions("cell", order, "key").mapInArrow(runs, "cell long, key long, first long")
 
 
 def _may_link(similarity: tuple[int, int]) -> Column:
@@ -281,12 +351,13 @@ def similar_groups(
     # Copies share a set, which is compared once.  Every later step works on distinct sets.
     lowest = described.where("size > 0").groupBy("key").agg(F.min_by(F.struct("id", "size", "sketch"), F.coalesce("id", F.lit(-(1 << 63)))).alias("s"))
     sets = written(lowest.select("key", "s.*"), "distinct-sets")
-    cells = written(_shared(_dealt(source, n_words, similarity)), "shared-cells")
+    common = _common_cells(source, n_words, similarity, sets.count())
+    cells = written(_shared(_dealt(source, n_words, similarity, common)), "shared-cells")
     links = written(
         _verified(cells.where("key <> first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct(), sets, source, n_words, similarity), "similar-sets"
     )
     # Sets of one cell that the links do not yet connect can still be similar to each other.
-    links = links.union(_verified(_unconnected(cells, components(links)), sets, source, n_words, similarity))
+    links = links.union(_verified(_unconnected(cells, components(links), sets, similarity), sets, source, n_words, similarity))
     group = components(links).select(F.col("node").alias("key"), F.col("component").alias("group"))
     grouped = sets.select("key", "id").join(group, "key", "left").withColumn("group", F.coalesce("group", "key"))
     named = grouped.join(grouped.groupBy("group").agg(F.min("id").alias("component_id")), "group").select("key", "component_id")
@@ -295,14 +366,66 @@ def similar_groups(
     )
 
 
-def _unconnected(cells: DataFrame, group: DataFrame) -> DataFrame:
-    """Pairs of sets that share a cell but no component, without those of a cell's first set."""
+def _unconnected(cells: DataFrame, group: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs of sets that share a cell but no component and may be similar, without those of a cell's ``first``.
+
+    The sets of a cell are compared by their sketches inside a task, which returns only what may link.  A
+    cell of many sets is cut into blocks, and each pair of blocks is a piece of work of its own.
+    """
     labelled = cells.join(group, F.col("key") == F.col("node"), "left").select("cell", "key", "first", F.coalesce("component", "key").alias("component"))
-    several = labelled.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("cell")
-    open_cells = written(labelled.where("key <> first").join(several, "cell"), "open-cells")
-    one = open_cells.select("cell", F.col("key").alias("a"), F.col("component").alias("group_a"))
-    other = open_cells.select("cell", F.col("key").alias("b"), F.col("component").alias("group_b"))
-    return one.join(other, "cell").where("a < b AND group_a <> group_b").select("a", "b").distinct()
+    several = labelled.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    several = several.where("low <> high AND n > 2").select("cell", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    mine = F.pmod(F.xxhash64("key"), "blocks")
+    rows = (
+        labelled.where("key <> first")
+        .join(several, "cell")
+        .join(sets.select("key", "size", "sketch"), "key")
+        .withColumns({"mine": mine, "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))})
+        .select("cell", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "mine", "key", "component", "size", "sketch")
+    )
+    part, whole = similarity
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for low, high, mine, key, component, size, sketch in _runs(batches):
+            found = []
+            for i in range(len(key)):
+                if mine[i] != low:
+                    continue
+                rest = np.arange(i + 1, len(key)) if low == high else np.flatnonzero(mine == high)
+                rest = rest[component[rest] != component[i]]
+                total = size[rest] + size[i]
+                flipped = np.bitwise_count(sketch[rest] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+                smaller, larger = np.minimum(size[rest], size[i]), np.maximum(size[rest], size[i])
+                rest = rest[(flipped * (part + whole) <= total * (whole - part)) & (smaller * whole >= larger * part)]
+                found += [(min(key[i], k), max(key[i], k)) for k in key[rest]]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
+
+    work = rows.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
+    return work.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """(low, high, mine, key, component, size, sketch) of every run of rows with equal cell, low and high."""
+    names, held = ["cell", "low", "high", "mine", "key", "component", "size"], None
+    for batch in _and_end(batches):
+        if batch is not None:
+            columns = [batch.column(n).to_numpy() for n in names]
+            columns.append(batch.column("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH))
+            held = columns if held is None else [np.concatenate(c) for c in zip(held, columns, strict=True)]
+        if held is None or not len(held[0]):
+            continue
+        change = np.flatnonzero((np.diff(held[0]) != 0) | (np.diff(held[1]) != 0) | (np.diff(held[2]) != 0)) + 1
+        bounds = [0, *change.tolist(), *([len(held[0])] if batch is None else [])]
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            if b - a > 1:
+                yield held[1][a], held[2][a], *(c[a:b] for c in held[3:])
+        held = [c[bounds[-1] :] for c in held]
+
+
+def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
