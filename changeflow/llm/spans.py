@@ -117,7 +117,16 @@ def words(
     goes_on = np.zeros(n + 1, bool)
     goes_on[:n] = (inside & before)[1:]
     end = np.flatnonzero(inside & ~goes_on) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers(_BASE, n), out=sums[1:])
-    h = mix((sums[end] - sums[start]) * powers(_BASE_INVERSE, n + 1)[start])
-    return Words(start, end, h, np.searchsorted(start, chunk.bounds))
+    return Words(start, end, span_hashes(prefix_sums(data), start, end), np.searchsorted(start, chunk.bounds))
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums of a polynomial over the bytes, from which any span's hash follows."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the spans; equal bytes have equal hashes wherever they stand."""
+    return mix((sums[end] - sums[start]) * powers(_BASE_INVERSE, len(sums))[start])
