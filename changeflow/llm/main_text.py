@@ -48,9 +48,13 @@ _INLINE = {
 }
 _EMPTY = {"br", "hr", "img", "input", "link", "meta", "wbr", "source", "area", "base", "col", "embed", "track"}
 
-#: Weights without labelled pages: a word, and any tag.
-WORD, ANY_TAG = "word", "tag"
-DEFAULT_WEIGHTS = {WORD: 1.0, ANY_TAG: -3.0, **dict.fromkeys(["p", "/p", "br", "b", "/b", "i", "/i", "em", "/em", "strong", "/strong"], -0.2)}
+WORD, ANY_TAG, LEFT_OUT = "word", "tag", "aside"
+_IN_TEXT = {
+    *_INLINE, "p", "br", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre",
+    "table", "thead", "tbody", "tr", "td", "th", "caption", "figure", "figcaption", "img", "picture", "hr",
+}
+#: Weights of kinds that no labelled page has, in words: tags of running text, elements left out, and all other tags.
+DEFAULT_WEIGHTS = {WORD: 1.0, ANY_TAG: -3.0, LEFT_OUT: -1.0} | {slash + tag: -0.1 for tag in _IN_TEXT for slash in ("", "/")}
 
 
 def parts(page: str) -> Iterator[tuple[str, str, bool]]:
@@ -73,7 +77,7 @@ def parts(page: str) -> Iterator[tuple[str, str, bool]]:
             continue
         if not closing and tag not in _EMPTY and tag not in MAIN and tag not in ("html", "body") and (tag in ASIDE or _marked_aside(match[0])):
             inside, depth = tag, 1
-            yield "aside", "", False
+            yield LEFT_OUT, "", False
         else:
             yield ("/" if closing else "") + tag, "", True
     if at < len(page):
@@ -122,9 +126,10 @@ def learn_weights(pages: DataFrame, most_pages: int = TRAINING_PAGES, html_col:
     if not any(a for _, a, _ in rows):
         return dict(DEFAULT_WEIGHTS)
     all_in, all_out = sum(a for _, a, _ in rows) + 1, sum(b for _, _, b in rows) + 1
-    weights = {k: min(0.0, math.log((a + 0.5) / all_in) - math.log((b + 0.5) / all_out)) for k, a, b in rows if k != WORD}
-    word = next(((a, b) for k, a, b in rows if k == WORD), (1, 1))
-    return {ANY_TAG: DEFAULT_WEIGHTS[ANY_TAG], **weights, WORD: max(0.1, math.log((word[0] + 0.5) / all_in) - math.log((word[1] + 0.5) / all_out))}
+    weigh = lambda a, b: math.log((a + 0.5) / all_in) - math.log((b + 0.5) / all_out)
+    word = max(0.1, next((weigh(a, b) for k, a, b in rows if k == WORD), 0.1))
+    learned = {k: min(0.0, weigh(a, b)) for k, a, b in rows if k not in (WORD, LEFT_OUT)}
+    return {k: w * word for k, w in DEFAULT_WEIGHTS.items()} | learned
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
