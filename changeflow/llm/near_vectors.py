@@ -226,6 +226,9 @@ def _found(members: DataFrame, graph: DataFrame, cosine: float, width: int) -> D
         a, b = a[keep], b[keep]
         sure = np.concatenate([np.einsum("ij,ij->i", exact[a[i : i + 65536]], exact[b[i : i + 65536]]) >= cosine for i in range(0, len(a), 65536)] or [np.zeros(0, bool)])
         a, b = a[sure], b[sure]
+        # A link that only one of two vectors found counts for both, if the other is searched here.
+        home = table["home"].to_numpy(zero_copy_only=False)[b]
+        a, b = np.divmod(np.unique(np.concatenate([a * len(nodes) + b, (b * len(nodes) + a)[home]])), len(nodes))
         links = np.bincount(a, copies[b], minlength=len(nodes)).astype(np.int64)
         root = nodes.copy()
         while len(a):  # the smallest node spreads along the links
