@@ -23,7 +23,7 @@ from changeflow.llm import spans
 #: Labelled documents of one language that a model is fitted on.
 TRAINING_DOCUMENTS = 5_000
 #: Words and n-grams that a model keeps, the most frequent first.
-FEATURES = 400_000
+FEATURES = 150_000
 LONGEST = 5
 #: The language of a text without letters.
 UNDETERMINED = "und"
