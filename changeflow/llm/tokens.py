@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from changeflow.llm import spans
 
 #: Distinct pieces a worker remembers before it starts afresh.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 
 _LETTERS = spans.byte_table((65, 90), (97, 122))
 _MARKS = spans.byte_table((33, 47), (58, 64), (91, 96), (123, 126))
