@@ -5,7 +5,9 @@ A keyed table keeps one live row per key.  Writes arrive as numbered
 ``commits/commit=<lo>-<hi>`` (the range of batch ids it holds) and every row
 carries its batch id in ``_batch``.  A commit becomes visible when Spark's
 ``_SUCCESS`` marker exists, so readers never see a half-written job, and a
-batch id inside a committed range is skipped on replay.  Rows carry a
+batch that is already committed is skipped on replay.  The range only names the
+commit: which batches it holds is decided by its rows, so a batch that arrives
+after later ones is taken like any other.  Rows carry a
 ``_deleted`` flag (delete tombstones) and the table's sequence columns; a
 snapshot read keeps, per key, the row with the greatest sequence and drops
 tombstones *after* choosing the winner.
@@ -13,16 +15,16 @@ tombstones *after* choosing the winner.
 The commits double as the table's changelog: nothing is collapsed on write,
 so a range of batches reads back exactly the rows written in it.
 
-Compaction folds runs of commits into ``compacted/upto=<id>``: the latest row
+Compaction folds runs of commits into ``compacted/run=<n>``: the latest row
 per key, tombstones kept, so an older change that arrives late cannot revive
-a deleted key.  Snapshot reads start from the newest compacted folder and
-add only the commits after it.
+a deleted key.  Each run lists the commits that it covers.  Snapshot reads start
+from the newest run and add every commit that it does not cover.
 
 Layout::
 
     <path>/_meta/v<n>.json                              key, sequence and schema versions
     <path>/commits/commit=<lo>-<hi>/attempt=<a>/...     one committed write job each
-    <path>/compacted/upto=<id>/attempt=<a>/...          merged state of batches <= id
+    <path>/compacted/run=<n>/attempt=<a>/...            merged state of the commits in covers.json
 
 Each write goes to a fresh ``attempt`` folder and counts once its
 ``_SUCCESS`` marker exists; nothing is overwritten or deleted, and a failed
@@ -33,6 +35,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +48,18 @@ DELETED = "_deleted"
 BATCH = "_batch"
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """A merged state: its folder and the commits that went into it."""
+
+    folder: str
+    covers: frozenset[tuple[int, int]]
+
+    @property
+    def upto(self) -> int:
+        return max(hi for _, hi in self.covers)
+
+
 class KeyedTable:
     """A primary-key table stored as committed Parquet batches."""
 
@@ -112,15 +127,24 @@ class KeyedTable:
         return sorted(out)
 
     def is_committed(self, batch_id: int) -> bool:
-        return any(lo <= batch_id <= hi for lo, hi in self.commits())
+        around = [(lo, hi) for lo, hi in self.commits() if lo <= batch_id <= hi]
+        if any(batch_id in ends for ends in around):
+            return True
+        return bool(around) and not self._read_commits(around).where(F.col(BATCH) == batch_id).isEmpty()
 
     def last_batch(self) -> int | None:
         c = self.commits()
         return max(hi for _, hi in c) if c else None
 
-    def _compacted(self) -> list[int]:
-        markers = fs.glob_names(self.spark, f"{self.path}/compacted/upto=*/attempt=*/_SUCCESS")
-        return sorted({int(m.rsplit("/", 3)[-3].split("=", 1)[1]) for m in markers})
+    def _compacted(self) -> list[Compaction]:
+        """Compaction runs, oldest first."""
+        markers = fs.glob_names(self.spark, f"{self.path}/compacted/run=*/attempt=*/_SUCCESS")
+        runs = []
+        for marker in markers:
+            folder = marker.rsplit("/", 2)[0]
+            covers = json.loads(fs.read_text(self.spark, f"{folder}/covers.json"))
+            runs.append(Compaction(marker.rsplit("/", 1)[0], frozenset(map(tuple, covers))))
+        return runs
 
     # ----------------------------------------------------------------- writes
     def _stored_rows(self, df: DataFrame, deleted: Column | None, batch: Column | None = None) -> DataFrame:
@@ -133,9 +157,7 @@ class KeyedTable:
         flag = F.coalesce(deleted, F.lit(False)) if deleted is not None else F.lit(False)
         return df.select(*cols, flag.alias(DELETED))
 
-    def _commit(self, rows: DataFrame, lo: int, hi: int, parts: int | None) -> None:
-        if parts:
-            rows = rows.repartitionByRange(parts, F.col(BATCH), *[F.col(k) for k in self.key])
+    def _commit(self, rows: DataFrame, lo: int, hi: int) -> None:
         fs.write_once(rows.select(*self.stored_schema.fieldNames()), f"{self.path}/commits/commit={lo}-{hi}")
 
     def write_batch(self, df: DataFrame, batch_id: int, deleted: Column | None = None) -> bool:
@@ -147,30 +169,32 @@ class KeyedTable:
         if self.is_committed(batch_id):
             return False
         rows = self._stored_rows(df, deleted).withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-        self._commit(rows, batch_id, batch_id, None)
+        self._commit(rows, batch_id, batch_id)
         return True
 
     def write_batches(self, df: DataFrame, batch_col: str, deleted: Column | None = None) -> tuple[int, int] | None:
         """Load many batches in one job: each ``batch_col`` value is one batch.
 
-        Rows of batch ids inside an already committed range are skipped.  The
-        rest are range-partitioned by (batch, key), so a large batch spreads
-        over several tasks, small batches share one, and files come out sorted
-        by batch for pushed-down batch filters.  Returns the committed range.
+        Rows of batches that are already committed are skipped.  The rest are
+        range-partitioned by (batch, key), so a large batch spreads over several
+        tasks, small batches share one, and files come out sorted by batch for
+        pushed-down batch filters.  Spark sizes the partitions by their data.
+        Returns the range of the batches written.
         """
         rows = self._stored_rows(df, deleted, F.col(batch_col))
-        done = None
-        for lo, hi in self.commits():
-            inside = F.col(BATCH).between(lo, hi)
-            done = inside if done is None else done | inside
-        if done is not None:
-            rows = rows.where(~done)
         bounds = rows.agg(F.min(BATCH), F.max(BATCH)).first()
         if bounds[0] is None:
             return None
+        around = [(lo, hi) for lo, hi in self.commits() if lo <= bounds[1] and hi >= bounds[0]]
+        if around:
+            ends = self.spark.createDataFrame([(e,) for c in around for e in c], f"{BATCH} long")
+            done = self._read_commits(around).select(BATCH).union(ends).distinct()
+            rows = rows.join(done, BATCH, "left_anti")
+            bounds = rows.agg(F.min(BATCH), F.max(BATCH)).first()
+            if bounds[0] is None:
+                return None
         lo, hi = int(bounds[0]), int(bounds[1])
-        parts = max(1, min(hi - lo + 1, self.spark.sparkContext.defaultParallelism))
-        self._commit(rows, lo, hi, parts)
+        self._commit(rows.repartitionByRange(F.col(BATCH), *[F.col(k) for k in self.key]), lo, hi)
         return lo, hi
 
     # ------------------------------------------------------------------ reads
@@ -187,9 +211,21 @@ class KeyedTable:
         names = [f"{lo}-{hi}" for lo, hi in ranges]
         return rows.where(F.col("commit").isin(names)).drop("commit")
 
-    def _read_compacted(self, upto: int) -> DataFrame:
-        attempt = fs.committed_attempts(self.spark, f"{self.path}/compacted/upto={upto}")[0]
-        return self.spark.read.schema(self.stored_schema).parquet(attempt)
+    def _state(self, base_upto: int | None, upto: int | None) -> DataFrame:
+        """Rows that merge to the table's state after batch ``upto``.
+
+        They are the newest compacted state without batches above ``base_upto``, if any,
+        and the rows of all commits that it does not cover.
+        """
+        bases = [c for c in self._compacted() if base_upto is None or c.upto <= base_upto]
+        covered = bases[-1].covers if bases else frozenset()
+        rows = self._read_commits([c for c in self.commits() if c not in covered and (upto is None or c[0] <= upto)])
+        if upto is not None:
+            rows = rows.where(F.col(BATCH) <= upto)
+        return self._read_compacted(bases[-1]).unionByName(rows) if bases else rows
+
+    def _read_compacted(self, run: Compaction) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(run.folder)
 
     def changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
         """Rows as written in batches ``after < id <= upto``, tombstones included."""
@@ -222,12 +258,7 @@ class KeyedTable:
         those columns (besides the key) are carried, so the scan reads no
         others.
         """
-        base_ids = [u for u in self._compacted() if as_of is None or u <= as_of]
-        if base_ids:
-            base = self._read_compacted(base_ids[-1])
-            rows = base.unionByName(self.changes(after=base_ids[-1], upto=as_of))
-        else:
-            rows = self.changes(upto=as_of)
+        rows = self._state(as_of, as_of)
         if keys is not None:
             cond = None
             for k in self.key:
@@ -238,11 +269,7 @@ class KeyedTable:
 
     def rows_for_keys(self, keys: DataFrame, before: int | None, upto: int) -> DataFrame:
         """Stored rows of the given keys up to batch ``upto``, from a compacted state no newer than ``before``."""
-        base_ids = [u for u in self._compacted() if before is not None and u <= before]
-        if base_ids:
-            rows = self._read_compacted(base_ids[-1]).unionByName(self.changes(after=base_ids[-1], upto=upto))
-        else:
-            rows = self.changes(upto=upto)
+        rows = self.changes(upto=upto) if before is None else self._state(before, upto)
         cond = None
         for k in self.key:
             c = rows[k].eqNullSafe(keys[k])
@@ -271,31 +298,35 @@ class KeyedTable:
         kept, so late older changes still lose to a compacted delete.
         """
         runs = 0
-        base = self._compacted()
-        upto = base[-1] if base else None
-        pending = [c for c in self.commits() if upto is None or c[0] > upto]
+        base = (self._compacted() or [None])[-1]
+        pending = self._pending(base)
         while len(pending) >= min_files:
             take = pending[:max_files]
             rows = self._read_commits(take)
-            if upto is not None:
-                rows = self._read_compacted(upto).unionByName(rows)
+            if base is not None:
+                rows = self._read_compacted(base).unionByName(rows)
+            covers = frozenset(take) | (base.covers if base else frozenset())
+            number = len(fs.glob_names(self.spark, f"{self.path}/compacted/run=*")) + 1
+            folder = f"{self.path}/compacted/run={number:08d}"
+            fs.write_text(self.spark, f"{folder}/covers.json", json.dumps(sorted(covers)))
             merged = self._merge(rows)
             fs.write_once(
                 merged.repartition(*[F.col(k) for k in self.key])
                 .sortWithinPartitions(*self.key)
                 .select(*self.stored_schema.fieldNames()),
-                f"{self.path}/compacted/upto={take[-1][1]}",
+                folder,
             )
-            upto = take[-1][1]
-            pending = pending[len(take):]
+            base = self._compacted()[-1]
+            pending = self._pending(base)
             runs += 1
         return runs
 
+    def _pending(self, base: Compaction | None) -> list[tuple[int, int]]:
+        return [c for c in self.commits() if base is None or c not in base.covers]
+
     def pending_commits(self) -> int:
         """Commits a snapshot read opens besides the compacted state."""
-        base = self._compacted()
-        upto = base[-1] if base else None
-        return len([c for c in self.commits() if upto is None or c[0] > upto])
+        return len(self._pending((self._compacted() or [None])[-1]))
 
 
 class SumTable(KeyedTable):

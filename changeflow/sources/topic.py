@@ -31,8 +31,9 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-# Offsets of one published batch start at batch_id * OFFSET_STRIDE.
-OFFSET_STRIDE = 1 << 40
+# Offsets of one published batch start at batch_id * OFFSET_STRIDE; each of its tasks has a range of its own.
+OFFSETS_PER_TASK, MOST_TASKS = 1 << 31, 1 << 10
+OFFSET_STRIDE = OFFSETS_PER_TASK * MOST_TASKS
 
 
 def partition_of(key: Column, value: Column, partitions: int) -> Column:
@@ -53,15 +54,18 @@ def publish(
     """Append ``records`` (``key``, ``value``) to the topic folder as batch ``batch_id``, once.
 
     Offsets rise with the batch id and, within a batch, with the record's
-    position; they are unique per partition but may have gaps.  ``headers``
+    position; they are unique but have gaps.  A batch is published by at most
+    ``MOST_TASKS`` tasks.  ``headers``
     names extra columns stored with each record (such as a message id).
     """
     k, v = F.col(key).cast("string"), F.col(value).cast("string")
+    # The lower bits of this id count the rows of a task.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(OFFSETS_PER_TASK - 1))
     fs.write_once(
-        records.select(
+        records.coalesce(MOST_TASKS).select(
             F.lit(topic).alias("topic"),
             partition_of(k, v, partitions).alias("partition"),
-            (F.lit(batch_id).cast("long") * F.lit(OFFSET_STRIDE) + F.monotonically_increasing_id()).alias("offset"),
+            (F.lit(batch_id * OFFSET_STRIDE) + F.spark_partition_id().cast("long") * OFFSETS_PER_TASK + place).alias("offset"),
             k.alias("key"),
             v.alias("value"),
             F.current_timestamp().alias("timestamp"),
