@@ -14,7 +14,7 @@ Subpackages:
 - ``operators``: DataFrame operators (latest row per key, keyed tables,
   changelogs, load rules, summaries, sketches).
 - ``sources``: readers and writers (tables, topic folders, generators,
-  JDBC, the key-value hash).
+  the key-value hash).
 - ``streaming``: Structured Streaming jobs with replay-safe sinks.
 - ``plans``: ready-made jobs over the shop tables, each ``(spark, data_dir)``.
 """

@@ -101,13 +101,16 @@ def log_position(op: str = "op", source: str = "source") -> Column:
     )
 
 
-def from_tables(df: DataFrame, tables: Sequence[str], source: str = "source") -> DataFrame:
-    """Keep changes whose ``db.table`` is one of ``tables``, compared exactly."""
+def from_tables(df: DataFrame, tables: Sequence[str | tuple[str | None, str | None]], source: str = "source") -> DataFrame:
+    """Keep changes of the given tables, compared exactly.
+
+    A table is named ``db.table``, or by a pair (db, table) where a name has a dot or is null.
+    """
     src = F.col(source)
     wanted = None
     for name in tables:
-        db, _, table = name.partition(".")
-        cond = (src["db"] == F.lit(db)) & (src["table"] == F.lit(table))
+        db, table = name.split(".", 1) if isinstance(name, str) else name
+        cond = src["db"].eqNullSafe(F.lit(db)) & src["table"].eqNullSafe(F.lit(table))
         wanted = cond if wanted is None else wanted | cond
     return df.where(wanted if wanted is not None else F.lit(False))
 

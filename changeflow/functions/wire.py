@@ -25,13 +25,14 @@ NUMERIC_TEXT_FIELDS = ["id", "birthdate", "is_active", "server_id", "pos", "row"
 CONSOLE_LABEL = "MySQL CDC Output> "
 
 
-def stringify(flat: DataFrame) -> DataFrame:
-    """Render a flat user change in wire form: every field as text except ``ts_ms``."""
+def stringify(flat: DataFrame, *keep: str) -> DataFrame:
+    """Render a flat user change in wire form: every field as text except ``ts_ms``; ``keep`` names further columns to carry."""
     return flat.select(
         *[
             F.col(c) if c == "ts_ms" else F.col(c).cast("string").alias(c)
             for c in MESSAGE_KEYS
-        ]
+        ],
+        *keep,
     )
 
 

@@ -58,14 +58,12 @@ def aggregate_key_merge(spark: SparkSession, data_dir: str, rounds: int = 3) ->
 def approx_daily_active_users(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per event day from mergeable HLL sketches.
 
-    One sketch per (load, day) is built where the rows are, the sketches of
-    a day are unioned, and the union is estimated; ``lg_k`` = 14 keeps the
-    relative standard error near 0.8%.
+    Each task sketches its own rows of a day before the sketches meet;
+    ``lg_k`` = 14 keeps the relative standard error near 0.8%.
     """
     loads = read_table(spark, data_dir, "event_loads")
-    per_load = loads.groupBy("load_id", "event_date").agg(F.hll_sketch_agg("user_id", lg_k).alias("s"))
-    return per_load.groupBy("event_date").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("s", True)).cast("double").alias("est_users")
+    return loads.groupBy("event_date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("est_users")
     )
 
 

@@ -113,7 +113,7 @@ def user_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     (
         with_ids.select(*USER_COLUMNS, "batch_id")
-        .repartition("batch_id")
+        .repartitionByRange("batch_id", "id")
         .write.mode("append")
         .partitionBy("batch_id")
         .parquet(f"{run}/users")
@@ -198,9 +198,12 @@ def duplicate_key_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_clustered(rows: DataFrame, target: str, key: str) -> None:
-    """Append ``rows`` to ``target`` with each file sorted by ``key``; earlier rows stay."""
-    parts = max(1, rows.sparkSession.sparkContext.defaultParallelism)
-    rows.repartitionByRange(parts, key).sortWithinPartitions(key).write.mode("append").parquet(target)
+    """Append ``rows`` to ``target`` with each file sorted by ``key``; earlier rows stay.
+
+    The ranges go on through the other columns, so rows that share a key, or have none, spread over files.
+    """
+    others = [c for c in rows.columns if c != key]
+    rows.repartitionByRange(key, *others).sortWithinPartitions(key).write.mode("append").parquet(target)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

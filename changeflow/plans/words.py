@@ -45,13 +45,12 @@ def top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 5, max_tracked: int = 10000) -> DataFrame:
     """Approximate top ``k`` words from bounded-memory frequent-item sketches.
 
-    Each arrival file is summarised by a sketch tracking at most
-    ``max_tracked`` items; the sketches are merged and queried for the top
-    ``k`` with their estimated counts.
+    Each task summarises its words by a sketch of at most ``max_tracked``
+    items; the sketches are merged and queried for the top ``k`` with their
+    estimated counts.
     """
     feed = _feed(spark, data_dir).where(F.col("word").isNotNull())
-    per_file = feed.groupBy("file_no").agg(F.expr(f"approx_top_k_accumulate(word, {max_tracked})").alias("s"))
-    merged = per_file.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {max_tracked}), {k})").alias("top"))
+    merged = feed.agg(F.expr(f"approx_top_k(word, {k}, {max_tracked})").alias("top"))
     return (
         merged.select(F.explode("top").alias("t"))
         .select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("est_cnt"))

@@ -69,6 +69,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time."""
+    _, fsys, jpath = _jvm_fs(spark, path)
+    fsys.setTimes(jpath, millis, -1)
+
+
 def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
     """Attempt folders under ``folder`` whose write committed (has ``_SUCCESS``), sorted."""
     markers = glob_names(spark, f"{folder.rstrip('/')}/attempt=*/_SUCCESS")

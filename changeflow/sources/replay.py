@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from changeflow.sources import fs
 
+#: Modification time of the first arriving group, in epoch milliseconds; later groups follow by a second each.
+FIRST_ARRIVAL = 1_700_000_000_000
+
 
 def arrival_groups_by_hash(df: DataFrame, groups: int) -> Column:
     """Spread rows over ``groups`` arrival groups by a hash of the whole row."""
@@ -72,6 +75,8 @@ class LogReplay:
             self._stage()
         for g in range(first, last + 1):
             for path in fs.glob_names(self.spark, f"{self.staged}/_arrival={g}/*.parquet"):
+                # A file stream goes by modification time, and staging wrote all groups at once.
+                fs.set_modified(self.spark, path, FIRST_ARRIVAL + 1000 * g)
                 fs.rename(self.spark, path, f"{self.incoming}/g{g:05d}-{path.rsplit('/', 1)[-1]}")
 
     def stream(self) -> DataFrame:

@@ -39,12 +39,8 @@ def encode_changes(envelopes: DataFrame) -> DataFrame:
     flat = flatten(
         envelopes.withColumn("msg_id", digest), USER_IMAGE.fieldNames(), event_fields=("msg_id", "op", "ts_ms")
     )
-    wire_cols = [F.col(c) if c == "ts_ms" else F.col(c).cast("string").alias(c) for c in wire.MESSAGE_KEYS]
-    return flat.select(
-        F.col("id").cast("string").alias("key"),
-        F.to_json(F.struct(*wire_cols), {"ignoreNullFields": "false"}).alias("value"),
-        "msg_id",
-    )
+    text = wire.stringify(flat, "msg_id")
+    return text.select(F.col("id").alias("key"), wire.encode(text).alias("value"), "msg_id")
 
 
 class CaptureSink:

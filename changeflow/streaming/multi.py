@@ -1,13 +1,14 @@
 """Mirror many source tables from one mixed change stream.
 
 Each micro-batch is split by the (db, table) pairs it contains; every pair
-has its own keyed table under ``<root>/<db>.<table>``, written as one
+has its own keyed table under ``<root>/<db>.<table>`` (see ``folder_of``), written as one
 committed batch per micro-batch, so keys of different tables never affect
 each other and a replayed micro-batch is skipped table by table.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,22 @@ from changeflow.sources import fs
 from changeflow.streaming.mirror import MirrorSink, mirror_table
 
 
+#: Folder name of a source name that is null.
+NO_NAME = "=none"
+
+
+def folder_of(pair: tuple[str | None, str | None]) -> str:
+    """``db.table`` as a folder name; signs other than letters, digits, ``_`` and ``-`` become ``=`` and their code."""
+    return ".".join(NO_NAME if n is None else re.sub(r"[^\w-]|^_", lambda m: "".join(f"={b:02x}" for b in m[0].encode()), n) for n in pair)
+
+
+def pair_of(folder: str) -> tuple[str | None, str | None]:
+    """The source names that :func:`folder_of` wrote."""
+    plain = lambda n: None if n == NO_NAME else re.sub("(=[0-9a-f]{2})+", lambda m: bytes.fromhex(m[0].replace("=", "")).decode(), n)
+    db, table = folder.split(".")
+    return plain(db), plain(table)
+
+
 class MultiTableMirror:
     """``foreachBatch`` function keeping one mirror per source table."""
 
@@ -34,13 +51,9 @@ class MultiTableMirror:
         batch = batch.persist()
         src = F.col("source")
         # One row per source table present: bounded by the number of tables, not rows.
-        names = [
-            f"{r[0]}.{r[1]}"
-            for r in batch.select(src["db"], src["table"]).distinct().collect()
-            if r[0] is not None and r[1] is not None
-        ]
-        for name in sorted(names):
-            sink = MirrorSink(self._table(name), [name], self.image.fieldNames())
+        pairs = [tuple(r) for r in batch.select(src["db"], src["table"]).distinct().collect()]
+        for pair in sorted(pairs, key=folder_of):
+            sink = MirrorSink(self._table(folder_of(pair)), [pair], self.image.fieldNames())
             sink(batch, batch_id)
         batch.unpersist()
 
@@ -52,9 +65,9 @@ class MultiTableMirror:
         """Live rows of every mirrored table, tagged with their ``db`` and ``table``."""
         out = None
         for name in self.table_names():
-            db, _, table = name.partition(".")
+            db, table = pair_of(name)
             rows = self._table(name).snapshot().select(
-                F.lit(db).alias("db"), F.lit(table).alias("table"), *self.image.fieldNames()
+                F.lit(db).cast("string").alias("db"), F.lit(table).cast("string").alias("table"), *self.image.fieldNames()
             )
             out = rows if out is None else out.unionByName(rows)
         if out is None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators.keyed_table import BATCH, KeyedTable
 from changeflow.streaming.runner import run_available, start_continuous
@@ -49,13 +50,15 @@ def run_word_count(
     checkpoint: str,
     continuous: bool = False,
     interval: str = "10 seconds",
-) -> KeyedTable:
-    """Word count job: ``words`` streams in, changed counts are upserted every trigger."""
+) -> KeyedTable | StreamingQuery:
+    """Word count job: ``words`` streams in, changed counts are upserted every trigger.
+
+    A drained run returns the table; a continuous one returns its running query.
+    """
     table = word_count_table(spark, table_dir)
     counts = running_counts(words)
     sink = UpsertCounts(table)
     if continuous:
-        start_continuous(counts, checkpoint, foreach_batch=sink, interval=interval, output_mode="update")
-    else:
-        run_available(counts, checkpoint, foreach_batch=sink, output_mode="update")
+        return start_continuous(counts, checkpoint, foreach_batch=sink, interval=interval, output_mode="update")
+    run_available(counts, checkpoint, foreach_batch=sink, output_mode="update")
     return table

@@ -21,7 +21,7 @@ def _norm(v):
             return "nan"
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return v.normalize()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -73,16 +73,16 @@ def test_filtered_count_over_buckets(spark):
 
 
 FIVE_ORDERS = [
-    "1001", "101", "201", "'2024-01-15 10:30:00'", "99.99",
-    "1002", "102", "202", "'2024-01-15 11:15:00'", "149.50",
-    "1003", "101", "203", "'2024-01-15 12:00:00'", "79.99",
-    "1004", "103", "201", "'2024-01-15 13:45:00'", "199.99",
-    "1005", "102", "204", "'2024-01-15 14:30:00'", "299.99",
+    ["1001", "101", "201", "'2024-01-15 10:30:00'", "99.99"],
+    ["1002", "102", "202", "'2024-01-15 11:15:00'", "149.50"],
+    ["1003", "101", "203", "'2024-01-15 12:00:00'", "79.99"],
+    ["1004", "103", "201", "'2024-01-15 13:45:00'", "199.99"],
+    ["1005", "102", "204", "'2024-01-15 14:30:00'", "299.99"],
 ]
 
 
 def _five_orders(spark):
-    tuples = [(0, i + 1, FIVE_ORDERS[5 * i: 5 * i + 5]) for i in range(5)]
+    tuples = [(0, i + 1, row) for i, row in enumerate(FIVE_ORDERS)]
     literals = spark.createDataFrame(tuples, "batch_id long, write_id long, values array<string>")
     schema = T.StructType(
         [
@@ -144,3 +144,12 @@ def test_flat_message_matches_the_documented_shape(spark):
     assert list(json.loads(msg)) == wire.MESSAGE_KEYS
     field = env.select(wire.cache_field(F.lit(msg))).first()[0]
     assert field == "user_1"
+
+
+def test_source_names_with_dots_and_nulls_keep_their_folders():
+    from changeflow.streaming.multi import folder_of, pair_of
+
+    pairs = [("a.b", "c"), ("a", "b.c"), (None, "t"), ("_none", "t"), ("ods", "orders_tmp"), ("é =", "")]
+    assert [pair_of(folder_of(p)) for p in pairs] == pairs
+    assert len({folder_of(p) for p in pairs}) == len(pairs)
+    assert folder_of(("ods", "orders_tmp")) == "ods.orders_tmp"
