@@ -15,10 +15,12 @@ tombstones *after* choosing the winner.
 The commits double as the table's changelog: nothing is collapsed on write,
 so a range of batches reads back exactly the rows written in it.
 
-Compaction folds runs of commits into ``compacted/run=<n>``: the latest row
-per key, tombstones kept, so an older change that arrives late cannot revive
-a deleted key.  Each run lists the commits that it covers.  Snapshot reads start
-from the newest run and add every commit that it does not cover.
+Compaction folds the files of some commits into ``compacted/run=<n>``: the
+latest row per key, tombstones kept, so an older change that arrives late
+cannot revive a deleted key.  Runs gather in levels, and a full level folds into
+one run of the next, so a row is rewritten once a level and never with the whole
+table.  Each run lists the commits that it covers.  Snapshot reads take the
+largest runs and every commit that none of them covers.
 
 Layout::
 
@@ -34,8 +36,10 @@ attempt is simply ignored.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +54,11 @@ BATCH = "_batch"
 
 @dataclass(frozen=True)
 class Compaction:
-    """A merged state: its folder and the commits that went into it."""
+    """Merged commits: their folder, the commits that went into it, and how often their rows were merged."""
 
     folder: str
     covers: frozenset[tuple[int, int]]
+    level: int
 
     @property
     def upto(self) -> int:
@@ -142,10 +147,19 @@ class KeyedTable:
         runs = []
         for marker in markers:
             folder = marker.rsplit("/", 2)[0]
-            covers = json.loads(fs.read_text(self.spark, f"{folder}/covers.json"))
-            runs.append(Compaction(marker.rsplit("/", 1)[0], frozenset(map(tuple, covers))))
+            run = json.loads(fs.read_text(self.spark, f"{folder}/covers.json"))
+            runs.append(Compaction(marker.rsplit("/", 1)[0], frozenset(map(tuple, run["covers"])), run["level"]))
         return runs
 
+    def _standing(self, upto: int | None = None) -> tuple[list[Compaction], list[tuple[int, int]]]:
+        """The runs without batches above ``upto`` that no later one includes, oldest first, and the commits outside them."""
+        runs, covered = [], set()
+        for run in reversed(self._compacted()):
+            if (upto is None or run.upto <= upto) and not run.covers <= covered:
+                runs.append(run)
+                covered |= run.covers
+        return runs[::-1], [c for c in self.commits() if c not in covered]
+
     # ----------------------------------------------------------------- writes
     def _stored_rows(self, df: DataFrame, deleted: Column | None, batch: Column | None = None) -> DataFrame:
         cols = [] if batch is None else [batch.cast("long").alias(BATCH)]
@@ -214,18 +228,17 @@ class KeyedTable:
     def _state(self, base_upto: int | None, upto: int | None) -> DataFrame:
         """Rows that merge to the table's state after batch ``upto``.
 
-        They are the newest compacted state without batches above ``base_upto``, if any,
-        and the rows of all commits that it does not cover.
+        They are the compacted runs without batches above ``base_upto`` and the rows of
+        all commits that these do not cover.
         """
-        bases = [c for c in self._compacted() if base_upto is None or c.upto <= base_upto]
-        covered = bases[-1].covers if bases else frozenset()
-        rows = self._read_commits([c for c in self.commits() if c not in covered and (upto is None or c[0] <= upto)])
+        runs, outside = self._standing(base_upto)
+        rows = self._read_commits([c for c in outside if upto is None or c[0] <= upto])
         if upto is not None:
             rows = rows.where(F.col(BATCH) <= upto)
-        return self._read_compacted(bases[-1]).unionByName(rows) if bases else rows
+        return self._read_compacted(runs).unionByName(rows) if runs else rows
 
-    def _read_compacted(self, run: Compaction) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema).parquet(run.folder)
+    def _read_compacted(self, runs: list[Compaction]) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(*[run.folder for run in runs])
 
     def changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
         """Rows as written in batches ``after < id <= upto``, tombstones included."""
@@ -291,42 +304,46 @@ class KeyedTable:
 
     # ------------------------------------------------------------- compaction
     def compact(self, min_files: int = 5, max_files: int = 10) -> int:
-        """Fold pending commits into compacted state; returns the number of runs.
+        """Fold gathered files into compacted runs; returns the number of runs written.
 
-        A run starts once ``min_files`` commits have gathered since the last
-        compaction and takes at most ``max_files`` of them.  Tombstones are
-        kept, so late older changes still lose to a compacted delete.
+        Commits are folded once they hold ``min_files`` data files, at most
+        ``max_files`` at a time; a commit stays whole, so one with more files is
+        folded alone.  ``max_files`` runs of a level fold into one of the next.
+        Tombstones are kept, so late older changes still lose to a compacted delete.
         """
-        runs = 0
-        base = (self._compacted() or [None])[-1]
-        pending = self._pending(base)
-        while len(pending) >= min_files:
-            take = pending[:max_files]
-            rows = self._read_commits(take)
-            if base is not None:
-                rows = self._read_compacted(base).unionByName(rows)
-            covers = frozenset(take) | (base.covers if base else frozenset())
-            number = len(fs.glob_names(self.spark, f"{self.path}/compacted/run=*")) + 1
-            folder = f"{self.path}/compacted/run={number:08d}"
-            fs.write_text(self.spark, f"{folder}/covers.json", json.dumps(sorted(covers)))
-            merged = self._merge(rows)
-            fs.write_once(
-                merged.repartition(*[F.col(k) for k in self.key])
-                .sortWithinPartitions(*self.key)
-                .select(*self.stored_schema.fieldNames()),
-                folder,
-            )
-            base = self._compacted()[-1]
-            pending = self._pending(base)
-            runs += 1
-        return runs
-
-    def _pending(self, base: Compaction | None) -> list[tuple[int, int]]:
-        return [c for c in self.commits() if base is None or c not in base.covers]
+        written = 0
+        while True:
+            runs, pending = self._standing()
+            full = [level for level, n in Counter(run.level for run in runs).items() if n >= max(max_files, 2)]
+            if full:
+                take = [run for run in runs if run.level == min(full)]
+                self._fold(self._read_compacted(take), frozenset().union(*[run.covers for run in take]), min(full) + 1)
+            else:
+                files = self._data_files(pending)
+                if not pending or sum(files.values()) < min_files:
+                    return written
+                sums = list(accumulate(files[c] for c in pending))
+                commits = pending[: max(1, sum(n <= max_files for n in sums))]
+                self._fold(self._read_commits(commits), frozenset(commits), 1)
+            written += 1
+
+    def _fold(self, rows: DataFrame, covers: frozenset[tuple[int, int]], level: int) -> None:
+        """Write the merged ``rows`` of the commits ``covers`` as the next run."""
+        number = len(fs.glob_names(self.spark, f"{self.path}/compacted/run=*")) + 1
+        folder = f"{self.path}/compacted/run={number:08d}"
+        fs.write_text(self.spark, f"{folder}/covers.json", json.dumps({"level": level, "covers": sorted(covers)}))
+        merged = self._merge(rows).repartition(*[F.col(k) for k in self.key]).sortWithinPartitions(*self.key)
+        fs.write_once(merged.select(*self.stored_schema.fieldNames()), folder)
+
+    def _data_files(self, commits: list[tuple[int, int]]) -> Counter:
+        """Number of data files in each of the given commits."""
+        names = ",".join(f"{lo}-{hi}" for lo, hi in commits)
+        files = fs.glob_names(self.spark, f"{self.path}/commits/commit={{{names}}}/attempt=*/part-*")
+        return Counter(tuple(int(n) for n in f.rsplit("/", 3)[-3].split("=", 1)[1].split("-")) for f in files)
 
     def pending_commits(self) -> int:
-        """Commits a snapshot read opens besides the compacted state."""
-        return len(self._pending((self._compacted() or [None])[-1]))
+        """Commits a snapshot read opens besides the compacted runs."""
+        return len(self._standing()[1])
 
 
 class SumTable(KeyedTable):

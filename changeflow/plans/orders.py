@@ -212,6 +212,7 @@ def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 4) ->
         old, new = old_and_new_versions(table, keys, prev, batch_id, ["user_id", "amount"])
         summary.apply(old, new, F.col("user_id"), "amount", batch_id)
         keys.unpersist()
+        table.compact()
 
     lo, hi = (int(x) for x in writes.agg(F.min("batch_id"), F.max("batch_id")).first())
     group = arrival_groups_by_range("batch_id", lo, hi, groups)

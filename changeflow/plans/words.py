@@ -8,6 +8,8 @@ string is a word; null is not).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from changeflow.sources import fs
 from changeflow.sources.datagen import words_for
 from changeflow.sources.replay import LogReplay, arrival_groups_by_range
 from changeflow.sources.tables import WORD_FEED, read_table
-from changeflow.streaming.runner import run_available
-from changeflow.streaming.word_count import run_word_count
+from changeflow.streaming.runner import batches_into
+from changeflow.streaming.word_count import run_word_count, word_count_table
 from changeflow.workspace import new_run_dir
 
 
@@ -61,16 +63,12 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 5, max_tracked
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per word from the word stream, upserted into a keyed word_count table.
 
-    The stream stops after half of the files and restarts from its checkpoint.
+    Every arrival of files is counted by a run of its own, which resumes from the checkpoint.
     """
     replay = feed_replay(spark, data_dir, "stream_word_count")
-    half = replay.groups // 2
-    table_dir, checkpoint = f"{replay.run}/word_count", f"{replay.run}/checkpoint"
-    replay.arrive(0, half - 1)
-    run_word_count(spark, replay.stream(), table_dir, checkpoint)
-    replay.arrive(half, replay.groups - 1)
-    table = run_word_count(spark, replay.stream(), table_dir, checkpoint)
-    return table.snapshot().select("word", "cnt")
+    table_dir = f"{replay.run}/word_count"
+    replay.run_with_restart(lambda stream, checkpoint: run_word_count(spark, stream, table_dir, checkpoint))
+    return word_count_table(spark, table_dir).snapshot().select("word", "cnt")
 
 
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,40 +103,31 @@ def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-class ResumableLoad:
-    """``foreachBatch`` sink appending each micro-batch once to a table folder.
+def append_once(target: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function appending each micro-batch once to a table folder.
 
-    Each micro-batch lands in ``batch=<id>``, written once; a batch that has
-    already committed is skipped, so a replay after a crash between writing
-    and recording the batch adds nothing.  ``fail_after_batch`` makes the sink
-    fail right after writing that batch, to exercise the restart path.
+    Each micro-batch lands in ``batch=<id>``; one that has already committed
+    is skipped, so a replay after a crash between writing and recording the
+    batch adds nothing.
     """
 
-    def __init__(self, target: str, fail_after_batch: int | None = None):
-        self.target = target.rstrip("/")
-        self.fail_after_batch = fail_after_batch
-        self.failed = False
+    def load(batch: DataFrame, batch_id: int) -> None:
+        fs.write_once(batch, f"{target.rstrip('/')}/batch={batch_id}")
+
+    return load
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fs.write_once(batch, f"{self.target}/batch={batch_id}")
-        if self.fail_after_batch == batch_id and not self.failed:
-            self.failed = True
-            raise RuntimeError(f"stopped after writing micro-batch {batch_id}")
+
+def appended_words(spark: SparkSession, target: str) -> DataFrame:
+    """The words that :func:`append_once` has stored."""
+    return fs.read_committed(spark, target, WORD_FEED, "batch").select("word_id", "word", "gen_time", "file_no")
 
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load word files incrementally; the job dies after writing a batch and restarts."""
+    """Load word files as they arrive; every run resumes from the checkpoint of the one before."""
     replay = feed_replay(spark, data_dir, "checkpoint_resume")
-    target, checkpoint = f"{replay.run}/words", f"{replay.run}/checkpoint"
-    sink = ResumableLoad(target, fail_after_batch=1)
-    replay.arrive(0, replay.groups - 1)
-    try:
-        run_available(replay.stream(), checkpoint, foreach_batch=sink)
-    except Exception:
-        if not sink.failed:
-            raise
-    run_available(replay.stream(), checkpoint, foreach_batch=sink)
-    return fs.read_committed(spark, target, WORD_FEED, "batch").select("word_id", "word", "gen_time", "file_no")
+    target = f"{replay.run}/words"
+    replay.run_with_restart(batches_into(append_once(target)))
+    return appended_words(spark, target)
 
 
 def datagen_words(spark: SparkSession, data_dir: str, seed: int = 42, length: int = 1) -> DataFrame:

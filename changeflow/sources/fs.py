@@ -69,12 +69,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def set_modified(spark: SparkSession, path: str, millis: int) -> None:
-    """Set a file's modification time."""
-    _, fsys, jpath = _jvm_fs(spark, path)
-    fsys.setTimes(jpath, millis, -1)
-
-
 def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
     """Attempt folders under ``folder`` whose write committed (has ``_SUCCESS``), sorted."""
     markers = glob_names(spark, f"{folder.rstrip('/')}/attempt=*/_SUCCESS")
@@ -84,9 +78,10 @@ def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
 def write_once(df, folder: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
     """Write ``df`` into a fresh ``folder/attempt=<id>`` unless a committed attempt exists.
 
-    Nothing is ever overwritten or deleted: a failed attempt stays behind
-    without its ``_SUCCESS`` marker and readers ignore it.  Returns False
-    when an earlier attempt had already committed.
+    Rows are written to a folder whose name readers and file streams pass
+    over, which takes its final name once the job has succeeded, so nobody
+    sees a part of an attempt.  Nothing is ever overwritten or deleted.
+    Returns False when an earlier attempt had already committed.
     """
     spark = df.sparkSession
     if committed_attempts(spark, folder):
@@ -94,7 +89,10 @@ def write_once(df, folder: str, fmt: str = "parquet", partition_by: list[str] |
     writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}")
+    attempt = uuid.uuid4().hex[:12]
+    hidden = f"{folder.rstrip('/')}/_writing-{attempt}"
+    writer.save(hidden)
+    rename(spark, hidden, f"{folder.rstrip('/')}/attempt={attempt}")
     return True
 
 

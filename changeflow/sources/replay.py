@@ -2,9 +2,8 @@
 
 A file-stream source picks up new files in a folder as micro-batches.  To
 backfill a stream job from a recorded table (or to re-run it), the table's
-rows are written into that folder as a sequence of arrival groups, one write
-job per group, so the source sees them arrive in order.  Rows are copied
-unchanged; only their grouping into files is chosen here.
+rows are grouped into arrivals, and the job drains each arrival before the
+next one comes.  Rows are copied unchanged; only their grouping is chosen here.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ from pyspark.sql import types as T
 
 from changeflow.sources import fs
 
-#: Modification time of the first arriving group, in epoch milliseconds; later groups follow by a second each.
-FIRST_ARRIVAL = 1_700_000_000_000
-
 
 def arrival_groups_by_hash(df: DataFrame, groups: int) -> Column:
     """Spread rows over ``groups`` arrival groups by a hash of the whole row."""
@@ -31,19 +27,17 @@ def arrival_groups_by_range(col: str, lo: int, hi: int, groups: int) -> Column:
 
 
 class LogReplay:
-    """Replays a recorded table as arriving files in two runs, stopping in between.
+    """Replays a recorded table as arriving files, one run of the job for each arrival.
 
-    All arrival groups are staged in one write job (``staged/_arrival=<g>``);
-    a group *arrives* when its files are renamed into the folder the stream
-    reads, which costs no data movement.  The first run of a job sees the
-    first half of the groups, the second run the rest and resumes from the
-    same checkpoint, so a job fed by it works across a stop and restart.
+    All groups are staged in one write job without a shuffle: every task
+    writes its part of each group.  A group *arrives* when its folder is
+    renamed into the one that the stream reads.  Each run resumes from the
+    checkpoint of the run before, and its micro-batch is one group.
     Groups default to a hash of the whole row, so arrival order carries no
     meaning, as in the source.
     """
 
-    def __init__(self, spark, table: DataFrame, schema: T.StructType, run_dir: str, groups: int = 6,
-                 group: Column | None = None, files_per_group: int = 1):
+    def __init__(self, spark, table: DataFrame, schema: T.StructType, run_dir: str, groups: int = 6, group: Column | None = None):
         self.spark = spark
         self.run = run_dir
         self.table = table
@@ -53,44 +47,16 @@ class LogReplay:
         self.incoming = f"{run_dir}/incoming"
         self.staged = f"{run_dir}/staged"
         self.checkpoint = f"{run_dir}/checkpoint"
-        self.files_per_group = files_per_group
-        self._is_staged = False
-
-    def _stage(self) -> None:
-        # Each group is spread over ``files_per_group`` files (and tasks), so a
-        # large table is staged in parallel and a group never lands in one task.
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in self.table.columns]), F.lit(self.files_per_group))
-        (
-            self.table.withColumn("_arrival", self.group)
-            .repartition(self.groups * self.files_per_group, F.col("_arrival"), spread)
-            .write.partitionBy("_arrival")
-            .parquet(self.staged)
-        )
-        fs.mkdirs(self.spark, self.incoming)
-        self._is_staged = True
-
-    def arrive(self, first: int, last: int) -> None:
-        """Move the staged files of groups ``first..last`` into the stream's folder, in group order."""
-        if not self._is_staged:
-            self._stage()
-        for g in range(first, last + 1):
-            for path in fs.glob_names(self.spark, f"{self.staged}/_arrival={g}/*.parquet"):
-                # A file stream goes by modification time, and staging wrote all groups at once.
-                fs.set_modified(self.spark, path, FIRST_ARRIVAL + 1000 * g)
-                fs.rename(self.spark, path, f"{self.incoming}/g{g:05d}-{path.rsplit('/', 1)[-1]}")
 
     def stream(self) -> DataFrame:
-        """The arrival folder as a file stream, about one group per micro-batch."""
-        return (
-            self.spark.readStream.schema(self.schema)
-            .option("maxFilesPerTrigger", self.files_per_group)
-            .parquet(self.incoming)
-        )
+        """The arrived groups as a file stream."""
+        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.incoming)
 
     def run_with_restart(self, start_run) -> None:
-        """Call ``start_run(stream, checkpoint)`` twice: after the first and after the second half arrives."""
-        half = self.groups // 2
-        self.arrive(0, half - 1)
-        start_run(self.stream(), self.checkpoint)
-        self.arrive(half, self.groups - 1)
-        start_run(self.stream(), self.checkpoint)
+        """Call ``start_run(stream, checkpoint)`` after each group has arrived."""
+        self.table.withColumn("_arrival", self.group).write.partitionBy("_arrival").parquet(self.staged)
+        fs.mkdirs(self.spark, self.incoming)
+        for g in range(self.groups):
+            for folder in fs.glob_names(self.spark, f"{self.staged}/_arrival={g}"):
+                fs.rename(self.spark, folder, f"{self.incoming}/group-{g:05d}")
+            start_run(self.stream(), self.checkpoint)

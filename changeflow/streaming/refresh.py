@@ -15,7 +15,7 @@ from changeflow.streaming.runner import run_available, start_continuous
 
 
 class RefreshSink:
-    """``foreachBatch`` function: write the batch, then refresh the summary."""
+    """``foreachBatch`` function: write the batch, refresh the summary, then compact the table."""
 
     def __init__(self, table: KeyedTable, summary: DailySummary):
         self.table = table
@@ -24,6 +24,7 @@ class RefreshSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write_batch(batch, batch_id)
         self.summary.refresh()
+        self.table.compact()
 
 
 def refresh_every(

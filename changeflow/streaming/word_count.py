@@ -41,6 +41,7 @@ class UpsertCounts:
             changed.write.format("noop").mode("overwrite").save()
             return
         self.table.write_batch(changed, batch_id)
+        self.table.compact()
 
 
 def run_word_count(
