@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, table: str | None = None) -> str:
     """Write ``df`` to the new folder ``path`` in ``buckets`` hash buckets on ``key``, sorted by it.
 
-    Rows are first hash-partitioned the same way, so each task writes one
-    file per bucket.  Returns the catalog table name.
+    Rows are first hash-partitioned by the key into as many tasks as their
+    size asks for, so a large bucket has several sorted files.  Returns the
+    catalog table name.
     """
     name = table or f"bucketed_{uuid.uuid4().hex[:12]}"
     (
-        df.repartition(buckets, F.col(key))
+        df.repartition(F.col(key))
         .write.bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)

@@ -62,7 +62,7 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split statements into valid and rejected rows, each rejection with its first failing rule.
 
     A repeated id within one batch rejects every statement carrying it.
-    Valid and rejected rows are written to separate folders and read back.
+    The verdicts are written once, valid and rejected rows to separate folders, and read back.
     """
     stmts = _stmts(spark, data_dir)
     repeated = (
@@ -72,20 +72,24 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("_n") > 1)
         .select("batch_id", "id", F.lit(True).alias("_repeated"))
     )
-    flagged = stmts.join(repeated, ["batch_id", "id"], "left")
+    flagged = _with_id_facts(stmts, repeated, ["batch_id", "id"])
     checks = field_checks() + [("duplicate_id", F.coalesce(F.col("_repeated"), F.lit(False)))]
-    judged = flagged.select("stmt_id", rules.first_failure(checks).alias("reason"))
-    run = new_run_dir(spark, "constraint_check")
-    judged = judged.select("stmt_id", F.col("reason").isNull().alias("valid"), "reason")
-    judged.where("valid").write.parquet(f"{run}/valid")
-    judged.where("NOT valid").write.parquet(f"{run}/rejected")
-    return spark.read.parquet(f"{run}/valid").unionByName(spark.read.parquet(f"{run}/rejected"))
+    judged = flagged.select("stmt_id", rules.first_failure(checks).alias("reason")).withColumn("valid", F.col("reason").isNull())
+    target = f"{new_run_dir(spark, 'constraint_check')}/verdicts"
+    judged.write.partitionBy("valid").parquet(target)
+    return spark.read.schema("stmt_id long, reason string, valid boolean").parquet(target).select("stmt_id", "valid", "reason")
+
+
+def _with_id_facts(stmts: DataFrame, facts: DataFrame, on: list[str]) -> DataFrame:
+    """``stmts`` with the columns of ``facts``; statements without an id have none and stay out of the join's shuffle."""
+    named = stmts.where(F.col("id").isNotNull()).join(facts, on, "left")
+    return named.unionByName(stmts.where(F.col("id").isNull()), allowMissingColumns=True)
 
 
 def user_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load statements into the users table under all its rules.
 
-    Rejected statements go to a quarantine folder with their reason;
+    Every statement is judged once; rejected ones go to a quarantine folder with their reason;
     accepted rows are appended per statement batch.  A given id already
     taken by an earlier accepted statement is rejected; statements without
     an id get ids above every id given.
@@ -97,15 +101,14 @@ def user_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("id")
         .agg(F.min("stmt_id").alias("_holder"))
     )
-    with_holder = checked.join(holders, "id", "left")
+    with_holder = _with_id_facts(checked, holders, ["id"])
     taken = F.col("_holder").isNotNull() & F.col("reason").isNull() & (F.col("stmt_id") != F.col("_holder"))
     judged = with_holder.withColumn("reason", F.when(taken, F.lit("duplicate_id")).otherwise(F.col("reason")))
     run = new_run_dir(spark, "user_table_load")
-    judged.where(F.col("reason").isNotNull()).select("stmt_id", "batch_id", "reason", *USER_COLUMNS).write.parquet(
-        f"{run}/rejected"
-    )
+    rejected = F.col("reason").isNotNull().alias("rejected")
+    judged.select("stmt_id", "batch_id", "reason", *USER_COLUMNS, rejected).write.partitionBy("rejected").parquet(f"{run}/judged")
     top = stmts.agg(F.max("id")).first()[0]
-    accepted = judged.where(F.col("reason").isNull())
+    accepted = spark.read.schema(judged.select("stmt_id", "batch_id", *USER_COLUMNS, rejected).schema).parquet(f"{run}/judged").where("NOT rejected")
     with_ids = accepted.where(F.col("id").isNotNull()).unionByName(
         rules.dense_sequence(accepted.where(F.col("id").isNull()), "stmt_id")
         .withColumn("id", (F.lit(int(top) if top is not None else 0) + F.col("_seq")).cast("long"))
