@@ -203,8 +203,12 @@ def _common_cells(source: DataFrame, n_words: int, similarity: tuple[int, int],
         held, size = [], 0
 
         def repeated() -> pa.RecordBatch:
-            key, times = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(key[times > 1].view(np.int64)), pa.array(times[times > 1])], ["cell", "times"])
+            key = np.concatenate(held)
+            held.clear()
+            key.sort()  # in place, and only repeated keys are copied: a worker holds millions of them
+            same = np.concatenate([[False], key[1:] == key[:-1], [False]])
+            first, last = np.flatnonzero(same[1:] & ~same[:-1]), np.flatnonzero(same[:-1] & ~same[1:])
+            return pa.RecordBatch.from_arrays([pa.array(key[first].view(np.int64)), pa.array(last - first + 1)], ["cell", "times"])
 
         for batch in batches:
             for chunk in _chunks(batch.column("text")):
