@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm import spans
 from changeflow.llm.fm_index import FMIndex
+from changeflow.llm.storage import whole_texts
 
 WINDOW = 10
 #: Benchmark words searched in one pass over the corpus; a larger benchmark takes several passes.
@@ -112,7 +113,7 @@ def find_passages(
     texts have no words and match nothing; repeated rows are searched each by itself; other columns
     are ignored.  A benchmark within ``words_per_pass`` words takes one pass.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    source = whole_texts(docs, id_col, text_col)
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
     passes = list(_passes(items, window, words_per_pass)) or [phrases_of([], [], window)]
     found = None

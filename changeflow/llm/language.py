@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm import spans
+from changeflow.llm.storage import limit_batches, whole_texts
 
 #: Labelled documents of one language that a model is fitted on.
 TRAINING_DOCUMENTS = 5_000
@@ -87,6 +88,7 @@ def fit_languages(
     At most about ``most_documents`` texts of each language are used, chosen by a hash.  Without such
     rows the model knows no language, and every text is undetermined.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
@@ -182,7 +184,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                 ids = batch.column("id").slice(chunk.first, chunk.last - chunk.first)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    source = whole_texts(docs, id_col, text_col)
     return source.mapInArrow(judge, "doc_id long, lang_pred string, score double")
 
 

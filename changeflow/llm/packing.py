@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm import spans
-from changeflow.llm.storage import written
+from changeflow.llm.storage import whole_texts, written
 from changeflow.llm.tokens import text_encoder, with_end
 
 CAPACITY = 2048
@@ -89,7 +89,7 @@ def pack(
             columns = [*[nothing] * 5, list(windows.open), nothing, list(windows.open.values())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, schema, strict=True)], schema=schema)
 
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    source = whole_texts(docs, id_col, text_col)
     placed = written(source.mapInArrow(place, _PIECES), "packed-pieces", compression="zstd")
     moved = written(_merged(placed.where("left_open IS NOT NULL"), capacity, open_windows), "merged-windows")
     pieces = placed.where("left_open IS NULL").drop("left_open")

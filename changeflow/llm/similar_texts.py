@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm import spans
 from changeflow.llm.components import components
-from changeflow.llm.storage import written
+from changeflow.llm.storage import whole_texts, written
 
 WORDS = 5
 #: Similarity as a fraction of whole numbers, so that a pair exactly on the threshold is decided exactly.
@@ -170,10 +170,6 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def _source(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-
-
 def _described(source: DataFrame, n_words: int) -> DataFrame:
     """id, size and key of every document's set, and its bit sketch."""
 
@@ -350,7 +346,7 @@ def similar_groups(
     links reach.  Null, empty and blank texts have no shingles and link with nothing.  Rows that repeat
     an id are compared each by its own text, and other columns are ignored.
     """
-    source = _source(docs, id_col, text_col)
+    source = whole_texts(docs, id_col, text_col)
     described = written(_described(source, n_words), "shingle-sets")
     # Copies share a set, which is compared once.  Every later step works on distinct sets.
     lowest = described.where("size > 0").groupBy("key").agg(F.min_by(F.struct("id", "size", "sketch"), F.coalesce("id", F.lit(-(1 << 63)))).alias("s"))

@@ -1,11 +1,28 @@
-"""Intermediate tables in the session's shared checkpoint folder."""
+"""How operators read whole texts, and intermediate tables in the session's shared checkpoint folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.workspace import new_run_dir
 
+#: Bytes of a batch of rows that a Python worker gets at once.
+BATCH_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bounds batches by bytes, unless the session already sets a limit: 10,000 long texts would fill a worker."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
+
+
+def whole_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` (long) and ``text`` of all documents, null texts as empty ones, in batches of bounded size."""
+    limit_batches(docs.sparkSession)
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+
 
 def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Writes ``df`` once to a fresh shared folder and reads it back.

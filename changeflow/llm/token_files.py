@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm import spans
+from changeflow.llm.storage import whole_texts
 from changeflow.llm.tokens import text_encoder, with_end
 from changeflow.workspace import new_run_dir
 
@@ -70,7 +71,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     of the text, so rows that repeat one id spread over tasks.
     """
     ordered = (
-        docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+        whole_texts(docs, id_col, text_col)
         .repartitionByRange("id", F.xxhash64("text"))
         .sortWithinPartitions("id")
     )
