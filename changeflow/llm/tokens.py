@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from changeflow.llm import spans
 
 #: Distinct pieces a worker remembers before it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 
 _LETTERS = spans.byte_table((65, 90), (97, 122))
 _MARKS = spans.byte_table((33, 47), (58, 64), (91, 96), (123, 126))
@@ -53,7 +53,8 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # ascending hashes of pieces, which take far less memory than a dict
+        self.slots = np.zeros(0, np.int64)
         self.bounds = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -75,8 +76,11 @@ class TextEncoder:
         codes, distinct = pd.factorize(pieces.hash if fold is not None else ~pieces.hash)
         if len(self.slots) > CACHED_PIECES:
             self._forget()
-        slots = np.fromiter(map(self.slots.get, distinct.tolist(), [-1] * len(distinct)), np.int64, len(distinct))
-        new = np.flatnonzero(slots < 0)
+        place = np.searchsorted(self.known, distinct)
+        seen = np.append(self.known, np.uint64(0))[place] == distinct
+        seen &= place < len(self.known)
+        slots = np.append(self.slots, -1)[np.where(seen, place, len(self.slots))]
+        new = np.flatnonzero(~seen)
         if len(new):
             where = np.empty(len(distinct), np.int64)
             where[codes[::-1]] = np.arange(len(codes))[::-1]
@@ -84,7 +88,9 @@ class TextEncoder:
             texts = [raw[a:b].decode() for a, b in zip(pieces.start[at].tolist(), pieces.end[at].tolist(), strict=True)]
             ids, bounds = _flat(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
             slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
-            self.slots.update(zip(distinct[new].tolist(), slots[new].tolist(), strict=True))
+            new = new[np.argsort(distinct[new])]
+            self.known = np.insert(self.known, place[new], distinct[new])
+            self.slots = np.insert(self.slots, place[new], slots[new])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]])
             self.ids = np.concatenate([self.ids, ids])
         slot = slots[codes]
