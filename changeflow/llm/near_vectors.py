@@ -1,12 +1,14 @@
 """Finds near-duplicate embeddings by a search graph.
 
 Vectors are dealt to the nearest of a set of centres, those between centres to several, so
-that shards overlap.  In each shard a flat graph is built: every vector keeps edges to close
-vectors, pruned so that no edge leads where a kept one already leads, and to a few far ones.  A
-vector's lists from all its shards are united.  Each vector is then searched from its shard's
-medoid, greedily until it is found, and onwards through everything within reach.  Matches
-are verified in double precision.  An audit compares a sample of vectors with all others, and a
-recall below the goal makes the search wider.
+that shards overlap.  Centres within reach of each other share one shard, so that a large group of
+near copies stays together; pairs of its blocks are then searched one by one.  In each shard a flat
+graph is built: every vector keeps edges to close vectors, pruned so that no edge leads where a
+kept one already leads, and to a few far ones.  A vector's lists from all its shards are united.
+Each vector is then searched from its shard's medoid, greedily until it is found, and onwards
+through everything within reach.  Matches are verified in double precision.  An audit compares a sample of vectors with all others, and a
+recall below the goal makes the search wider.  If that does not help, every vector enters all
+shards that can hold a match and is compared with all vectors there, which misses nothing.
 """
 
 from __future__ import annotations
@@ -71,14 +73,14 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE) -> list[np.ndarray]:
     return [np.unique(np.array(x, np.int64)) for x in lists]
 
 
-def range_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, reach: float, width: int) -> np.ndarray:
-    """(query place, vector) of all vectors met with a cosine of ``reach`` or more.
+def range_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, reach: float, width: int) -> Iterator[np.ndarray]:
+    """Cosines of the queries with all vectors, in blocks of queries; -2 for vectors that the search did not meet.
 
     ``edges`` has a row of neighbours for each vector, padded with its own number.  The search starts at the
     vector nearest to the mean, opens what is among the ``width`` best so far, and goes on through everything
-    a little beyond ``reach``.
+    a little beyond ``reach``.  If that is so much that its edges outnumber the vectors, all vectors are compared.
     """
-    n, found = len(vectors), []
+    n = len(vectors)
     medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
     at_once = 8
     for begin in range(0, len(queries), 256):
@@ -89,7 +91,7 @@ def range_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, re
         waiting[:, medoid] = similar[:, medoid]
         best = np.full((len(own), width), -2, np.float32)
         best[:, 0] = similar[:, medoid]
-        live = np.arange(len(own))
+        live, passed = np.arange(len(own)), np.zeros(len(own), np.int64)
         while len(live):
             take = min(at_once, n)
             opened = np.argpartition(-waiting[live], take - 1, axis=1)[:, :take]
@@ -100,6 +102,13 @@ def range_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, re
             live, opened, useful = live[going], opened[going], useful[going]
             if not len(live):
                 break
+            passed[live] += (useful & (value[going] >= reach - 0.1)).sum(axis=1)
+            crowded = passed[live] * edges.shape[1] > n
+            if crowded.any():
+                similar[live[crowded]] = vectors[own[live[crowded]]] @ vectors.T
+                live, opened, useful = live[~crowded], opened[~crowded], useful[~crowded]
+                if not len(live):
+                    break
             waiting[live[:, None], opened] = np.where(useful, -2, waiting[live[:, None], opened])
             following = np.where(useful[:, :, None], edges[opened], opened[:, :1, None]).reshape(len(live), -1)
             new = similar[live[:, None], following] == -2
@@ -109,9 +118,24 @@ def range_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, re
             waiting[live[q], following[q, k]] = value[q, k]
             # One vector may follow from several; in the list of the best it only makes the search a little narrower.
             best[live] = -np.partition(-np.concatenate([best[live], value], axis=1), width - 1, axis=1)[:, :width]
-        q, v = np.nonzero(similar >= reach)
-        found.append(np.stack([q + begin, v], axis=1))
-    return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+        yield similar
+
+
+def compare_all(vectors: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
+    """Cosines of the queries with all vectors, in blocks of queries."""
+    for begin in range(0, len(queries), 256):
+        yield vectors[queries[begin : begin + 256]] @ vectors.T
+
+
+def groups_of(linked: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first row in ``order`` that it connects to."""
+    group = np.full(len(linked), -1)
+    for first in order:
+        ahead = np.array([first]) if group[first] < 0 else order[:0]
+        while len(ahead):
+            group[ahead] = first
+            ahead = np.flatnonzero(linked[ahead].any(axis=0) & (group < 0))
+    return group
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -119,8 +143,12 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1)
 
 
-def _fit_centres(distinct: DataFrame) -> dict[tuple, np.ndarray]:
-    """Centres of every space (label and length) of more than one shard, by a few rounds of k-means on a bounded sample."""
+def _fit_centres(distinct: DataFrame, cosine: float) -> dict[tuple, tuple[np.ndarray, np.ndarray]]:
+    """Centres of every space (label and length) of more than one shard, by a few rounds of k-means on a bounded sample.
+
+    With them comes the place of each shard's first centre: those that a chain of cosines of ``cosine`` or more
+    connects stand together and make one shard.
+    """
     sizes = distinct.groupBy("label", "length").count().where(F.col("count") > SHARD)
     spaces = {(r["label"], r["length"]): r["count"] for r in sizes.orderBy(F.desc("count")).limit(CENTRES // 2).collect()}
     total = sum(spaces.values())
@@ -144,13 +172,35 @@ def _fit_centres(distinct: DataFrame) -> dict[tuple, np.ndarray]:
             empty = np.einsum("ij,ij->i", sums, sums) < 1e-12
             sums[empty] = middle[empty]
             middle = unit_rows(sums)
-        centres[space] = middle
+        group = groups_of(middle @ middle.T >= cosine, np.arange(len(middle)))
+        order = np.argsort(group, kind="stable")
+        centres[space] = middle[order], np.unique(group[order], return_index=True)[1]
     return centres
 
 
-def _sharded(distinct: DataFrame) -> DataFrame:
+def _shards_of(own: np.ndarray, centres: np.ndarray, first: np.ndarray, reach: float | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, shard, home) of unit vectors: the nearest shards, or with ``reach`` all that can hold a vector of that cosine.
+
+    If u is nearest to centre a and v to centre b, then u(a - b) is at most (u - v)(a - b), and so at most |u - v||a - b|.
+    """
+    near = own @ centres.T
+    value = np.maximum.reduceat(near, first, axis=1)
+    home = value.argmax(axis=1)
+    if reach is None:
+        order = np.argsort(-value, axis=1)[:, : 1 + OVERLAP]
+        value = np.take_along_axis(value, order, axis=1)
+        q, k = np.nonzero(value >= value[:, :1] - MARGIN)
+        return q, order[q, k], k == 0
+    nearest = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres[nearest] @ centres.T))
+    possible = near.max(axis=1)[:, None] - near <= math.sqrt(2 - 2 * reach) * apart + 1e-6
+    q, shard = np.nonzero(np.logical_or.reduceat(possible, first, axis=1))
+    return q, shard, shard == home[q]
+
+
+def _sharded(distinct: DataFrame, centres: dict[tuple, tuple[np.ndarray, np.ndarray]], reach: float | None = None) -> DataFrame:
     """Each vector once for every shard it enters; ``home`` marks the shard where it is searched."""
-    shared = distinct.sparkSession.sparkContext.broadcast(_fit_centres(distinct))
+    shared = distinct.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,11 +213,9 @@ def _sharded(distinct: DataFrame) -> DataFrame:
                 if space not in shared.value:
                     rows, shards, homes = [*rows, own], [*shards, np.zeros(len(own), np.int64)], [*homes, np.ones(len(own), bool)]
                     continue
-                near = unit_rows(_vectors(batch.column("vector").take(pa.array(own)))) @ shared.value[space].T
-                order = np.argsort(-near, axis=1)[:, : 1 + OVERLAP]
-                value = np.take_along_axis(near, order, axis=1)
-                q, k = np.nonzero(value >= value[:, :1] - MARGIN)
-                rows, shards, homes = [*rows, own[q]], [*shards, order[q, k]], [*homes, k == 0]
+                for some in np.split(own, range(1024, len(own), 1024)):
+                    q, shard, home = _shards_of(unit_rows(_vectors(batch.column("vector").take(pa.array(some)))), *shared.value[space], reach)
+                    rows, shards, homes = [*rows, some[q]], [*shards, shard], [*homes, home]
             if rows:
                 part = batch.select(["node", "label", "length", "copies", "vector"]).take(pa.array(np.concatenate(rows)))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.concatenate(shards)), pa.array(np.concatenate(homes))], [*part.schema.names, "shard", "home"])
@@ -202,45 +250,58 @@ def _graph(members: DataFrame) -> DataFrame:
     return written(lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")), "vector-graph")
 
 
-def _found(members: DataFrame, graph: DataFrame, cosine: float, width: int) -> DataFrame:
-    """(node, links, root) for every searched vector and shard: vectors linked, copies included, and the smallest node they connect to there."""
+def _edges(nodes: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """A row of neighbours for each node by their places, padded with its own."""
+    owner = np.repeat(np.arange(len(nodes)), lists.value_lengths().fill_null(0).to_numpy())
+    order = np.argsort(nodes)
+    target = order[np.minimum(np.searchsorted(nodes[order], lists.flatten().to_numpy()), len(nodes) - 1)]
+    here = nodes[target] == lists.flatten().to_numpy()  # neighbours of other shards are not at hand
+    owner, target = owner[here], target[here]
+    size = np.bincount(owner, minlength=len(nodes))
+    edges = np.repeat(np.arange(len(nodes))[:, None], max(1, size.max(initial=0)), axis=1)
+    edges[owner, np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)] = target
+    return edges
+
+
+def _found(members: DataFrame, cosine: float, graph: DataFrame | None = None, width: int = 0) -> DataFrame:
+    """(node, links, root) for every searched vector and shard: vectors linked, copies included, and the smallest node they connect to there.
+
+    Without a graph all vectors of a shard are compared.
+    """
 
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         nodes, copies, mine = (table[c].to_numpy() for c in ("node", "copies", "mine"))
+        home = table["home"].to_numpy(zero_copy_only=False)
         exact = unit_rows(_vectors(table["vector"].combine_chunks()))
-        lists = table["neighbours"].combine_chunks()
-        owner = np.repeat(np.arange(len(nodes)), lists.value_lengths().fill_null(0).to_numpy())
-        order = np.argsort(nodes)
-        target = order[np.minimum(np.searchsorted(nodes[order], lists.flatten().to_numpy()), len(nodes) - 1)]
-        here = nodes[target] == lists.flatten().to_numpy()  # neighbours of other shards are not at hand
-        owner, target = owner[here], target[here]
-        size = np.bincount(owner, minlength=len(nodes))
-        edges = np.repeat(np.arange(len(nodes))[:, None], max(1, size.max(initial=0)), axis=1)
-        edges[owner, np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)] = target
-        queries = np.flatnonzero(table["home"].to_numpy(zero_copy_only=False))
-        pairs = range_search(exact.astype(np.float32), edges, queries, cosine - 1e-4, width)
-        a, b = queries[pairs[:, 0]], pairs[:, 1]
-        across = table["low"][0].as_py() != table["high"][0].as_py()
-        keep = (a != b) & ((mine[a] != mine[b]) | (not across))
-        a, b = a[keep], b[keep]
-        sure = np.concatenate([np.einsum("ij,ij->i", exact[a[i : i + 65536]], exact[b[i : i + 65536]]) >= cosine for i in range(0, len(a), 65536)] or [np.zeros(0, bool)])
-        a, b = a[sure], b[sure]
+        queries, short = np.flatnonzero(home), exact.astype(np.float32)
+        if "neighbours" in table.column_names:
+            blocks = range_search(short, _edges(nodes, table["neighbours"].combine_chunks()), queries, cosine - 1e-4, width)
+        else:
+            blocks = compare_all(short, queries)
+        # A large group of near copies has too many links for a list of them.
+        linked, begin = np.zeros((len(nodes), len(nodes)), bool), 0
+        for similar in blocks:
+            own = queries[begin : begin + len(similar)]
+            begin += len(similar)
+            hit = similar >= cosine
+            q, v = np.nonzero(np.abs(similar - cosine) <= 1e-4)
+            for i in range(0, len(q), 65536):
+                a, b = q[i : i + 65536], v[i : i + 65536]
+                hit[a, b] = np.einsum("ij,ij->i", exact[own[a]], exact[b]) >= cosine
+            linked[own] = hit
+        np.fill_diagonal(linked, False)
+        if table["low"][0].as_py() != table["high"][0].as_py():
+            linked &= mine[:, None] != mine
         # A link that only one of two vectors found counts for both, if the other is searched here.
-        home = table["home"].to_numpy(zero_copy_only=False)[b]
-        a, b = np.divmod(np.unique(np.concatenate([a * len(nodes) + b, (b * len(nodes) + a)[home]])), len(nodes))
-        links = np.bincount(a, copies[b], minlength=len(nodes)).astype(np.int64)
-        root = nodes.copy()
-        while len(a):  # the smallest node spreads along the links
-            before = root.copy()
-            np.minimum.at(root, a, before[b])
-            np.minimum.at(root, b, before[a])
-            if (root == before).all():
-                break
-        shown = np.union1d(queries, b)
+        linked |= linked.T & home[:, None]
+        links = np.concatenate([linked[i : i + 512] @ copies for i in range(0, len(nodes), 512)])
+        shown = np.flatnonzero(home | linked.any(axis=0))
+        root = nodes[groups_of(linked | linked.T, np.argsort(nodes))]
         return pa.table({"node": nodes[shown], "links": links[shown], "root": root[shown]})
 
-    return members.join(graph, "node").groupBy(*_GROUP).applyInArrow(search, "node long, links long, root long")
+    searched = members if graph is None else members.join(graph, "node")
+    return searched.groupBy(*_GROUP).applyInArrow(search, "node long, links long, root long")
 
 
 def recall(distinct: DataFrame, found: DataFrame, cosine: float = COSINE, audited: int = AUDITED) -> float:
@@ -285,12 +346,15 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).cast("string").alias("label"), vector.alias("vector"), node.alias("node"))
     copies = rows.where("node IS NOT NULL").groupBy("node", "label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = written(copies.withColumn("length", F.size("vector")), "distinct-vectors")
-    members = written(_sharded(distinct), "shard-members")
+    centres = _fit_centres(distinct, cosine)
+    members = written(_sharded(distinct, centres), "shard-members")
     graph = _graph(members)
     for width in WIDTHS:
-        found = written(_found(members, graph, cosine, width), "found-links")
+        found = written(_found(members, cosine, graph, width), "found-links")
         if recall(distinct, found, cosine) >= RECALL:
             break
+    else:
+        found = written(_found(_sharded(distinct, centres, cosine), cosine), "found-links")
     group = components(found.select(F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("component", "group")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = distinct.select("node", "first_id", "copies").join(links, "node", "left").join(group, "node", "left").withColumn("group", F.coalesce("group", "node"))

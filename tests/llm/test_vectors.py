@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from changeflow.llm import near_vectors as module
 from changeflow.llm.near_vectors import near_vectors
 
 COLUMNS = "vec_id long, embedding array<float>, label int, node string"
@@ -39,3 +40,23 @@ def test_unusable_vectors_link_with_nothing(spark):
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, COLUMNS)).collect()}
     assert got == {1: (2, 1), 2: (2, 1), 10: (2, 1), **{i: (0, i) for i in (3, 4, 5, 6, 7, 8, 9, 11)}}
     assert near_vectors(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_a_large_group_of_near_copies_is_linked_as_a_whole(spark):
+    rng = np.random.default_rng(5)
+    near = np.ones(16) + rng.normal(size=(6000, 16)) * 0.1
+    rows = [(i, v.tolist(), 1, "") for i, v in enumerate(near)]
+    got = near_vectors(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(5999, 0)}
+
+
+def test_a_recall_below_the_goal_ends_in_a_complete_comparison(spark, monkeypatch):
+    monkeypatch.setattr(module, "SHARD", 50)
+    monkeypatch.setattr(module, "WIDTHS", (1,))
+    monkeypatch.setattr(module, "RECALL", 1.1)
+    unit = np.random.default_rng(7).normal(size=(1500, 6)).astype(np.float32)
+    rows = [(i, v.tolist(), 1, "") for i, v in enumerate(unit)]
+    got = {r.vec_id: r.n_links for r in near_vectors(spark.createDataFrame(rows, COLUMNS)).collect()}
+    unit = module.unit_rows(unit.astype(float))
+    there = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert [got[i] for i in range(len(unit))] == there.tolist()
