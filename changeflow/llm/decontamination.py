@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm import spans
 from changeflow.llm.fm_index import FMIndex
-from changeflow.llm.storage import whole_texts
+from changeflow.llm.storage import whole_texts, written
 
 WINDOW = 10
 #: Benchmark words searched in one pass over the corpus; a larger benchmark takes several passes.
@@ -62,18 +63,18 @@ def phrases_of(item_ids: list, texts: list, window: int) -> Phrases:
     return Phrases(known, rows, (rows > 0).sum(axis=1), np.array(owners, np.int64)[order], np.searchsorted(code.reshape(-1)[order], np.arange(len(rows) + 1)))
 
 
-def _passes(benchmark: DataFrame, window: int, words_per_pass: int) -> Iterator[Phrases]:
-    """The benchmark's items in blocks of bounded size."""
+def _passes(benchmark: DataFrame, words_per_pass: int) -> Iterator[tuple[list, list]]:
+    """The benchmark's items (ids, texts) in blocks of bounded size."""
     ids, texts, size = [], [], 0
     for row in benchmark.toLocalIterator():
         ids.append(row.item_id)
         texts.append(row.text)
         size += len(row.text) // 2 + 1  # a word and the space after it
         if size >= words_per_pass:
-            yield phrases_of(ids, texts, window)
+            yield ids, texts
             ids, texts, size = [], [], 0
     if texts:
-        yield phrases_of(ids, texts, window)
+        yield ids, texts
 
 
 def _search(chunk: spans.Chunk, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -104,32 +105,68 @@ def _search(chunk: spans.Chunk, phrases: Phrases) -> tuple[np.ndarray, np.ndarra
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, words_per_pass: int = WORDS_PER_PASS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per document and pass over the benchmark: doc_id, n_words, item_ids, spans.
+    """One row per document: doc_id, n_words, item_ids, spans.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased.  A benchmark
     item (item_id, text) gives each run of ``window`` consecutive words as a phrase, or all its
     words if it has fewer.  ``item_ids`` are the distinct items with a phrase in the document and
     ``spans`` the merged word positions (from 0, last included) that phrases cover.  Null and empty
     texts have no words and match nothing; repeated rows are searched each by itself; other columns
-    are ignored.  A benchmark within ``words_per_pass`` words takes one pass.
+    are ignored.  A benchmark within ``words_per_pass`` words takes one pass; for a larger one the texts
+    are stored once with a number for each row, by which the results of the passes are put together.
     """
     source = whole_texts(docs, id_col, text_col)
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
-    passes = list(_passes(items, window, words_per_pass)) or [phrases_of([], [], window)]
-    found = None
-    for phrases in passes:
-        shared = docs.sparkSession.sparkContext.broadcast(phrases)
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            phrases = shared.value
-            for batch in batches:
-                for chunk in spans.chunks(batch.column("text")):
-                    per_text, phrase, first, last = _search(chunk, phrases)
-                    yield _rows(batch.column("id").slice(chunk.first, chunk.last - chunk.first), per_text, phrase, first, last, phrases)
-
-        part = source.mapInArrow(search, _HITS)
-        found = part if found is None else found.unionByName(part)
-    return found
+    passes = _passes(items, words_per_pass)
+    block, following = next(passes, ([], [])), next(passes, None)
+    if following is None:
+        return _hits(source, phrases_of(*block, window), _HITS)
+    source = written(source.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    found = written(_hits(source, phrases_of(*block, window), f"{_HITS}, row long"), "passages")
+    for block in chain([following], passes):
+        part = _hits(source, phrases_of(*block, window), f"{_HITS}, row long").where(F.size("spans") > 0)
+        found = found.unionByName(written(part, "passages"))
+    whole = found.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.first("n_words").alias("n_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+    )
+    return whole.drop("row").mapInArrow(_merge_spans, _HITS)
+
+
+def _hits(source: DataFrame, phrases: Phrases, schema: str) -> DataFrame:
+    """Searches the texts of ``source`` for the phrases; a column ``row`` is kept if the schema has it."""
+    shared = source.sparkSession.sparkContext.broadcast(phrases)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases = shared.value
+        for batch in batches:
+            for chunk in spans.chunks(batch.column("text")):
+                per_text, phrase, first, last = _search(chunk, phrases)
+                own = batch.slice(chunk.first, chunk.last - chunk.first)
+                found = _rows(own.column("id"), per_text, phrase, first, last, phrases)
+                yield found.append_column("row", own.column("row")) if "row" in own.schema.names else found
+
+    return source.mapInArrow(search, schema)
+
+
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins the sorted spans of each row where they overlap or touch."""
+    for batch in batches:
+        column = batch.column("spans")
+        each, size = column.flatten(), column.value_lengths().to_numpy()
+        first, last = (each.field(name).to_numpy() for name in ("first", "last"))
+        # Positions are moved apart by row, so that one running maximum serves all rows.
+        base = np.repeat(np.arange(len(batch), dtype=np.int64) << 40, size)
+        end = np.maximum.accumulate(last + base)
+        begins = np.append(True, (first + base)[1:] > end[:-1] + 1)[: len(end)]
+        start = np.flatnonzero(begins)
+        stop = np.append(start[1:], len(end))[: len(start)] - 1
+        bounds = np.searchsorted(start, np.append(0, np.cumsum(size)))
+        structs = pa.StructArray.from_arrays([pa.array(first[start]), pa.array((end - base)[stop])], names=["first", "last"])
+        merged = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), structs).cast(_SPANS)
+        yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "n_words", "item_ids"]).columns, merged], ["doc_id", "n_words", "item_ids", "spans"])
 
 
 def _rows(ids: pa.Array, per_text: np.ndarray, phrase: np.ndarray, first: np.ndarray, last: np.ndarray, phrases: Phrases) -> pa.RecordBatch:

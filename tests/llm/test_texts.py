@@ -97,3 +97,13 @@ def test_passages_equal_a_plain_search(spark, odd_docs, no_docs):
     assert got == sorted(((r.doc_id, *passages(r.text, items)) for r in odd_docs.collect()), key=str)
     assert find_passages(no_docs, benchmark).count() == 0
     assert all(not r.spans for r in find_passages(odd_docs, benchmark.limit(0)).collect())
+
+
+def test_a_benchmark_of_several_passes_gives_the_same_single_rows(spark, odd_docs):
+    words = [f"w{i % 613}x{i % 7}" for i in range(60)]
+    items = [(1, "quick brown fox jumps over the lazy dog again and again"), (2, "one two"), (3, "lazy dog again and again today")]
+    items += [(4, " ".join(words[:20])), (5, " ".join(words[15:30])), (6, " ".join(words[30:45])), (4, " ".join(words[48:60]))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    once, often = (sorted(map(str, find_passages(odd_docs, benchmark, words_per_pass=n).collect())) for n in (1000, 5))
+    assert len(once) == odd_docs.count()
+    assert often == once
