@@ -9,6 +9,7 @@ that share a passage cost no more than others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -28,6 +29,7 @@ WORDS_PER_PASS = 2_000_000
 
 #: Letters, digits and everything outside ASCII.
 IN_WORD = ~spans.byte_table((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _HITS = "doc_id long, n_words long, item_ids array<long>, spans array<struct<first: long, last: long>>"
 _SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
@@ -199,6 +201,34 @@ def _rows(ids: pa.Array, per_text: np.ndarray, phrase: np.ndarray, first: np.nda
     )
 
 
+def cut_words(text: str, covered: list) -> str:
+    """The text without its words from ``first`` to ``last`` of each span, and what stands between them."""
+    words, parts, end = [m.span() for m in re.finditer(_WORD, text)], [], 0
+    for first, last in covered:
+        parts.append(text[end : words[first][0]])
+        end = words[last][1]
+    return "".join([*parts, text[end:]])
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents with all benchmark passages cut out of their texts; those with no other words are dropped.
+
+    Texts that were cut are searched again, as the words around a passage can make up another one.
+    """
+    cut = F.udf(cut_words, "string")
+    left = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    clean = None
+    while True:
+        found = find_passages(left, benchmark, id_col="_row", text_col=text_col).where(F.size("spans") > 0)
+        hit = written(found.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans")), "passages")
+        free = left.join(hit, "_row", "left_anti").select(docs.columns)
+        clean = free if clean is None else clean.unionByName(free)
+        if hit.isEmpty():
+            return clean
+        rest = left.join(hit, "_row").withColumn(text_col, cut(text_col, "_spans")).drop("_spans")
+        left = written(rest.where(F.col(text_col).rlike(_WORD)), "cut-documents")
+
+
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document how many of its words lie in benchmark passages, and a digest of the items found."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.decontamination import find_passages
+from changeflow.llm.decontamination import without_passages
 from changeflow.llm.language import UNDETERMINED, fit_languages, identify
 from changeflow.llm.packing import pack
 from changeflow.llm.quality import fit_quality, measured, scored
@@ -50,10 +50,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
-def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    found = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.where(F.size("spans") > 0))
+def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cuts passages of the benchmark out of the documents and keeps the rest of their texts."""
+    rest = without_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ STAGES = [
     ("quality", keep_good_texts),
     ("language", keep_known_languages),
     ("near copies", keep_one_of_each_group),
-    ("benchmark passages", drop_benchmark_passages),
+    ("benchmark passages", cut_benchmark_passages),
     ("packing", pack_sequences),
 ]
 

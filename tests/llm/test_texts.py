@@ -6,7 +6,7 @@ import random
 import re
 
 from changeflow.llm.components import components
-from changeflow.llm.decontamination import find_passages
+from changeflow.llm.decontamination import find_passages, without_passages
 from changeflow.llm.similar_texts import similar_groups
 
 
@@ -107,3 +107,16 @@ def test_a_benchmark_of_several_passes_gives_the_same_single_rows(spark, odd_doc
     once, often = (sorted(map(str, find_passages(odd_docs, benchmark, words_per_pass=n).collect())) for n in (1000, 5))
     assert len(once) == odd_docs.count()
     assert often == once
+
+
+def test_only_the_passages_are_cut_out_of_a_text(spark):
+    benchmark = spark.createDataFrame([(1, "a b c d e f g h i j"), (2, "été deux")], "item_id long, text string")
+    rows = [
+        (1, "Before, it. A b c d e f g h i j! And after."),
+        (None, "été DEUX"),
+        (None, "No passage: a b c."),
+        (2, "x a b c été deux d e f g h i j y"),
+        (3, None),
+    ]
+    got = without_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, "Before, it. ! And after."), rows[2], (2, "x  y"), rows[4]], key=str)
