@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm import spans
 from changeflow.llm.storage import whole_texts, written
-from changeflow.llm.tokens import text_encoder, with_end
+from changeflow.llm.tokens import forget_encoders, text_encoder, with_end
 
 CAPACITY = 2048
 OPEN_WINDOWS = 64
@@ -70,20 +70,24 @@ def pack(
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
         windows = Windows(capacity, open_windows, TaskContext.get().partitionId() << 36)
         schema = pa.schema([(f.split()[0], pa.binary() if f.endswith("binary") else pa.int64()) for f in _PIECES.split(", ")])
-        for batch in batches:
-            for chunk in spans.chunks(batch.column("text")):
-                ids, bounds = with_end(*encoder.encode(chunk), end_id)
-                raw = ids.astype("<u4").tobytes()
-                doc_ids = batch.column("id").slice(chunk.first, chunk.last - chunk.first).to_pylist()
-                rows = []
-                for doc, first, last in zip(doc_ids, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                    for at in range(first, last, capacity):
-                        to = min(at + capacity, last)
-                        rows.append((doc, at - first, to - at, last - first, raw[4 * at : 4 * to], *windows.place(to - at), None))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+        encoder = text_encoder(tokenizer)
+        try:
+            for batch in batches:
+                for chunk in spans.chunks(batch.column("text")):
+                    ids, bounds = with_end(*encoder.encode(chunk), end_id)
+                    raw = ids.astype("<u4").tobytes()
+                    doc_ids = batch.column("id").slice(chunk.first, chunk.last - chunk.first).to_pylist()
+                    rows = []
+                    for doc, first, last in zip(doc_ids, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                        for at in range(first, last, capacity):
+                            to = min(at + capacity, last)
+                            rows.append((doc, at - first, to - at, last - first, raw[4 * at : 4 * to], *windows.place(to - at), None))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+        finally:
+            del encoder
+            forget_encoders()
         if windows.open:
             nothing = [None] * len(windows.open)
             columns = [*[nothing] * 5, list(windows.open), nothing, list(windows.open.values())]
