@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.operators.history import versions_as_of
 from changeflow.operators.keyed_table import SumTable
 from changeflow.sources.tables import read_table
 from changeflow.workspace import new_run_dir
@@ -67,8 +68,37 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str, lg_k: int = 14
     )
 
 
+def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and events per day and event type, split by the users' active flag on that day.
+
+    Loads are summed per user, day and type before they meet the users, so a user with many loads is one row
+    a day and type, and repeated ids among the users never multiply events.
+    """
+    counted = F.sum(F.coalesce("event_count", F.lit(0))).alias("event_count")
+    facts = read_table(spark, data_dir, "event_loads").groupBy(*EVENT_KEY).agg(counted)
+    statements = read_table(spark, data_dir, "user_rows").where("id IS NOT NULL")
+    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("stmt_time").cast("timestamp_ntz")))
+    versions = statements.select(F.col("id").alias("user_id"), day.alias("event_date"), "stmt_id", "is_active")
+    flags = versions_as_of(facts, versions, "user_id", "event_date", "stmt_id", ["is_active"])
+    return (
+        facts.join(flags, ["user_id", "event_date"])
+        .groupBy("event_date", "event_type", "is_active")
+        .agg(F.count("user_id").alias("users"), F.sum("event_count").alias("event_count"))
+    )
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 EVENT_COUNTS_PER_KEY_SQL = """
 SELECT user_id, event_date, event_type, CAST(sum(coalesce(event_count, 0)) AS BIGINT) AS event_count
 FROM event_loads GROUP BY user_id, event_date, event_type"""
+
+DAILY_ACTIVITY_BY_FLAG_SQL = """
+WITH fact AS (
+  SELECT f.*, (SELECT max({'s': stmt_id, 'a': is_active}) FROM user_rows u
+               WHERE u.id = f.user_id AND CAST(u.stmt_time AT TIME ZONE 'UTC' AS DATE) <= f.event_date) AS v
+  FROM event_loads f
+)
+SELECT event_date, event_type, v.a AS is_active, count(DISTINCT user_id) AS users,
+       CAST(sum(coalesce(event_count, 0)) AS BIGINT) AS event_count
+FROM fact GROUP BY 1, 2, 3"""

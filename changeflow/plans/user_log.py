@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions import wire
-from changeflow.functions.envelope import ORIGIN_FIELDS, USER_ENVELOPE, USER_IMAGE, flatten, row_image
+from changeflow.functions.envelope import (
+    ORIGIN_FIELDS,
+    USER_ENVELOPE,
+    USER_IMAGE,
+    epoch_millis_to_ntz,
+    flatten,
+    from_tables,
+    row_image,
+)
+from changeflow.operators.history import ordered_images, version_spans
 from changeflow.sources import topic
 from changeflow.sources.replay import LogReplay
 from changeflow.sources.tables import read_table
@@ -128,6 +137,14 @@ def cdc_to_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def user_history(spark: SparkSession, data_dir: str, ranges: int | None = None) -> DataFrame:
+    """Every version of each user of ods.users with the time span in which it held."""
+    committed = F.when(F.col("source")["ts_ms"] != 0, epoch_millis_to_ntz(F.col("source")["ts_ms"]))
+    changes, order = ordered_images(from_tables(_log(spark, data_dir), USERS_TABLE), USER_FIELDS, committed)
+    spans = version_spans(changes, "id", order, USER_FIELDS[1:], "_deleted", "_time", ranges)
+    return spans.withColumn("birthdate", F.date_from_unix_date("birthdate"))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 # Each statement restates a job's result over the raw ``user_log`` table.
 
@@ -209,3 +226,27 @@ QUALIFY row_number() OVER (
   ORDER BY CASE WHEN op = 'r' THEN 0 ELSE 1 END DESC,
            TRY_CAST(string_split(source.file, '.')[-1] AS BIGINT) DESC, source.pos DESC, source."row" DESC,
            {_MESSAGE} DESC) = 1"""
+
+USER_VERSION_SPANS_SQL = f"""
+WITH ch AS (SELECT DISTINCT * FROM user_log WHERE source.db = 'ods' AND source."table" = 'users'),
+img AS (
+  SELECT {_IMG} AS i, op, CASE WHEN source.ts_ms <> 0 THEN make_timestamp(source.ts_ms * 1000) END AS held_from,
+         row_number() OVER (PARTITION BY ({_IMG}).id ORDER BY CASE WHEN op = 'r' THEN 0 ELSE 1 END,
+           TRY_CAST(string_split(source.file, '.')[-1] AS BIGINT) NULLS FIRST, source.pos NULLS FIRST,
+           source."row" NULLS FIRST, op) AS n
+  FROM ch WHERE {_IMG} IS NOT NULL
+), seen AS (
+  SELECT *, lag(op) OVER w AS last_op, lag(i) OVER w AS last FROM img WINDOW w AS (PARTITION BY i.id ORDER BY n)
+), ev AS (
+  SELECT *, op <> 'd' AND (last_op IS NULL OR last_op = 'd' OR last.username IS DISTINCT FROM i.username
+    OR last.email IS DISTINCT FROM i.email OR last.birthdate IS DISTINCT FROM i.birthdate
+    OR last.is_active IS DISTINCT FROM i.is_active) AS starts
+  FROM seen
+), span AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER w AS version_no, lead(held_from) OVER w AS held_to, lead(n) OVER w AS next_n
+  FROM ev WHERE starts OR op = 'd' WINDOW w AS (PARTITION BY i.id ORDER BY n)
+)
+SELECT i.id, CAST(version_no AS BIGINT) AS version_no, i.username, i.email,
+       CAST(DATE '1970-01-01' + i.birthdate AS DATE) AS birthdate, i.is_active, held_from AS valid_from,
+       held_to AS valid_to, next_n IS NULL AS is_current
+FROM span WHERE starts"""

@@ -90,3 +90,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` as a stream of its files; by default a run takes all that are there in one micro-batch."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # A stream takes a table that is a single file only by a pattern; this one matches the table alone.
+    return reader.parquet(f"{table_path(data_dir, name)[:-1]}[t]")
