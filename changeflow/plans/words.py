@@ -17,7 +17,8 @@ from changeflow.sources import fs
 from changeflow.sources.datagen import words_for
 from changeflow.sources.replay import LogReplay, arrival_groups_by_range
 from changeflow.sources.tables import WORD_FEED, read_table
-from changeflow.streaming.runner import batches_into
+from changeflow.streaming.runner import batches_into, run_available
+from changeflow.streaming.word_changes import ChangelogSink, word_changes
 from changeflow.streaming.word_count import run_word_count, word_count_table
 from changeflow.workspace import new_run_dir
 
@@ -103,6 +104,14 @@ def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog of :func:`word_count_changelog`, emitted by a running stream of the word files."""
+    replay = feed_replay(spark, data_dir, "stream_word_count_changelog")
+    sink = ChangelogSink(f"{replay.run}/changes")
+    replay.run_with_restart(lambda stream, checkpoint: run_available(word_changes(stream), checkpoint, foreach_batch=sink))
+    return sink.read(spark)
+
+
 def append_once(target: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function appending each micro-batch once to a table folder.
 
