@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.latest import latest_per_key
-from changeflow.operators.ordering import previous_row
+from changeflow.operators.ranges import in_ranges, with_neighbours
 
 
 def versions_as_changelog(
@@ -26,16 +26,14 @@ def versions_as_changelog(
     batch_col: str,
     start_batch: int,
     seq_col: str,
-    bucket_rows: int = 1 << 16,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Changelog of the versions in ``rows`` from ``start_batch`` on.
 
     The versions standing at the start batch come from the latest row per
     key among batches up to it (an aggregation with map-side combine).
-    Each later write finds the version it replaced with a bucketed lag:
-    rows are cut into buckets of at most ``bucket_rows`` consecutive
-    ``seq_col`` values per batch, so a key written very often is spread over
-    many tasks.  Output columns: ``row_kind``, ``seq`` (the causing write's
+    Each later write finds the version it replaced within ranges of equal
+    size, so a key written very often is spread over many tasks.  Output columns: ``row_kind``, ``seq`` (the causing write's
     ``seq_col``; null for rows standing at the start), the key and
     ``fields``; rows come in write order, ``-U`` before ``+U``.
     """
@@ -48,8 +46,7 @@ def versions_as_changelog(
         *fields,
         F.lit(0).alias("_rank"),
     )
-    bucket = F.struct(batch.alias("b"), F.floor(F.col(seq_col) / F.lit(bucket_rows)).alias("s"))
-    linked = previous_row(rows, key, order, fields, bucket)
+    linked = with_neighbours(in_ranges(rows, key, order, ranges), key, order, F.struct(*fields), before="_prev")
     later = linked.where(batch > start_batch)
     had_prev = F.col("_prev").isNotNull()
     old = F.struct(

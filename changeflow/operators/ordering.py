@@ -10,9 +10,9 @@ each right-half item, the left-half items that come later in the second
 ordering are a running count over the block sorted by the second ordering.
 
 Each item is expanded once per level (``log2`` of its group's size), so the
-whole count is one shuffle and one sort, and the work per group grows as
-``n log n``.  Low levels split a large group into many small blocks that
-run in parallel.
+work per group grows as ``n log n``.  Numbers and running counts come from
+ranges of equal size with counts carried between them, so neither a group with
+most of the items nor its largest blocks go to one task.
 """
 
 from __future__ import annotations
@@ -22,12 +22,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.operators.ranges import in_ranges, with_running_count
+from changeflow.operators.skew import left_join_spread
+
 
 def inversions_per_group(
     items: DataFrame,
     group: Sequence[str],
     first: Sequence[Column],
     second: Sequence[Column],
+    ranges: int | None = None,
 ) -> DataFrame:
     """Per group: ``items`` (count) and ``inversions``.
 
@@ -35,90 +39,38 @@ def inversions_per_group(
     strictly the other way.  Pairs tied on ``first`` are never inverted
     (ties are broken by ``second``); ``second`` must not tie.
     """
-    group = list(group)
-    by_first = Window.partitionBy(*group).orderBy(*first, *second)
-    by_second = Window.partitionBy(*group).orderBy(*second)
-    sizes = items.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    positions = items.select(
-        *group,
-        (F.row_number().over(by_first) - 1).alias("_p"),
-        (F.row_number().over(by_second) - 1).alias("_a"),
-    )
-    same = None
-    for g in group:
-        c = positions[g].eqNullSafe(sizes[g])
-        same = c if same is None else same & c
-    ranked = positions.join(sizes, same).select(*[positions[g] for g in group], "_p", "_a", "_n")
+    group, order = list(group), ["_first", "_second"]
+    rows = items.select(*group, F.struct(*first).alias("_first"), F.struct(*second).alias("_second"))
+    numbered = with_running_count(in_ranges(rows, group, order, ranges), group, order, F.lit(True), "_p")
+    numbered = numbered.select(F.struct(*group).alias("_group"), "_second", (F.col("_p") - 1).alias("_p"))
+    sizes = numbered.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
     levels = F.greatest(F.ceil(F.log2(F.col("_n").cast("double"))).cast("int"), F.lit(1))
-    expanded = ranked.select(
-        *group,
-        "_p",
-        "_a",
-        "_n",
-        F.explode(F.sequence(F.lit(0), levels - 1)).alias("_k"),
-    ).select(
-        *group,
-        "_a",
-        "_n",
-        "_k",
-        F.expr("shiftright(_p, _k + 1)").alias("_block"),
-        (F.expr("shiftright(_p, _k)") % 2 == 0).alias("_left"),
-    )
-    w = Window.partitionBy(*group, "_k", "_block").orderBy("_a")
-    left_flag = F.col("_left").cast("long")
-    counted = expanded.select(
-        *group,
-        "_n",
-        "_left",
-        F.sum(left_flag).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_lefts"),
-        F.coalesce(F.sum(left_flag).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-    )
-    crossing = F.when(~F.col("_left"), F.col("_lefts") - F.col("_before")).otherwise(F.lit(0))
-    return counted.groupBy(*group).agg(
-        F.max("_n").alias("items"),
-        F.sum(crossing).cast("long").alias("inversions"),
-    )
-
-
-def previous_row(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    payload: Sequence[str],
-    bucket: Column,
-) -> DataFrame:
-    """Each row with ``_prev``: the payload of the row before it in ``order`` within its key.
-
-    ``bucket`` cuts a key's rows into consecutive pieces of bounded size (it
-    must rise with ``order``), so no task holds a whole key: a window finds
-    the previous row inside each (key, bucket), a table of each bucket's
-    last row supplies it for the first row of the next non-empty bucket.
-    """
-    key = list(key)
-    staged = rows.withColumn("_bucket", bucket)
-    ordered = [F.col(c) for c in order]
-    value = F.struct(*[F.col(c) for c in payload])
-    local = Window.partitionBy(*key, "_bucket").orderBy(*ordered)
-    with_local = staged.select(
-        "*",
-        F.lag(value).over(local).alias("_prev_local"),
-        (F.row_number().over(local) == 1).alias("_first_in_bucket"),
+    halves = (
+        left_join_spread(numbered, sizes, "_group")
+        .select("_group", "_p", "_second", F.explode(F.sequence(F.lit(0), levels - 1)).alias("_k"))
+        .select(
+            "_group",
+            "_second",
+            "_k",
+            F.expr("shiftright(_p, _k + 1)").alias("_block"),
+            (F.expr("shiftright(_p, _k)") % 2 == 0).alias("_left"),
+        )
     )
-    tails = staged.groupBy(*key, "_bucket").agg(
-        F.max(F.struct(F.struct(*ordered).alias("o"), value.alias("v"))).alias("_tail")
+    block = ["_group", "_k", "_block"]
+    counted = with_running_count(in_ranges(halves, block, ["_second"], ranges), block, ["_second"], F.col("_left"), "_lefts_before")
+    right = F.when(F.col("_left"), 0).otherwise(1)
+    per_block = counted.groupBy(*block).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(right).alias("_rights"), F.sum(right * F.col("_lefts_before")).alias("_in_order")
     )
-    across = Window.partitionBy(*key).orderBy("_bucket")
-    bridges = tails.select(*key, "_bucket", F.lag(F.col("_tail.v")).over(across).alias("_prev_tail"))
-    cond = None
-    for k in key:
-        c = with_local[k].eqNullSafe(bridges[k])
-        cond = c if cond is None else cond & c
-    cond = cond & (with_local["_bucket"] == bridges["_bucket"])
-    joined = with_local.join(bridges, cond, "left").select(
-        with_local["*"], bridges["_prev_tail"]
+    pairs = F.col("_rights") * (F.col("_n") - F.col("_rights"))
+    return (
+        per_block.groupBy("_group")
+        .agg(
+            F.sum(F.when(F.col("_k") == 0, F.col("_n"))).alias("items"),
+            F.sum(pairs - F.col("_in_order")).cast("long").alias("inversions"),
+        )
+        .select("_group.*", "items", "inversions")
     )
-    prev = F.when(F.col("_first_in_bucket"), F.col("_prev_tail")).otherwise(F.col("_prev_local"))
-    return joined.withColumn("_prev", prev).drop("_bucket", "_prev_local", "_first_in_bucket", "_prev_tail")
 
 
 def last_set_before(
@@ -130,9 +82,9 @@ def last_set_before(
 ) -> DataFrame:
     """Add ``_before_<name>``: per key, the last non-null ``values[name]`` among earlier rows.
 
-    Rows are ordered by the unique ``order`` column.  As in
-    :func:`previous_row`, a window runs inside bounded buckets of a key's
-    rows and each bucket's last non-null values, carried across buckets,
+    Rows are ordered by the unique ``order`` column.  ``bucket`` cuts a
+    key's rows into consecutive pieces of bounded size.  A window runs inside
+    each, and a bucket's last non-null values, carried across buckets,
     cover the rows whose bucket has no earlier value.
     """
     key = list(key)

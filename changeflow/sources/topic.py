@@ -50,8 +50,8 @@ def publish(
     key: str = "key",
     value: str = "value",
     headers: list[str] | None = None,
-) -> None:
-    """Append ``records`` (``key``, ``value``) to the topic folder as batch ``batch_id``, once.
+) -> bool:
+    """Append ``records`` (``key``, ``value``) to the topic folder as batch ``batch_id``, once; False if it was there.
 
     Offsets rise with the batch id and, within a batch, with the record's
     position; they are unique but have gaps.  A batch is published by at most
@@ -61,7 +61,7 @@ def publish(
     k, v = F.col(key).cast("string"), F.col(value).cast("string")
     # The lower bits of this id count the rows of a task.
     place = F.monotonically_increasing_id().bitwiseAND(F.lit(OFFSETS_PER_TASK - 1))
-    fs.write_once(
+    return fs.write_once(
         records.coalesce(MOST_TASKS).select(
             F.lit(topic).alias("topic"),
             partition_of(k, v, partitions).alias("partition"),

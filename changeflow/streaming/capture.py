@@ -7,16 +7,17 @@ encoded batch is computed once and sent to every sink: the topic folder
 and, optionally, a labelled console log.  Sinks write once per batch id, so
 a replayed micro-batch adds no copies.
 
-With ``dedup`` on, exact redeliveries of an envelope publish once: each
-message carries the SHA-256 of its envelope, and a batch drops envelopes
-whose digest the topic already holds.
+With ``dedup`` on, exact redeliveries of an envelope publish once: the stream
+keeps the SHA-256 of every envelope in its state, partitioned by digest, and looks up only
+those of a micro-batch there.  At scale, give the session the RocksDB state store, which
+does not hold the digests in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,15 @@ from changeflow.streaming.runner import run_available, start_continuous
 TOPIC = "Login-User"
 
 
+def _digest(envelopes: DataFrame) -> Column:
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in envelopes.columns])), 256)
+
+
+def without_redeliveries(envelopes: DataFrame) -> DataFrame:
+    """The first copy of each envelope of a stream, across all its micro-batches."""
+    return envelopes.withColumn("_digest", _digest(envelopes)).dropDuplicates(["_digest"]).drop("_digest")
+
+
 def encode_changes(envelopes: DataFrame) -> DataFrame:
     """(key, value, msg_id) per envelope.
 
@@ -35,9 +45,8 @@ def encode_changes(envelopes: DataFrame) -> DataFrame:
     ``msg_id`` the SHA-256 of the whole envelope, which tells exact
     redeliveries apart from distinct changes with equal messages.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in envelopes.columns])), 256)
     flat = flatten(
-        envelopes.withColumn("msg_id", digest), USER_IMAGE.fieldNames(), event_fields=("msg_id", "op", "ts_ms")
+        envelopes.withColumn("msg_id", _digest(envelopes)), USER_IMAGE.fieldNames(), event_fields=("msg_id", "op", "ts_ms")
     )
     text = wire.stringify(flat, "msg_id")
     return text.select(F.col("id").alias("key"), wire.encode(text).alias("value"), "msg_id")
@@ -51,7 +60,6 @@ class CaptureSink:
         topic_dir: str,
         tables: Sequence[str] | None = ("ods.users",),
         console_dir: str | None = None,
-        dedup: bool = False,
         drop_missing_image: bool = False,
         partitions: int = 2,
         topic_name: str = TOPIC,
@@ -60,34 +68,21 @@ class CaptureSink:
         self.topic_dir = topic_dir.rstrip("/")
         self.tables = tables
         self.console_dir = console_dir
-        self.dedup = dedup
         self.drop_missing_image = drop_missing_image
         self.partitions = partitions
         self.topic_name = topic_name
         self.echo = echo
 
-    def messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def messages(self, batch: DataFrame) -> DataFrame:
         envelopes = from_tables(batch, self.tables) if self.tables is not None else batch
         if self.drop_missing_image:
             envelopes = envelopes.where(row_image().isNotNull())
-        if self.dedup:
-            envelopes = envelopes.dropDuplicates()
-        encoded = encode_changes(envelopes)
-        if self.dedup:
-            spark = batch.sparkSession
-            if fs.glob_names(spark, f"{self.topic_dir}/batch=*/attempt=*/_SUCCESS"):
-                ids = T.StructType([T.StructField("msg_id", T.StringType())])
-                seen = (
-                    topic.read_topic(spark, self.topic_dir, ids)
-                    .where(F.col("batch") != F.lit(str(batch_id)))
-                    .select("msg_id")
-                )
-                encoded = encoded.join(seen, "msg_id", "left_anti")
-        return encoded
+        return encode_changes(envelopes)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        encoded = self.messages(batch, batch_id).persist()
-        topic.publish(encoded, self.topic_dir, self.topic_name, batch_id, self.partitions, headers=["msg_id"])
+        encoded = self.messages(batch).persist()
+        if not topic.publish(encoded, self.topic_dir, self.topic_name, batch_id, self.partitions, headers=["msg_id"]):
+            encoded.write.format("noop").mode("overwrite").save()  # published before a stop; the stream's state still has to move on
         if self.console_dir is not None:
             fs.write_once(
                 encoded.select(F.concat(F.lit(wire.CONSOLE_LABEL), F.col("value")).alias("value")),
@@ -114,6 +109,8 @@ def run_capture(
     console_dir: str | None = None,
     continuous: bool = False,
     interval: str = "5 seconds",
+    tables: Sequence[str] | None = ("ods.users",),
+    dedup: bool = False,
     **options,
 ):
     """Capture job entry point: envelopes stream in, messages go to the topic folder.
@@ -122,7 +119,9 @@ def run_capture(
     schema.  Backfills run until the input is drained; ``continuous`` keeps
     the job running with a checkpoint every ``interval``.
     """
-    sink = CaptureSink(topic_dir, console_dir=console_dir, **options)
+    if dedup:
+        source = without_redeliveries(from_tables(source, tables) if tables is not None else source)
+    sink = CaptureSink(topic_dir, tables, console_dir=console_dir, **options)
     if continuous:
         return start_continuous(source, checkpoint, foreach_batch=sink, interval=interval)
     run_available(source, checkpoint, foreach_batch=sink)

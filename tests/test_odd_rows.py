@@ -138,13 +138,14 @@ def _brute_inversions(items):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5)), min_size=1, max_size=40, unique_by=lambda t: t))
-def test_inversions_match_brute_force(spark, pairs):
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5)), min_size=1, max_size=40, unique_by=lambda t: t), st.sampled_from([None, 3]))
+def test_inversions_match_brute_force(spark, pairs, ranges):
     # Arrivals are made unique by their list position; positions may tie.
     rows = [(g, p, i) for i, (g, p) in enumerate(pairs)]
     random.Random(1).shuffle(rows)
     df = spark.createDataFrame(rows, "g int, p int, a int")
-    got = {r["g"]: (r["items"], r["inversions"]) for r in inversions_per_group(df, ["g"], [F.col("p")], [F.col("a")]).collect()}
+    counted = inversions_per_group(df, ["g"], [F.col("p")], [F.col("a")], ranges)
+    got = {r["g"]: (r["items"], r["inversions"]) for r in counted.collect()}
     for g in {r[0] for r in rows}:
         items = [(p, a) for gg, p, a in rows if gg == g]
         assert got[g] == (len(items), _brute_inversions(items))
@@ -179,13 +180,13 @@ def test_word_count_changelog_example(spark, tmp_path):
 @settings(max_examples=6, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3)), min_size=1, max_size=40), st.integers(1, 4))
 def test_previous_row_matches_a_sorted_scan(spark, rows, width):
-    from changeflow.operators.ordering import previous_row
+    from changeflow.operators.ranges import in_ranges, with_neighbours
 
     # Made-up writes for the test: (key, batch); the list position is the unique sequence.
     data = [(k, b, i, f"v{i}") for i, (k, b) in enumerate(rows)]
     df = spark.createDataFrame(data, "k int, b int, seq long, v string")
-    bucket = F.struct(F.col("b"), F.floor(F.col("seq") / F.lit(width)))
-    got = {r["seq"]: (r["_prev"]["v"] if r["_prev"] else None) for r in previous_row(df, ["k"], ["b", "seq"], ["v"], bucket).collect()}
+    placed = in_ranges(df, ["k"], ["b", "seq"], width)
+    got = {r["seq"]: r["_before"] for r in with_neighbours(placed, ["k"], ["b", "seq"], F.col("v")).collect()}
     want = {}
     for k in {d[0] for d in data}:
         ordered = sorted((d for d in data if d[0] == k), key=lambda d: (d[1], d[2]))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions import wire
-from changeflow.functions.envelope import USER_ENVELOPE, flatten
+from changeflow.functions.envelope import ORDER_ENVELOPE, ORDER_IMAGE, USER_ENVELOPE, flatten
+from changeflow.operators.cdc import snapshot_then_changes
 from changeflow.operators.keyed_table import KeyedTable
 from changeflow.operators.layout import count_above, write_bucketed
 from changeflow.operators.summaries import amount_stats, day_string, order_totals
 from changeflow.plans.orders import ORDER_COLUMNS, orders_table
 from changeflow.sources.literal import coerce_rows
+from changeflow.streaming.mirror import MirrorSink, mirror_table
 from changeflow.workspace import new_run_dir
 
 
@@ -146,10 +148,20 @@ def test_flat_message_matches_the_documented_shape(spark):
     assert field == "user_1"
 
 
-def test_source_names_with_dots_and_nulls_keep_their_folders():
-    from changeflow.streaming.multi import folder_of, pair_of
+def test_tables_of_one_mirror_stay_apart_and_share_a_write(spark):
+    """Made-up changes of one order id in 100 tables, some with dots or nulls in their names."""
+    pairs = [("a.b", "c"), ("a", "b.c"), (None, "t"), ("t", None), *[("db", f"t{i}") for i in range(96)]]
+    rows = [("c", 0, None, (1, i, 1, 0, None), ("v", "mysql", "n", 0, "false", *pair, 1, "bin.1", 4, 0)) for i, pair in enumerate(pairs)]
+    names = [T.StructField("db", T.StringType()), T.StructField("table", T.StringType())]
+    table = mirror_table(spark, new_run_dir(spark, "tables"), ORDER_IMAGE, ["db", "table", "order_id"], names)
+    source = [F.col("source")[n.name].alias(n.name) for n in names]
+    MirrorSink(table, None, ORDER_IMAGE.fieldNames(), source)(spark.createDataFrame(rows, ORDER_ENVELOPE), 0)
+    assert table.commits() == [(0, 0)]
+    assert {(r.db, r.table): r.user_id for r in table.snapshot().collect()} == {pair: i for i, pair in enumerate(pairs)}
 
-    pairs = [("a.b", "c"), ("a", "b.c"), (None, "t"), ("_none", "t"), ("ods", "orders_tmp"), ("é =", "")]
-    assert [pair_of(folder_of(p)) for p in pairs] == pairs
-    assert len({folder_of(p) for p in pairs}) == len(pairs)
-    assert folder_of(("ods", "orders_tmp")) == "ods.orders_tmp"
+
+def test_a_change_without_commit_time_comes_after_the_snapshot(spark):
+    """Two made-up inserts, one before the cut and one whose commit time is unknown."""
+    rows = [("c", 0, None, (i, i, 1, 0, None), ("v", "mysql", "n", ts, "false", "ods", "orders", 1, "bin.1", i, 0)) for i, ts in ((1, 5), (2, None))]
+    found = snapshot_then_changes(spark.createDataFrame(rows, ORDER_ENVELOPE), "order_id", ORDER_IMAGE.fieldNames(), 10)
+    assert sorted((r.op, r.order_id) for r in found.collect()) == [("c", 2), ("r", 1)]
