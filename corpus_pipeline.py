@@ -28,6 +28,20 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(written(rejected.select("doc_id").distinct(), "rejected-documents"), "doc_id", "left_anti").select(docs.columns)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Documents under ids of their own: rows without doc_id or with one that repeats get new ids below all others.
+
+    Stages drop documents by id, so a shared one would take other texts along.
+    """
+    shared = written(docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"), "shared-ids")
+    if shared.isEmpty():
+        return docs
+    lowest = docs.agg(F.least(F.min("doc_id"), F.lit(0))).first()[0]
+    same = docs["doc_id"].eqNullSafe(shared["doc_id"])
+    renamed = docs.join(shared, same, "left_semi").withColumn("doc_id", (F.lit(lowest - 1) - F.monotonically_increasing_id()).cast("long"))
+    return docs.join(shared, same, "left_anti").unionByName(written(renamed, "renamed-documents"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality model, learned from the labelled ones, places below its bar."""
     measures = written(measured(docs), "text-measures")
@@ -72,7 +86,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents table."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = with_own_ids(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
