@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import ctypes
-import gc
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +34,3 @@ def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def give_back_memory() -> None:
-    """Returns a worker's free memory to the system, where its C library can; it would keep it for later tasks."""
-    gc.collect()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim is not None:
-        trim(0)

@@ -17,7 +17,6 @@ import pandas as pd
 from tokenizers import Tokenizer
 
 from changeflow.llm import spans
-from changeflow.llm.storage import give_back_memory
 
 #: Distinct pieces a worker remembers before it starts afresh.
 CACHED_PIECES = 1_000_000
@@ -113,12 +112,6 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def forget_encoders() -> None:
-    """Ends what :func:`text_encoder` keeps, for jobs whose workers go on with other memory-hungry steps."""
-    text_encoder.cache_clear()
-    give_back_memory()
-
-
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Appends ``end_id`` to every text's ids."""
     n = len(bounds) - 1
