@@ -3,15 +3,18 @@
 Words score for the main text and tags against it, each kind of tag by how much rarer it
 is inside main texts.  The weights are learned from pages that mark their main text
 themselves.  One pass over a page finds the contiguous region of the greatest sum.  Elements
-that never hold main text, such as menus, forms and reader comments, are left out of the
-region wherever they stand.
+that hold no main text, such as menus, forms and reader comments, are left out of the
+region wherever they stand; one that holds the article or most of the words is a wrapper
+and stays, whatever its name.
 """
 
 import html
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,17 +33,23 @@ _MARKUP = re.compile(
 _NAME = re.compile(r"</?([a-zA-Z][\w-]*)")
 _ROLES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
-#: Elements that are never part of the main text.
+#: Elements that are never part of the main text, save a form around most of the page.
 ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
-#: Words in class, id and role that mark such elements.
+#: Words in class, id and role that mark such elements, unless the name says what a wrapper has or lacks, as in "with-sidebar".
 _ASIDE_ROLES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|signup"
-    r"|sidebar|menu|nav\w*|breadcrumbs?|header|masthead|footer|comments?|disqus|respond|share|sharing|social|related|recommend\w*|widget|complementary"
+    r"|sidebar|menu|nav\w*|breadcrumbs?|header|masthead|footer|share|sharing|social|related|recommend\w*|widget|complementary"
     r"|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+_COMMENT_ROLES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond)(?:$|[\s_-])", re.IGNORECASE)
+_WRAPPER_ROLES = re.compile(r"\S*(?:\b|_)(?:with|without|has|no)[_-]\S*|comments?-(?:open|closed)|(?:article|entry|post|content|story|page)[_-]+header", re.IGNORECASE)
+#: A marked element with more than this share of the page's words is taken for a wrapper and judged by what it holds.
+#: Readers often write more than the author did, so comments need a greater share.
+WRAPPER_SHARE, COMMENTS_SHARE = 0.5, 0.9
 #: Elements that mark the main text.
 MAIN = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements inside a line of text; all others end a block.
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
@@ -52,6 +61,7 @@ WORD, ANY_TAG, LEFT_OUT = "word", "tag", "aside"
 _IN_TEXT = {
     *_INLINE, "p", "br", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre",
     "table", "thead", "tbody", "tr", "td", "th", "caption", "figure", "figcaption", "img", "picture", "hr",
+    "header", "hgroup",  # those of an article; a site's own are left out
 }
 #: Weights of kinds that no labelled page has, in words: tags of running text, elements left out, and all other tags.
 DEFAULT_WEIGHTS = {WORD: 1.0, ANY_TAG: -3.0, LEFT_OUT: -1.0} | {slash + tag: -0.1 for tag in _IN_TEXT for slash in ("", "/")}
@@ -59,33 +69,64 @@ DEFAULT_WEIGHTS = {WORD: 1.0, ANY_TAG: -3.0, LEFT_OUT: -1.0} | {slash + tag: -0.
 
 def parts(page: str) -> Iterator[tuple[str, str, bool]]:
     """(tag or "", text, whether it can be main text) of a page in order; an element left out gives its tag once."""
-    at, inside, depth = 0, "", 0
+    pieces = _pieces(page)
+    last = _element_ends([tag for tag, _ in pieces])
+    words = [0, *accumulate(0 if tag else len(text.split()) for tag, text in pieces)]
+    held = lambda i: words[last[i] + 1] - words[i]
+    articles = [i for i in last if pieces[i][0] in MAIN and not _roles(pieces[i][1], _COMMENT_ROLES)]
+    article = max(articles, key=held, default=-1)
+    main_until = left_until = -1
+    for i, (tag, text) in enumerate(pieces):
+        if i <= left_until:
+            if not tag:
+                yield "", text, False
+            continue
+        if i in last and tag not in ("html", "body") and not i <= article <= last[i]:
+            comments = _roles(text, _COMMENT_ROLES)
+            aside = tag in ASIDE or (tag == "header" and i > main_until) or (tag not in MAIN | _HEADINGS and _roles(text, _ASIDE_ROLES))
+            never = tag in ASIDE and tag != "form"
+            if never or ((comments or aside) and held(i) <= words[-1] * (COMMENTS_SHARE if comments else WRAPPER_SHARE)):
+                left_until = last[i]
+                yield LEFT_OUT, "", False
+                continue
+        if i in last and tag in MAIN:
+            main_until = max(main_until, last[i])
+        yield tag, "" if tag else text, True
+
+
+def _pieces(page: str) -> list[tuple[str, str]]:
+    """("", text) and (tag, its markup) of a page in order, without comments, scripts and the like."""
+    pieces, at = [], 0
     for match in _MARKUP.finditer(page):
         if match.start() > at:
-            yield "", page[at : match.start()], not inside
+            pieces.append(("", page[at : match.start()]))
         at = match.end()
         name = _NAME.match(match[0])
-        if match[1] or not name:
-            continue
-        tag, closing = name[1].lower(), match[0][1] == "/"
-        if inside and tag in MAIN and not closing:  # the element was never closed
-            inside = ""
-        if inside:
-            if tag == inside:
-                depth += -1 if closing else 1
-                inside = inside if depth else ""
-            continue
-        if not closing and tag not in _EMPTY and tag not in MAIN and tag not in ("html", "body") and (tag in ASIDE or _marked_aside(match[0])):
-            inside, depth = tag, 1
-            yield LEFT_OUT, "", False
-        else:
-            yield ("/" if closing else "") + tag, "", True
+        if name and not match[1]:
+            pieces.append((("/" if match[0][1] == "/" else "") + name[1].lower(), match[0]))
     if at < len(page):
-        yield "", page[at:], not inside
+        pieces.append(("", page[at:]))
+    return pieces
+
+
+def _element_ends(tags: list[str]) -> dict[int, int]:
+    """Where the element that each opening tag begins ends; one that is never closed ends before the next main text."""
+    last, opened = {}, defaultdict(list)
+    for i, tag in enumerate(tags):
+        if tag.startswith("/"):
+            if opened[tag[1:]]:
+                last[opened[tag[1:]].pop()] = i
+        elif tag and tag not in _EMPTY:
+            if tag == "p" and opened["p"]:  # a paragraph ends where the next one begins
+                last[opened["p"].pop()] = i - 1
+            opened[tag].append(i)
+    mains = [i for i, tag in enumerate(tags) if tag in MAIN] + [len(tags)]
+    return last | {i: mains[bisect_right(mains, i)] - 1 for places in opened.values() for i in places}
 
 
-def _marked_aside(tag: str) -> bool:
-    return any(_ASIDE_ROLES.search(a or b or c) for a, b, c in _ROLES.findall(tag))
+def _roles(tag: str, pattern: re.Pattern) -> bool:
+    """Whether a class, id or role of the tag has a word of the pattern."""
+    return any(pattern.search(_WRAPPER_ROLES.sub(" ", a or b or c)) for a, b, c in _ROLES.findall(tag))
 
 
 def count_labelled(page: str) -> tuple[Counter, Counter]:
@@ -122,7 +163,7 @@ def learn_weights(pages: DataFrame, most_pages: int = TRAINING_PAGES, html_col:
         yield pa.RecordBatch.from_arrays(columns, ["kind", "inside", "outside"])
 
     totals = sample.mapInArrow(count, "kind string, inside long, outside long").groupBy("kind").agg(F.sum("inside"), F.sum("outside"))
-    rows = [tuple(r) for r in totals.orderBy(F.desc(F.col("sum(inside)") + F.col("sum(outside)"))).limit(1000).collect()]
+    rows = [tuple(r) for r in totals.collect()]  # kinds of tag in the sample
     if not any(a for _, a, _ in rows):
         return dict(DEFAULT_WEIGHTS)
     all_in, all_out = sum(a for _, a, _ in rows) + 1, sum(b for _, _, b in rows) + 1
