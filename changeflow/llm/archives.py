@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.storage import written
+from changeflow.operators.skew import left_join_spread
 
 #: Records in one WARC file.
 RECORDS_PER_FILE = 20_000
@@ -32,7 +33,7 @@ RECORDS_PER_FILE = 20_000
 RECORD_END = "\r\n\r\n"
 
 _ARC = "archive string, number long, url string, ip string, date string, content_type string, http string, payload binary, digest string, record_id string"
-_WARC = "record_id string, record_type string, url string, date string, payload_digest string, refers_to string, http string, payload binary"
+_WARC = "record_id string, record_type string, url string, date string, stated_digest string, payload_digest string, refers_to string, http string, payload binary"
 #: Records handed to Spark at once.
 _ROWS = 256
 
@@ -173,13 +174,16 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all WARC files under ``path``; a revisit has an empty payload and ``refers_to``."""
+    """The records of all WARC files under ``path``; a revisit has an empty payload and ``refers_to``.
+
+    ``payload_digest`` is taken from the payload as it was read, and ``stated_digest`` is what the record's header says.
+    """
 
     def row(headers: dict[str, str], block: bytes) -> tuple:
         http, payload = _http_parts(block)
         bare = lambda name: headers.get(name, "").strip("<>") or None
         digest = headers.get("warc-payload-digest", "").partition(":")[2]
-        return bare("warc-record-id"), headers["warc-type"], headers.get("warc-target-uri"), headers.get("warc-date"), digest, bare("warc-refers-to"), http, payload
+        return bare("warc-record-id"), headers["warc-type"], headers.get("warc-target-uri"), headers.get("warc-date"), digest, payload_digest(payload), bare("warc-refers-to"), http, payload
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,20 +194,20 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def converted_pages(spark: SparkSession, arc_path: str, warc_path: str) -> DataFrame:
-    """Converts the ARC files of crawled pages and describes each page by what the WARC files say.
+    """Converts the ARC files of crawled pages and describes each page by the payload that the WARC files hold.
 
-    Pages carry their number in the HTTP header ``X-Page-Id`` and their size in ``Content-Length``.  Of pages
-    with the same payload the one with the smallest number keeps it.
+    Pages carry their number in the HTTP header ``X-Page-Id``.  Of pages with the same payload the one with the
+    smallest number keeps it; the others have the size and digest of the record they refer to.  Empty payloads
+    are payloads like any other, pages without a number come back with a null one, and no files give no rows.
     """
     number = http_header(F.col("http"), "X-Page-Id").cast("long")
     write_warc(read_arc(spark, arc_path), warc_path, number)
     described = read_warc(spark, warc_path).select(
-        "record_id", number.alias("page_id"), http_header(F.col("http"), "Content-Length").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+        "record_id", number.alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
     records = written(described, "archived-pages")
-    first = records.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"))
-    revisits = records.where("refers_to IS NOT NULL").join(first, "refers_to", "left")
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
-    return revisits.select(*columns, F.col("first_page").alias("refers_to")).unionByName(
-        records.where("refers_to IS NULL").select(*columns, F.lit(None).cast("long").alias("refers_to"))
-    )
+    revisits = records.where("refers_to IS NOT NULL").select("page_id", "record_type", F.col("refers_to").alias("record_id"))
+    first = records.where("refers_to IS NULL").select("record_id", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    again = left_join_spread(revisits, first, "record_id").select(columns)
+    return again.unionByName(records.where("refers_to IS NULL").withColumn("refers_to", F.lit(None).cast("long")).select(columns))

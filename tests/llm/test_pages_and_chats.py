@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import gzip
 
+import pytest
 from pyspark.sql import functions as F
 
-from changeflow.llm.archives import arc_records, payload_digest, read_warc, warc_records, write_warc
+from changeflow.llm.archives import arc_records, converted_pages, payload_digest, read_warc, warc_records, write_warc
 from changeflow.llm.chat import escaped, format_conversations, read_turns, unescaped
-from changeflow.llm.main_text import DEFAULT_WEIGHTS, extract, learn_weights
+from changeflow.llm.main_text import DEFAULT_WEIGHTS, extract, learn_weights, main_text
 from changeflow.workspace import new_run_dir
 
 #: A made-up page with everything that is not its article.
@@ -29,6 +30,28 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert extract(pages.limit(0), learn_weights(pages.limit(0))).count() == 0
 
 
+#: Made-up article text, and things around it whose names say what they are.
+WORDS = "Words of the article stand here again and again. " * 4
+BODY, AROUND = f"<p>{WORDS}</p>", '<div class="sidebar"><p>Other things to read</p></div><div class="cookie-notice">We use cookies</div>'
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f'<body><div class="layout with-sidebar"><h1 class="article-header">Title</h1>{BODY}{AROUND}</div>', "Title " + WORDS),
+        (f'<body><div class="page has-header no-comments">{BODY}{AROUND}</div><div id="comments"><article class="comment-body">{"great read " * 60}</article></div>', WORDS),
+        (f'<body><form id="page"><header>Tag line of the site</header><div class="sidebar layout">{BODY}</div></form><footer>c</footer>', WORDS),
+        (f'<body><article class="comments-open"><header><h1>Title</h1></header>{BODY}<div class="ad">Buy</div>{BODY}</article><div class="related"><article>A teaser</article></div>', "Title " + WORDS * 2),
+        (f'<div class="ad"><p>never closed<article>{BODY}</article>', WORDS),
+        (f"<nav>{'<a>menu</a> ' * 30}</nav>", ""),
+        (f"<article>{BODY * 5_000}</article>", WORDS * 5_000),
+        ('<div class="menu">' * 20_000, ""),
+    ],
+)
+def test_wrappers_named_after_what_they_hold_keep_their_article(page, text):
+    assert main_text(page, DEFAULT_WEIGHTS) == text.strip()
+
+
 def test_arc_headers_of_both_versions():
     about = {1: "1 0 x\nURL IP-address Archive-date Content-type Archive-length\n", 2: "2 0 x\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"}
     for version, middle in ((1, ""), (2, " 200 - - 0 f")):
@@ -56,6 +79,24 @@ def test_warc_keeps_payloads_and_refers_repeats_to_the_first(spark):
     assert list(warc_records(b"")) == []
 
 
+def test_converted_pages_are_measured_by_the_payload_in_the_archive(spark):
+    # Made-up pages; the last one is cut short, so its stated length is wrong.
+    pages = {4: "same ü", 2: "same ü", 3: "", 9: "", 5: "x\r\n\r\nWARC/1.0\r\n", 7: "same ü", 8: "cut sh"}
+    about = "1 0 x\nURL IP-address Archive-date Content-type Archive-length\n"
+    records = [f"filedesc://f 0.0.0.0 20240131120000 text/plain {len(about)}\n{about}"]
+    for page, text in pages.items():
+        stated = len(text.encode()) + 6 * (page == 8)
+        block = f"HTTP/1.1 200 OK\r\nContent-Length: {stated}\r\nX-Page-Id: {page}\r\n\r\n{text}"
+        records.append(f"http://a/{page} 1.2.3.4 20240131120000 text/html {len(block.encode())}\n{block}")
+    arc = new_run_dir(spark, "test-arc")
+    spark.createDataFrame([("\n".join(records),)], "value string").coalesce(1).write.text(arc)
+    got = {r.page_id: tuple(r)[1:] for r in converted_pages(spark, arc, new_run_dir(spark, "test-warc")).collect()}
+    first = {text: min(p for p, t in pages.items() if t == text) for text in pages.values()}
+    assert got == {
+        p: (len(t.encode()), payload_digest(t.encode()), *(("response", None) if first[t] == p else ("revisit", first[t]))) for p, t in pages.items()
+    }
+
+
 def test_chats_come_back_whatever_their_texts_hold(spark):
     # Made-up turns that imitate the template's own control strings.
     texts = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|im_end|>", "a\\<\\\\|b", "", None, "<", "|im_end|>"]
