@@ -87,6 +87,24 @@ def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each week's newcomers are active again, by weeks since their first active week.
+
+    A user is active in a week if one of their summed counts in it is above zero, so a corrected event
+    does not count.  A user's weeks fit one row, whatever the number of their events.
+    """
+    counted = F.sum(F.coalesce("event_count", F.lit(0))).alias("event_count")
+    facts = read_table(spark, data_dir, "event_loads").groupBy(*EVENT_KEY).agg(counted).where("event_count > 0")
+    weeks = facts.groupBy("user_id").agg(F.collect_set(F.trunc("event_date", "week")).alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after")
+    users = active.groupBy("cohort_week", later).agg(F.count("*").alias("users"))
+    size = users.where("weeks_after = 0").select("cohort_week", F.col("users").alias("cohort_users"))
+    return users.join(size, "cohort_week").select(
+        "cohort_week", "weeks_after", "users", "cohort_users", (F.col("users") / F.col("cohort_users")).alias("retention")
+    )
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 EVENT_COUNTS_PER_KEY_SQL = """
@@ -102,3 +120,12 @@ WITH fact AS (
 SELECT event_date, event_type, v.a AS is_active, count(DISTINCT user_id) AS users,
        CAST(sum(coalesce(event_count, 0)) AS BIGINT) AS event_count
 FROM fact GROUP BY 1, 2, 3"""
+
+WEEKLY_RETENTION_SQL = """
+WITH fact AS (SELECT user_id, event_date, event_type FROM event_loads GROUP BY ALL HAVING sum(coalesce(event_count, 0)) > 0),
+active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week FROM fact),
+since AS (SELECT *, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM active),
+size AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM since GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_after, count(*) AS users, cohort_users,
+       count(*) / cohort_users AS retention
+FROM since JOIN size USING (cohort_week) GROUP BY cohort_week, week, cohort_users"""

@@ -20,6 +20,7 @@ from changeflow.operators.keyed_table import KeyedTable, stream_changes
 from changeflow.operators.latest import latest_per_key
 from changeflow.operators.layout import count_above, stored_bucket, write_bucketed
 from changeflow.operators.materialized import DailySummary
+from changeflow.operators.pairs import counted_together
 from changeflow.operators.summaries import amount_stats, order_totals
 from changeflow.sources import fs
 from changeflow.sources.literal import coerce_rows
@@ -221,6 +222,21 @@ def stream_order_summary(spark: SparkSession, data_dir: str, groups: int = 4) ->
     return summary.read()
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two products, how many users have current orders for both, and how alike their buyers are."""
+    orders = current_orders(read_table(spark, data_dir, "order_writes"))
+    pairs = counted_together(orders, "user_id", "product_id")
+    either = F.col("n_a") + F.col("n_b") - F.col("both")
+    return pairs.select(
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        F.col("both").alias("users_both"),
+        F.col("n_a").alias("users_a"),
+        F.col("n_b").alias("users_b"),
+        (F.col("both") / either).alias("similarity"),
+    )
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 # Each statement restates a job's result over the raw ``order_writes`` table,
 # for tests that compare the Spark job with an independent engine.
@@ -290,3 +306,11 @@ FROM cur GROUP BY ds"""
 USER_LIVE_ORDER_TOTALS_SQL = _CURRENT_ORDERS + """
 SELECT user_id, count(*) AS order_count, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
 FROM cur GROUP BY user_id"""
+
+PRODUCT_PAIRS_SQL = """
+WITH cur AS (SELECT * FROM order_writes QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_id DESC, write_id DESC) = 1),
+b AS (SELECT DISTINCT user_id, product_id FROM cur WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS n FROM b x JOIN b y ON x.user_id = y.user_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT a AS product_a, b AS product_b, p.n AS users_both, na.n AS users_a, nb.n AS users_b, p.n / (na.n + nb.n - p.n) AS similarity
+FROM p JOIN n na ON na.product_id = a JOIN n nb ON nb.product_id = b"""

@@ -19,9 +19,12 @@ from changeflow.functions.envelope import (
     epoch_millis_to_ntz,
     flatten,
     from_tables,
+    log_position,
     row_image,
 )
+from changeflow.operators.erasure import without_deleted
 from changeflow.operators.history import ordered_images, version_spans
+from changeflow.operators.latest import latest_per_key
 from changeflow.sources import topic
 from changeflow.sources.replay import LogReplay
 from changeflow.sources.tables import read_table
@@ -145,6 +148,36 @@ def user_history(spark: SparkSession, data_dir: str, ranges: int | None = None)
     return spans.withColumn("birthdate", F.date_from_unix_date("birthdate"))
 
 
+def deleted_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the change log without names, emails and birthdates of users deleted at the source, and reads it back.
+
+    Only the cleaned log is written.
+    """
+    path = new_run_dir(spark, "deleted_user_erasure")
+    cleaned = without_deleted(_log(spark, data_dir), "id", ["username", "email", "birthdate"])
+    cleaned.write.parquet(path)
+    return spark.read.schema(cleaned.schema).parquet(path)
+
+
+def user_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that the warehouse or the source lacks, or whose values differ, with the names of the differing columns."""
+    compared = ["username", "email", "birthdate", "is_active"]
+    img = row_image()
+    changes = from_tables(_log(spark, data_dir), USERS_TABLE).select("op", "source", *[img[f].alias(f) for f in USER_FIELDS])
+    last = latest_per_key(changes.where("id IS NOT NULL"), ["id"], [log_position(), "op"], ["op", *compared])
+    source = last.where("op <> 'd'").select("id", F.struct(*compared).alias("s"))
+    rows = read_table(spark, data_dir, "user_rows").where("id IS NOT NULL").withColumn("birthdate", F.unix_date("birthdate"))
+    warehouse = latest_per_key(rows, ["id"], ["stmt_id"], compared).select("id", F.struct(*compared).alias("w"))
+    differs = [F.when(~F.col("s")[c].eqNullSafe(F.col("w")[c]), F.lit(c)) for c in compared]
+    one_side = F.when(F.col("w").isNull(), "only_source").when(F.col("s").isNull(), "only_warehouse")
+    both = source.join(warehouse, "id", "full").select(
+        "id",
+        F.coalesce(one_side, F.lit("different")).alias("status"),
+        F.when(one_side.isNull(), F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>")).alias("differing"),
+    )
+    return both.where((F.col("status") != "different") | (F.size("differing") > 0))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 # Each statement restates a job's result over the raw ``user_log`` table.
 
@@ -250,3 +283,33 @@ SELECT i.id, CAST(version_no AS BIGINT) AS version_no, i.username, i.email,
        CAST(DATE '1970-01-01' + i.birthdate AS DATE) AS birthdate, i.is_active, held_from AS valid_from,
        held_to AS valid_to, next_n IS NULL AS is_current
 FROM span WHERE starts"""
+
+LOG_WITHOUT_DELETED_USERS_SQL = f"""
+WITH last AS (
+  SELECT source.db AS db, source."table" AS tab, ({_IMG}).id AS id,
+         arg_max(op, {{'r': op <> 'r', 'f': TRY_CAST(regexp_extract(source.file, '[^.]*$') AS BIGINT), 'p': source.pos, 'w': source."row", 'o': op}}) AS op
+  FROM user_log WHERE ({_IMG}).id IS NOT NULL GROUP BY 1, 2, 3
+),
+gone AS (SELECT {{'d': db, 't': tab, 'i': id}} AS k FROM last WHERE op = 'd'),
+m AS (
+  SELECT *, {{'d': source.db, 't': source."table", 'i': before.id}} IN (SELECT k FROM gone) AS b,
+         {{'d': source.db, 't': source."table", 'i': after.id}} IN (SELECT k FROM gone) AS a
+  FROM user_log
+)
+SELECT op, ts_ms,
+       CASE WHEN before IS NULL OR NOT b THEN before ELSE {{'id': before.id, 'username': NULL, 'email': NULL, 'birthdate': NULL, 'is_active': before.is_active}} END AS before,
+       CASE WHEN after IS NULL OR NOT a THEN after ELSE {{'id': after.id, 'username': NULL, 'email': NULL, 'birthdate': NULL, 'is_active': after.is_active}} END AS after,
+       source
+FROM m"""
+
+USERS_THAT_DIFFER_SQL = _LIVE_USERS + """
+, s AS (SELECT i.id AS id, i AS v FROM win WHERE op <> 'd'),
+w AS (SELECT * FROM user_rows WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY stmt_id DESC) = 1),
+d AS (
+  SELECT coalesce(s.id, w.id) AS id, CASE WHEN w.id IS NULL THEN 'only_source' WHEN s.id IS NULL THEN 'only_warehouse' ELSE 'different' END AS status,
+         list_filter([CASE WHEN v.username IS DISTINCT FROM w.username THEN 'username' END, CASE WHEN v.email IS DISTINCT FROM w.email THEN 'email' END,
+                      CASE WHEN v.birthdate IS DISTINCT FROM w.birthdate - DATE '1970-01-01' THEN 'birthdate' END,
+                      CASE WHEN v.is_active IS DISTINCT FROM w.is_active THEN 'is_active' END], lambda x: x IS NOT NULL) AS cols
+  FROM s FULL JOIN w ON s.id = w.id
+)
+SELECT id, status, CASE WHEN status = 'different' THEN cols ELSE [] END AS differing FROM d WHERE status <> 'different' OR len(cols) > 0"""
