@@ -2,7 +2,8 @@
 
 A Bradley-Terry model gives a document a strength, here a weighted sum of measures of its
 text, and the chance that one document is preferred to another is the logistic function of
-the difference of their strengths.  The weights are fitted on differences of labelled pairs.
+the difference of their strengths.  The weights are fitted on all pairs of a good and a bad
+labelled document, counted by levels of strength, so that the work grows with the documents.
 A quantile of the labelled strengths, at the share of bad documents, is the bar that a
 document has to clear.
 """
@@ -14,14 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm import spans
 from changeflow.llm.storage import whole_texts, written
 
-#: Labelled documents that a model is fitted on, and pairs of them.
-TRAINING_DOCUMENTS, TRAINING_PAIRS = 20_000, 200_000
 #: The score of a document exactly on the bar.
 BAR = 0.3
 
@@ -83,49 +82,101 @@ class PreferenceModel:
     bar: float
 
 
-def fit_preferences(good: np.ndarray, bad: np.ndarray, pairs: int = TRAINING_PAIRS, ridge: float = 1e-3) -> PreferenceModel:
-    """Fits the model on random pairs of a good and a bad row of measures.  Without either, all documents pass alike."""
-    if not len(good) or not len(bad):
+def fit_quality(measures: DataFrame, labels: DataFrame, label_col: str = "quality") -> PreferenceModel:
+    """Learns from all measured documents (doc_id, measures) that ``labels`` (doc_id, label 0 or 1) marks.
+
+    Every good document is compared with every bad one.  Without either, all documents pass alike.
+    Rows with nulls are left out.
+    """
+    marked = labels.select("doc_id", F.col(label_col).alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+    rows = written(measures.join(marked, "doc_id").select(F.col("label").cast("long"), "measures"), "labelled-measures")
+    good, bad = (rows.where(f"label = {label}").count() for label in (1, 0))
+    if not good or not bad:
         return PreferenceModel([0.0] * len(MEASURES), 0.0)
-    rng = np.random.default_rng(0)
-    scale = np.concatenate([good, bad]).std(axis=0)
+    spread = rows.select(F.posexplode("measures")).groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).orderBy("pos").collect()
+    _, mean, scale = np.array(spread, float).T
     scale[scale < 1e-9] = np.inf
-    better = (good[rng.integers(len(good), size=pairs)] - bad[rng.integers(len(bad), size=pairs)]) / scale
-    w = np.zeros(better.shape[1])
-    for _ in range(30):  # Newton's method on the logistic loss
-        lost = 1 / (1 + np.exp(np.clip(better @ w, -500, 500)))
-        gradient = ridge * w - better.T @ lost / pairs
-        curve = (better * (lost * (1 - lost))[:, None]).T @ better / pairs + ridge * np.eye(len(w))
+    weights = (_preferences(rows, mean, scale) / scale).tolist()
+    return PreferenceModel(weights, _between(rows.select(_strength(weights).alias("strength")), bad))
+
+
+def _preferences(rows: DataFrame, mean: np.ndarray, scale: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """Weights of the scaled measures under which good rows (label, measures) beat bad ones best.
+
+    Newton's method on the logistic loss of all pairs; each step reads the rows once.
+    """
+    w = np.zeros(len(MEASURES))
+    for _ in range(30):
+        (n, x, xx), (m, y, yy) = _levels(rows, w, mean, scale)
+        lost = 1 / (1 + np.exp(np.clip((x @ w / n)[:, None] - y @ w / m, -500, 500)))
+        pairs = n.sum() * m.sum()
+        gradient = ridge * w - (x.T @ (lost @ m) - y.T @ (lost.T @ n)) / pairs
+        lost *= 1 - lost
+        mixed = x.T @ lost @ y
+        curve = (np.tensordot(lost @ m, xx, 1) + np.tensordot(lost.T @ n, yy, 1) - mixed - mixed.T) / pairs + ridge * np.eye(len(w))
         step = np.linalg.solve(curve, gradient)
         w -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
-    w = w / scale
-    strength = np.sort(np.concatenate([good, bad]) @ w)
-    return PreferenceModel(w.tolist(), float(strength[len(bad) - 1 : len(bad) + 1].mean()))
+    return w
 
 
-def fit_quality(
-    measures: DataFrame, labels: DataFrame, label_col: str = "quality", most_documents: int = TRAINING_DOCUMENTS
-) -> PreferenceModel:
-    """Learns from measured documents (doc_id, measures) that ``labels`` (doc_id, label 0 or 1) marks.
+def _levels(rows: DataFrame, w: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For good and for bad rows: how many are at each level of strength, and sums of their scaled measures and of products of two.
 
-    At most about ``most_documents`` of them are used, chosen by a hash of the id; rows with nulls are left out.
+    Pairs of levels stand for all pairs of rows.  A level spans 1/16, and more only far from the mean strength.
     """
-    marked = labels.select("doc_id", F.col(label_col).alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
-    n = marked.count()
-    chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, most_documents / max(n, 1))))
-    rows = measures.join(chosen, "doc_id").select("label", "measures").toPandas()
-    table = np.array(rows["measures"].tolist(), float).reshape(-1, len(MEASURES))
-    label = rows["label"].to_numpy()
-    return fit_preferences(table[label == 1], table[label == 0])
+    one, other = np.triu_indices(len(w) + 1)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = (batch.column("measures").flatten().to_numpy().reshape(-1, len(w)) - mean) / scale
+            level = np.floor(np.arcsinh(x @ w / 8) * 128).astype(np.int64) * 2 + batch.column("label").to_numpy()
+            order = np.argsort(level, kind="stable")
+            level, x = level[order], np.insert(x[order], 0, 1, axis=1)
+            first = np.flatnonzero(np.diff(level, prepend=level[:1] - 1))
+            sums = np.add.reduceat(x[:, one] * x[:, other], first) if len(first) else np.zeros((0, len(one)))
+            columns = [np.repeat(level[first], len(one)), np.tile(np.arange(len(one)), len(first)), sums.reshape(-1)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["level", "place", "total"])
+
+    added = rows.mapInArrow(add, "level long, place long, total double").groupBy("level", "place").agg(F.sum("total").alias("total"))
+    table = added.toPandas().pivot(index="level", columns="place", values="total")
+    both = []
+    for label in (1, 0):
+        sums = table[table.index % 2 == label].to_numpy()
+        products = np.zeros((len(sums), len(w) + 1, len(w) + 1))
+        products[:, one, other] = products[:, other, one] = sums
+        both.append((products[:, 0, 0], products[:, 0, 1:], products[:, 1:, 1:]))
+    return both
+
+
+def _between(strengths: DataFrame, place: int, ranges: int = 4096) -> float:
+    """Middle between the strengths at ``place``, counted from 1, and after it in ascending order.
+
+    Counts of ever narrower ranges find the exact value without sorting.
+    """
+    s = F.col("strength")
+    low, high = strengths.agg(F.min(s), F.max(s)).first()
+    below = 0
+    while low < high:
+        part = F.floor((s - low) / (high - low) * ranges).alias("part")
+        counts = strengths.where(s.between(low, high)).groupBy(part).agg(F.count("*").alias("n"), F.min(s), F.max(s))
+        for _, n, low, high in counts.orderBy("part").collect():
+            if below + n >= place:
+                break
+            below += n
+    up_to, after = strengths.agg(F.count_if(s <= low), F.min(F.when(s > low, s))).first()
+    return low if up_to > place or after is None else (low + after) / 2
+
+
+def _strength(weights: list[float]) -> Column:
+    """Sum of the weighted ``measures``."""
+    return F.aggregate(F.zip_with("measures", F.array(*map(F.lit, weights)), lambda m, w: m * w), F.lit(0.0), lambda a, b: a + b)
 
 
 def scored(measures: DataFrame, model: PreferenceModel) -> DataFrame:
     """doc_id, score, predicted: ``score`` rises with the strength, is 0.3 on the bar, and ``predicted`` is 1 from there on."""
-    weights = F.array(*[F.lit(w) for w in model.weights])
-    strength = F.aggregate(F.zip_with("measures", weights, lambda m, w: m * w), F.lit(0.0), lambda a, b: a + b)
-    above = strength - F.lit(model.bar) + F.lit(float(np.log(BAR / (1 - BAR))))
+    above = _strength(model.weights) - F.lit(model.bar) + F.lit(float(np.log(BAR / (1 - BAR))))
     score = 1 / (1 + F.exp(-above))
     return measures.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= BAR).cast("int"))
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from changeflow.llm.language import UNDETERMINED, fit_languages, identify
-from changeflow.llm.quality import fit_quality, measured, scored
+from changeflow.llm.quality import MEASURES, fit_quality, measured, scored
 
 #: Made-up languages: each builds its words from syllables of its own.
 SYLLABLES = {"aa": ["ka", "ro", "mi", "te"], "bb": ["schu", "ber", "lich", "ung"], "cc": ["éa", "ção", "nho", "ã"]}
@@ -48,3 +51,21 @@ def test_quality_parts_shouting_and_repeats_from_prose(spark, odd_docs, no_docs)
     assert all(0 <= r.score <= 1 for r in scored(measured(odd_docs), model).collect())
     assert scored(measured(no_docs), model).count() == 0
     assert {r.predicted for r in scored(measures, fit_quality(measures, labelled.limit(0))).collect()} == {1}
+
+
+def test_quality_learns_from_every_labelled_pair(spark):
+    noise = [F.pmod(F.xxhash64("id", F.lit(k)), F.lit(1000)) / 1000 for k in range(len(MEASURES))]
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.array(*noise).alias("measures"))
+    labels = rows.selectExpr("doc_id", "int(measures[0] + measures[1] + measures[2] > 1.2) AS quality")
+    for n in (600, 30_000):
+        model = fit_quality(rows, labels.where(f"doc_id < {n}"))
+        table = rows.join(labels, "doc_id").where(f"doc_id < {n}").toPandas()
+        x, good = np.array(table["measures"].tolist()), table["quality"].to_numpy() == 1
+        strength = np.sort(x @ model.weights)
+        bad = int((~good).sum())
+        assert abs(model.bar - strength[bad - 1 : bad + 1].mean()) < 1e-9
+        if n == 600:  # the loss of all pairs is flat at the weights
+            scale = x.std(axis=0)
+            apart = ((x[good][:, None] - x[~good]) / scale).reshape(-1, len(MEASURES))
+            w = np.array(model.weights) * scale
+            assert np.abs(1e-3 * w - apart.T @ (1 / (1 + np.exp(apart @ w))) / len(apart)).max() < 2e-4
