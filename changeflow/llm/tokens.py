@@ -10,6 +10,7 @@ other tokenizer encodes whole texts.
 from __future__ import annotations
 
 import json
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,8 @@ from changeflow.llm import spans
 
 #: Distinct pieces a worker remembers before it starts afresh.
 CACHED_PIECES = 1_000_000
+#: Texts or pieces that the library encodes in one call.
+ENCODED_AT_ONCE = 1_024
 
 _LETTERS = spans.byte_table((65, 90), (97, 122))
 _MARKS = spans.byte_table((33, 47), (58, 64), (91, 96), (123, 126))
@@ -42,14 +45,21 @@ def splits_at_blanks(description: dict) -> bool:
     )
 
 
+def _description(tokenizer: Tokenizer) -> dict:
+    """The tokenizer's description without its vocabulary, which takes a worker more memory as Python objects than in use."""
+    parts = {name: getattr(tokenizer, name) for name in ("normalizer", "pre_tokenizer")}
+    added = [{k: getattr(t, k) for k in ("content", "lstrip", "rstrip", "single_word")} for t in tokenizer.get_added_tokens_decoder().values()]
+    return {name: part and json.loads(part.__getstate__()) for name, part in parts.items()} | {"added_tokens": added}
+
+
 class TextEncoder:
     """Encodes chunks of texts to one flat array of ids and the bounds of each text in it."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            description = json.load(file)
-        self.tokenizer = Tokenizer.from_str(json.dumps(description))
-        self.by_piece = splits_at_blanks(description)
+        # Spark runs a task on every core already; threads of the library's own would each keep memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.by_piece = splits_at_blanks(_description(self.tokenizer))
         self._forget()
 
     def _forget(self) -> None:
@@ -64,7 +74,12 @@ class TextEncoder:
     def _encode_texts(self, chunk: spans.Chunk) -> tuple[np.ndarray, np.ndarray]:
         raw = chunk.data.tobytes()
         texts = [raw[a:b].decode() for a, b in zip(chunk.bounds[:-1], chunk.bounds[1:], strict=True)]
-        return _flat(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        return self._encoded(texts)
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts; the library's results, far larger than the ids, are held for some texts at a time."""
+        parts = (texts[i : i + ENCODED_AT_ONCE] for i in range(0, len(texts), ENCODED_AT_ONCE))
+        return _flat([e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)])
 
     def _encode_pieces(self, chunk: spans.Chunk) -> tuple[np.ndarray, np.ndarray]:
         raw = chunk.data.tobytes()
@@ -86,7 +101,7 @@ class TextEncoder:
             where[codes[::-1]] = np.arange(len(codes))[::-1]
             at = where[new]
             texts = [raw[a:b].decode() for a, b in zip(pieces.start[at].tolist(), pieces.end[at].tolist(), strict=True)]
-            ids, bounds = _flat(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+            ids, bounds = self._encoded(texts)
             slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
             new = new[np.argsort(distinct[new])]
             self.known = np.insert(self.known, place[new], distinct[new])
@@ -100,8 +115,7 @@ class TextEncoder:
         return ids, ends[pieces.per_text]
 
 
-def _flat(encodings: list) -> tuple[np.ndarray, np.ndarray]:
-    lists = [e.ids for e in encodings]
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in lists], dtype=np.int64)]).astype(np.int64)
     return np.fromiter((i for x in lists for i in x), np.uint32, int(bounds[-1])), bounds
 

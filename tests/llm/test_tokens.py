@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from changeflow.llm import spans
 from changeflow.llm.packing import pack
 from changeflow.llm.token_files import compress, expand, read_token_files, write_token_files
+from changeflow.llm.tokens import ENCODED_AT_ONCE, TextEncoder
 from changeflow.workspace import new_run_dir
 
 
@@ -55,3 +58,21 @@ def test_packed_pieces_cover_each_text_once_without_gaps(odd_docs, tokenizer):
     long = sorted((r for r in rows if r.doc_id == 8), key=lambda r: r.start)
     ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in long]).tolist()
     assert (8, *ids) in encoded(odd_docs, tokenizer)
+
+
+def test_a_worker_holds_few_results_of_the_library_at_once(tokenizer):
+    class Counting:
+        library, sizes = Tokenizer.from_file(tokenizer), []
+
+        def encode_batch_fast(self, texts, **options):
+            self.sizes.append(len(texts))
+            return self.library.encode_batch_fast(texts, **options)
+
+    encoder = TextEncoder(tokenizer)
+    encoder.tokenizer = Counting()
+    texts = [f"w{i}x" for i in range(3 * ENCODED_AT_ONCE + 5)]
+    (chunk,) = spans.chunks(pa.array(texts))
+    ids, bounds = encoder.encode(chunk)
+    assert max(Counting.sizes) <= ENCODED_AT_ONCE
+    expected = [e.ids for e in Counting.library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == expected
