user_summary_incremental: read stored rows once for old and new versions

Symptom: each micro-batch scanned, joined and shuffled the mirrored orders twice, once for the rows it retracts and once for those it adds.
Evidence: the two sides kept different columns of their shared aggregate, so Spark planned it twice; these updates made 8.0 of the 12.8 million rows read on the larger table.
Fix: the new version of an order is merged from its old version and the rows written since, so Spark reuses the shuffle of the older rows; the touched keys are no longer cached, which had kept their shuffle from being reused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1123 -> 1041 s, shuffle 3.74 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.35 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4142 -> 2791 s, shuffle 22.77 -> 13.11 GB, spill 0.13 -> 0.40 GB, read 19.64 -> 13.76 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1542 -> 831 s, shuffle 3.74 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.35 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -26,28 +26,27 @@ def old_and_new_versions(
 ) -> tuple[DataFrame, DataFrame]:
     """Live rows of the given keys after batch ``before`` (old) and after ``upto`` (new).
 
-    Both come from one scan and one aggregation: per key, the latest row
-    overall and the latest row among batches up to ``before``.  ``columns``
-    limits the rows (and the scan) to the columns a caller needs.
+    The new version of a key is the later of its old version and of the rows
+    written since, so both sides build on one merge of the older rows, whose
+    shuffle Spark reuses.  ``columns`` limits the rows (and the scan) to the
+    columns a caller needs.
     """
-    rows = table.rows_for_keys(keys, before, upto)
     fields = table.schema.fieldNames() if columns is None else [*table.key, *[c for c in columns if c not in table.key]]
     order = F.struct(*[F.col(c) for c in table.sequence])
     payload = F.struct(*[F.col(c) for c in fields], F.col("_deleted"))
     versioned = F.struct(order.alias("o"), payload.alias("v"))
-    old_version = F.when(F.col("_batch") <= F.lit(before) if before is not None else F.lit(False), versioned)
-    # Both sides read this one aggregate; Spark reuses its shuffle for the second.
-    both = rows.groupBy(*table.key).agg(
-        F.max(old_version).alias("_old"),
-        F.max(versioned).alias("_new"),
-    )
 
-    def live(col: str) -> DataFrame:
-        return both.where(F.col(col).isNotNull() & ~F.col(f"{col}.v._deleted")).select(
-            *[F.col(f"{col}.v")[c].alias(c) for c in fields]
-        )
+    def latest(rows: DataFrame, version: str | Column = versioned) -> DataFrame:
+        return rows.groupBy(*table.key).agg(F.max(version).alias("_latest"))
+
+    def live(versions: DataFrame) -> DataFrame:
+        return versions.where(~F.col("_latest.v._deleted")).select(*[F.col("_latest.v")[c].alias(c) for c in fields])
 
-    return live("_old"), live("_new")
+    written = latest(table.of_keys(table.changes(before, upto), keys))
+    if before is None:
+        return live(written).where(F.lit(False)), live(written)
+    old = latest(table.rows_for_keys(keys, before, before))
+    return live(old), live(latest(old.unionByName(written), "_latest"))
 
 
 def signed_delta(old: DataFrame, new: DataFrame, group: Column, name: str, amount: str) -> DataFrame:

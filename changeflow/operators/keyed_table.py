@@ -273,16 +273,16 @@ class KeyedTable:
         """
         rows = self._state(as_of, as_of)
         if keys is not None:
-            cond = None
-            for k in self.key:
-                c = rows[k].eqNullSafe(keys[k])
-                cond = c if cond is None else cond & c
-            rows = rows.join(keys, cond, "left_semi")
+            rows = self.of_keys(rows, keys)
         return self._merge(rows, columns)
 
     def rows_for_keys(self, keys: DataFrame, before: int | None, upto: int) -> DataFrame:
         """Stored rows of the given keys up to batch ``upto``, from a compacted state no newer than ``before``."""
         rows = self.changes(upto=upto) if before is None else self._state(before, upto)
+        return self.of_keys(rows, keys)
+
+    def of_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The stored ``rows`` whose key is among ``keys``."""
         cond = None
         for k in self.key:
             c = rows[k].eqNullSafe(keys[k])
