stream_daily_summary: take the rows of a micro-batch without looking them up

Symptom: to update the summary, each micro-batch's stored rows were shuffled and joined with the list of their own keys before they were merged.
Evidence: that join keeps every row, because the keys come from these very rows; only older rows have to be picked by key.
Fix: old_and_new_versions can be called without keys, for all rows written in between; it then reduces them before their only shuffle, and the first micro-batch reads no keys at all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1338 -> 1052 s, shuffle 3.44 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.22 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3862 -> 2817 s, shuffle 20.72 -> 10.40 GB, spill 0.13 -> 0.13 GB, read 19.36 -> 13.19 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1323 -> 1090 s, shuffle 3.44 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.22 GB, longest task 18 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -22,10 +22,13 @@ TOTAL = T.DecimalType(20, 2)
 
 
 def old_and_new_versions(
-    table: KeyedTable, keys: DataFrame, before: int | None, upto: int, columns: list[str] | None = None
+    table: KeyedTable, keys: DataFrame | None, before: int | None, upto: int, columns: list[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Live rows of the given keys after batch ``before`` (old) and after ``upto`` (new).
 
+    ``keys=None`` stands for all keys written in between; their new rows are
+    then taken as they are, without a lookup.
+
     The new version of a key is the later of its old version and of the rows
     written since, so both sides build on one merge of the older rows, whose
     shuffle Spark reuses.  ``columns`` limits the rows (and the scan) to the
@@ -42,10 +45,12 @@ def old_and_new_versions(
     def live(versions: DataFrame) -> DataFrame:
         return versions.where(~F.col("_latest.v._deleted")).select(*[F.col("_latest.v")[c].alias(c) for c in fields])
 
-    written = latest(table.of_keys(table.changes(before, upto), keys))
+    changes = table.changes(before, upto)
+    written = latest(changes if keys is None else table.of_keys(changes, keys))
     if before is None:
         return live(written).where(F.lit(False)), live(written)
-    old = latest(table.rows_for_keys(keys, before, before))
+    touched = changes.select(*table.key).distinct() if keys is None else keys
+    old = latest(table.rows_for_keys(touched, before, before))
     return live(old), live(latest(old.unionByName(written), "_latest"))
 
 

@@ -33,6 +33,12 @@ def _rows(df):
     return sorted(((r["id"], r["owner"], None if r["amount"] is None else int(r["amount"])) for r in df.collect()), key=str)
 
 
+def _plan_that_ran(old, new):
+    delta = signed_delta(old, new, F.col("owner"), "owner", "amount")
+    delta.collect()
+    return delta._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 OLD = [(1, "a", 4), (2, "a", 2), (3, "b", 5), (None, "b", 3)]
 NEW = [(1, "b", 4), (3, "b", 5), (4, None, 7), (None, "b", None)]
 
@@ -43,6 +49,13 @@ def test_versions_of_touched_rows(table):
     assert (_rows(old), _rows(new)) == (OLD, NEW)
 
 
+def test_written_rows_are_not_looked_up_by_their_own_keys(table):
+    old, new = old_and_new_versions(table, None, 1, 2, ["owner", "amount"])
+    assert (_rows(old), _rows(new)) == (OLD, NEW)
+    looked_up = old_and_new_versions(table, table.changes(1, 2).select("id").distinct(), 1, 2, ["owner", "amount"])
+    assert _plan_that_ran(old, new).count("LeftSemi") == _plan_that_ran(*looked_up).count("LeftSemi") - 1
+
+
 def test_versions_of_chosen_rows(spark, table):
     keys = spark.createDataFrame([(1,), (5,), (9,)], "id long")
     old, new = old_and_new_versions(table, keys, 1, 2)
@@ -59,8 +72,5 @@ def test_first_batch_has_no_old_versions(table):
 def test_a_change_reads_each_stored_row_once(table):
     keys = table.changes(after=1, upto=2).select("id").distinct()
     old, new = old_and_new_versions(table, keys, 1, 2, ["owner", "amount"])
-    delta = signed_delta(old, new, F.col("owner"), "owner", "amount")
-    delta.collect()
-    ran = delta._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    scans = [line for line in ran.splitlines() if "FileScan parquet" in line and "amount" in line.split("Batched")[0]]
+    scans = [line for line in _plan_that_ran(old, new).splitlines() if "FileScan parquet" in line and "amount" in line.split("Batched")[0]]
     assert len(scans) == 2  # the compacted rows and the new batch
